@@ -7,6 +7,7 @@ built for a run) put them under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,19 @@ def build_session(master: str | None = None, app_name: str = "secmaster",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A
-    job that needs one and finds none fails rather than writing to a
-    machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). In
+    local mode, where the only machine's disk is shared by definition, an
+    unset folder defaults to a fresh temporary one; on a cluster a job that
+    finds none fails rather than writing to a machine-local folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="secmaster-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return value.rstrip("/")
