@@ -53,22 +53,21 @@ WHERE translate(o.AdminStatus, {_UP}) = 'PUBLISHED'
   AND translate(o.OrganizationStatusCode, {_UP}) = 'ACT' AND i.RCSAssetClass = 'ORD'
 """
 
-MARKET_NAMES_SQL = f"""
+def market_names_sql(as_of: str = DEFAULT_AS_OF) -> str:
+    """SQL of the market short names valid at ``as_of`` (UTC)."""
+    return f"""
 SELECT m.IdentifierValue, n.SourceName
 FROM market_identifier m JOIN source_name n ON n.SourceID = m.IdentifierEntityID
 WHERE m.IdentifierTypeID = 320556 AND translate(n.NameType, {_UP}) = 'SHORT NAME'
-  AND m.EffectiveFrom <= TIMESTAMPTZ '2024-06-30 00:00:00+00'
-  AND TIMESTAMPTZ '2024-06-30 00:00:00+00' < m.EffectiveTo
+  AND m.EffectiveFrom <= TIMESTAMPTZ '{as_of}+00'
+  AND TIMESTAMPTZ '{as_of}+00' < m.EffectiveTo
 """
 
-WITH_MARKET_NAME_SQL = f"""
-WITH listing AS ({LISTINGS_SQL}), market AS ({MARKET_NAMES_SQL})
-SELECT l.*, market.SourceName FROM listing l
-LEFT JOIN market ON market.IdentifierValue = l.IdentifierValue
-"""
 
-TICKER_TABLE_SQL = f"""
-WITH market AS ({MARKET_NAMES_SQL})
+def ticker_table_sql(as_of: str = DEFAULT_AS_OF) -> str:
+    """SQL of the ticker table at ``as_of`` (UTC)."""
+    return f"""
+WITH market AS ({market_names_sql(as_of)})
 SELECT o.OrganizationID, i.InstrumentID, q.QuoteID, q.TickerSymbol, q.MIC,
        o.MainQuoteId AS OrgMainQuoteId, i.MainQuoteId AS InstrumentMainQuoteId,
        q.AssetState, market.SourceName
@@ -82,6 +81,17 @@ WHERE i.RCSAssetClass = 'ORD'
 """
 
 
+MARKET_NAMES_SQL = market_names_sql()
+
+WITH_MARKET_NAME_SQL = f"""
+WITH listing AS ({LISTINGS_SQL}), market AS ({MARKET_NAMES_SQL})
+SELECT l.*, market.SourceName FROM listing l
+LEFT JOIN market ON market.IdentifierValue = l.IdentifierValue
+"""
+
+TICKER_TABLE_SQL = ticker_table_sql()
+
+
 def ticker_table_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship: the ticker table of a folder's five tables as of ``as_of``."""
     return T.ticker_table_from(read_extract_tables(spark, base_dir), as_of)

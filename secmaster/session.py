@@ -50,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if value and not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(value)
     if not value and spark.sparkContext.master.startswith("local"):
         value = tempfile.mkdtemp(prefix="secmaster-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", value)
