@@ -30,12 +30,16 @@ MEMBER_KEY = ["archive", "member"]
 def read_bcp_records(lines: DataFrame) -> DataFrame:
     """One row per record: ``(archive, member, line_no, seq, record)``.
 
+    Any other columns of ``lines`` (such as a delivery key) are carried along.
+
     ``seq`` is the record's position among the records of its line, from 1;
     blank lines and empty pieces give no record; repeats stay.
     """
-    exploded = lines.select(*MEMBER_KEY, "line_no",
+    carry = [c for c in lines.columns if c not in (*MEMBER_KEY, "line_no", "value")]
+    exploded = lines.select(*carry, *MEMBER_KEY, "line_no",
                             F.posexplode(records_of_line(F.col("value"))).alias("pos", "record"))
-    return exploded.select(*MEMBER_KEY, "line_no", (F.col("pos") + 1).cast("int").alias("seq"), "record")
+    return exploded.select(*carry, *MEMBER_KEY, "line_no", (F.col("pos") + 1).cast("int").alias("seq"),
+                           "record")
 
 
 def member_headers(records: DataFrame) -> DataFrame:
@@ -119,20 +123,22 @@ def _bind(recs: DataFrame, schema: T.StructType) -> list[Column]:
 
 
 def parse_extract(records: DataFrame, schema: T.StructType,
-                  max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
+                  max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS,
+                  carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined records of one table's members.
 
     Fields bind by header name, so reordered columns land right and extra
     columns are dropped; a column missing from the header is NULL. Empty is
     NULL and a value that does not parse as its type is NULL. Records whose
     field count differs from the header's go to the quarantine
-    ``(archive, member, line_no, seq, expected, found, record)``.
+    ``(archive, member, line_no, seq, expected, found, record)``. Columns
+    named in ``carry`` are kept on both outputs.
     """
     recs = data_records(records, max_broadcast_rows)
     good = recs.filter(F.col("expected") == F.col("found"))
     bad = recs.filter(F.col("expected") != F.col("found")).select(
-        *MEMBER_KEY, "line_no", "seq", "expected", "found", "record")
-    return good.select(*_bind(good, schema)), bad
+        *carry, *MEMBER_KEY, "line_no", "seq", "expected", "found", "record")
+    return good.select(*carry, *_bind(good, schema)), bad
 
 
 def schema_from_header(columns: Sequence[str]) -> T.StructType:

@@ -17,6 +17,7 @@ handling for hot market codes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from secmaster.functions.time import instant
 # Largest market-name table that is broadcast to every task.
 MARKET_BROADCAST_MAX_ROWS = 200_000
 
-AsOf = dt.datetime | dt.date | str | None
+AsOf = dt.datetime | dt.date | str | Column | None
+Keys = Sequence[str]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -67,8 +69,11 @@ def names_of_type(names: DataFrame, name_type: str = schemas.SHORT_NAME) -> Data
 
 
 def effective_at_column(as_of: AsOf) -> Column:
-    """Half-open validity test ``EffectiveFrom <= as_of < EffectiveTo``; a NULL bound fails."""
-    t = instant(as_of)
+    """Half-open validity test ``EffectiveFrom <= as_of < EffectiveTo``; a NULL bound fails.
+
+    ``as_of`` is an instant, or a column when each row carries its own instant.
+    """
+    t = as_of if isinstance(as_of, Column) else instant(as_of)
     return (F.col("EffectiveFrom") <= t) & (t < F.col("EffectiveTo"))
 
 
@@ -77,42 +82,55 @@ def effective_at(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     return df.filter(effective_at_column(as_of))
 
 
-def issuer_instruments(org: DataFrame, inst: DataFrame) -> DataFrame:
+def _keyed_join(left: DataFrame, right: DataFrame, cond: Column, keys: Keys, how: str) -> DataFrame:
+    """Join on ``cond`` plus equality of the ``keys`` columns present on both sides."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    full = cond
+    for k in keys:
+        full = full & (left[k] == renamed[f"_r_{k}"])
+    return left.join(renamed, full, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def issuer_instruments(org: DataFrame, inst: DataFrame, keys: Keys = ()) -> DataFrame:
     """Active published issuers paired with their ordinary-share instruments.
 
     Joins the organization's PreferredID to the instrument's
     PrefIssuedByOrganizationID; NULL keys never match and repeats multiply.
+    ``keys`` are extra columns (such as a delivery) both sides must share.
     """
     o = active_organizations(org).select(
-        F.col("OrganizationID"), F.col("PreferredID").alias("OrgPreferredID"),
+        *keys, F.col("OrganizationID"), F.col("PreferredID").alias("OrgPreferredID"),
         F.col("MainQuoteId").alias("OrgMainQuoteId"))
     i = instruments_of_class(inst).select(
-        F.col("InstrumentID"), F.col("PreferredID").alias("InstrumentPreferredID"),
+        *keys, F.col("InstrumentID"), F.col("PreferredID").alias("InstrumentPreferredID"),
         F.col("PrefIssuedByOrganizationID"), F.col("MainQuoteId").alias("InstrumentMainQuoteId"))
-    joined = o.join(i, o["OrgPreferredID"] == i["PrefIssuedByOrganizationID"], "inner")
-    return joined.select("OrganizationID", "OrgPreferredID", "OrgMainQuoteId", "InstrumentID",
+    joined = _keyed_join(o, i, o["OrgPreferredID"] == i["PrefIssuedByOrganizationID"], keys, "inner")
+    return joined.select(*keys, "OrganizationID", "OrgPreferredID", "OrgMainQuoteId", "InstrumentID",
                          "InstrumentPreferredID", "InstrumentMainQuoteId")
 
 
-def instrument_quotes(issued: DataFrame, quotes: DataFrame) -> DataFrame:
+def instrument_quotes(issued: DataFrame, quotes: DataFrame, keys: Keys = ()) -> DataFrame:
     """Every quote of each issuer instrument, through the instrument's PreferredID.
 
     Quotes are not filtered by state or by being a main quote.
     """
-    q = quotes.select("QuoteID", "PrefIsQuoteOfInstrumentID", "TickerSymbol", "MIC", "AssetState")
-    return issued.join(q, issued["InstrumentPreferredID"] == q["PrefIsQuoteOfInstrumentID"], "inner")
+    q = quotes.select(*keys, "QuoteID", "PrefIsQuoteOfInstrumentID", "TickerSymbol", "MIC", "AssetState")
+    return _keyed_join(issued, q, issued["InstrumentPreferredID"] == q["PrefIsQuoteOfInstrumentID"], keys,
+                       "inner")
 
 
-def listing_columns(joined: DataFrame) -> DataFrame:
+def listing_columns(joined: DataFrame, keys: Keys = ()) -> DataFrame:
     """The eight listing columns; the quote's MIC becomes the join key IdentifierValue."""
     return joined.select(
-        "OrganizationID", "InstrumentID", "QuoteID", "TickerSymbol",
+        *keys, "OrganizationID", "InstrumentID", "QuoteID", "TickerSymbol",
         F.col("MIC").alias("IdentifierValue"), "OrgMainQuoteId", "InstrumentMainQuoteId", "AssetState")
 
 
-def listings(org: DataFrame, inst: DataFrame, quotes: DataFrame) -> DataFrame:
+def listings(org: DataFrame, inst: DataFrame, quotes: DataFrame, keys: Keys = ()) -> DataFrame:
     """Issuer-instrument-quote combinations in the eight listing columns."""
-    return listing_columns(instrument_quotes(issuer_instruments(org, inst), quotes))
+    return listing_columns(instrument_quotes(issuer_instruments(org, inst, keys), quotes, keys), keys)
 
 
 def market_name_pairs(ident: DataFrame, names: DataFrame) -> DataFrame:
@@ -123,30 +141,30 @@ def market_name_pairs(ident: DataFrame, names: DataFrame) -> DataFrame:
     return m.join(n, m["IdentifierEntityID"] == n["SourceID"], "inner").drop("SourceID")
 
 
-def market_names(ident: DataFrame, names: DataFrame, as_of: AsOf = None) -> DataFrame:
+def market_names(ident: DataFrame, names: DataFrame, as_of: AsOf = None, keys: Keys = ()) -> DataFrame:
     """Short names of markets by MIC as of an instant: (IdentifierValue, SourceName)."""
-    m = effective_at(identifiers_of_type(ident), as_of).select("IdentifierEntityID", "IdentifierValue")
-    n = names_of_type(names).select("SourceID", "SourceName")
-    return m.join(n, m["IdentifierEntityID"] == n["SourceID"], "inner").select("IdentifierValue",
-                                                                                "SourceName")
+    m = effective_at(identifiers_of_type(ident), as_of).select(*keys, "IdentifierEntityID", "IdentifierValue")
+    n = names_of_type(names).select(*keys, "SourceID", "SourceName")
+    joined = _keyed_join(m, n, m["IdentifierEntityID"] == n["SourceID"], keys, "inner")
+    return joined.select(*keys, "IdentifierValue", "SourceName")
 
 
 def with_market_name(listed: DataFrame, markets: DataFrame,
-                     max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS) -> DataFrame:
+                     max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS, keys: Keys = ()) -> DataFrame:
     """Left-join listings to market short names on the MIC, keeping every listing.
 
     No match or a NULL MIC keeps the listing once with a NULL name; k names
     give k rows.
     """
     right = bounded_broadcast(markets.withColumnRenamed("IdentifierValue", "_mic"), max_broadcast_rows)
-    joined = listed.join(right, listed["IdentifierValue"] == right["_mic"], "left")
+    joined = _keyed_join(listed, right, listed["IdentifierValue"] == right["_mic"], keys, "left")
     return joined.drop("_mic")
 
 
-def ticker_columns(enriched: DataFrame) -> DataFrame:
+def ticker_columns(enriched: DataFrame, keys: Keys = ()) -> DataFrame:
     """The nine published columns in DDL order, cast to the declared types."""
     source = {"MIC": "IdentifierValue"}
-    return enriched.select(*[
+    return enriched.select(*keys, *[
         F.col(source.get(f.name, f.name)).cast(f.dataType).alias(f.name)
         for f in schemas.TICKER_SCHEMA.fields
     ])
@@ -154,11 +172,16 @@ def ticker_columns(enriched: DataFrame) -> DataFrame:
 
 def ticker_table(org: DataFrame, inst: DataFrame, quotes: DataFrame, ident: DataFrame,
                  names: DataFrame, as_of: AsOf = None,
-                 max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS) -> DataFrame:
-    """The nine-column table of ticker symbols as of an instant."""
-    listed = listings(org, inst, quotes)
-    markets = market_names(ident, names, as_of)
-    return ticker_columns(with_market_name(listed, markets, max_broadcast_rows))
+                 max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS, keys: Keys = ()) -> DataFrame:
+    """The nine-column table of ticker symbols as of an instant.
+
+    With ``keys`` (for example folder and delivery date) every join also
+    matches those columns, so many deliveries are built in one plan; then
+    ``as_of`` may be a column of the identifier rows.
+    """
+    listed = listings(org, inst, quotes, keys)
+    markets = market_names(ident, names, as_of, keys)
+    return ticker_columns(with_market_name(listed, markets, max_broadcast_rows, keys), keys)
 
 
 def ticker_table_from(tables: dict[str, DataFrame], as_of: AsOf = None) -> DataFrame:
