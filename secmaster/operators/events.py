@@ -198,7 +198,11 @@ def refresh_switches(records: DataFrame, snapshot_name: str | None = None) -> Da
     (topic last); a record switches the table when its snapshot time is
     later than every earlier record's.
     """
-    ann = distinct_records(ready_announcements(records, snapshot_name))
+    return refresh_switches_from(distinct_records(ready_announcements(records, snapshot_name)))
+
+
+def refresh_switches_from(ann: DataFrame) -> DataFrame:
+    """Switches among distinct announcements ``(…, timestamp, location, snapshot_time)``, in record order."""
     ordered = max_before(ann, "snapshot_time", [], utc_date(F.col("timestamp")),
                          ["timestamp", "partition", "offset", "topic"], out="_current")
     switched = ordered.filter(F.col("_current").isNull() | (F.col("snapshot_time") > F.col("_current")))

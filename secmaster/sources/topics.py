@@ -25,23 +25,29 @@ def _from_kafka(df: DataFrame) -> DataFrame:
                      F.col("key").cast("string"), F.col("value").cast("string"), F.col("timestamp"))
 
 
-def read_topic(spark: SparkSession, topic_names: Sequence[str], fmt: str, path: str | None = None,
+def read_topic(spark: SparkSession, topic_names: Sequence[str] | None, fmt: str, path: str | None = None,
                options: dict[str, str] | None = None, streaming: bool = False) -> DataFrame:
     """Records of the chosen topics, unchanged, as a batch or a streaming DataFrame.
 
     With ``fmt="kafka"`` the topics are subscribed through the connector;
-    with a file format the records are read from ``path`` and filtered by
-    topic, which the Parquet scan can push down.
+    with a file format the records are read from ``path`` (a folder or a
+    glob) and filtered by topic, which the Parquet scan can push down.
+    ``topic_names=None`` reads every topic.
     """
     opts = dict(options or {})
     reader = spark.readStream if streaming else spark.read
     if fmt == "kafka":
-        opts.setdefault("subscribe", ",".join(topic_names))
+        if topic_names is None:
+            opts.setdefault("subscribePattern", ".*")
+        else:
+            opts.setdefault("subscribe", ",".join(topic_names))
         if not streaming:
             opts.setdefault("startingOffsets", "earliest")
         return _from_kafka(reader.format("kafka").options(**opts).load())
     df = reader.format(fmt).schema(schemas.TOPIC_RECORD_SCHEMA).options(**opts).load(path)
-    return df.filter(F.col("topic").isin(list(topic_names))).select(*_RECORD_COLUMNS)
+    if topic_names is not None:
+        df = df.filter(F.col("topic").isin(list(topic_names)))
+    return df.select(*_RECORD_COLUMNS)
 
 
 def write_topic(events: DataFrame, topic: str, fmt: str, path: str | None = None, *,
