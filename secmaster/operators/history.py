@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmaster import schemas
-from secmaster.operators.tickers import AsOf, listings, market_name_pairs, market_names, ticker_columns, \
-    with_market_name
+from secmaster.operators.tickers import (AsOf, listings, market_name_pairs, market_names, ticker_columns,
+                                         with_market_name)
 
 
 def market_name_history(ident: DataFrame, names: DataFrame) -> DataFrame:
@@ -37,3 +37,50 @@ def ticker_changes_between(tables: dict[str, DataFrame], a: AsOf, b: AsOf) -> Da
     return diff.select(*schemas.TICKER_COLUMNS,
                        F.when(F.col("_d") > 0, "added").otherwise("removed").alias("change"),
                        F.abs(F.col("_d")).cast("bigint").alias("n"))
+
+
+def ticker_history(daily: DataFrame, folder_col: str = "folder", day_col: str = "run_date") -> DataFrame:
+    """Validity intervals of each distinct ticker row across daily snapshots, per folder.
+
+    ``daily`` holds ticker rows tagged with folder and snapshot day. A row is
+    valid from the first day of a run of consecutive snapshots containing it
+    to the next snapshot day without it (``valid_to`` exclusive, NULL while
+    it is in the newest snapshot). Gaps and islands: each row's position
+    among its own days is subtracted from the day's position among all
+    snapshot days; a window only ever spans one row's appearances.
+    """
+    from pyspark.sql import Window
+    keys = [folder_col, *schemas.TICKER_COLUMNS]
+    present = daily.select(*keys, day_col).distinct()
+    days = daily.select(folder_col, day_col).distinct()
+    order = Window.partitionBy(folder_col).orderBy(day_col)
+    days = days.select(folder_col, day_col, F.row_number().over(order).alias("_day_no"),
+                       F.lead(day_col).over(order).alias("_next_day"))
+    numbered = present.join(days, [folder_col, day_col])
+    island = F.col("_day_no") - F.row_number().over(Window.partitionBy(*keys).orderBy(day_col))
+    runs = (numbered.withColumn("_island", island)
+            .groupBy(*keys, "_island")
+            .agg(F.min(day_col).alias("valid_from"), F.max(F.struct("_day_no", "_next_day")).alias("_last"),
+                 F.count(F.lit(1)).alias("snapshots")))
+    return runs.select(*keys, "valid_from", F.col("_last._next_day").alias("valid_to"), "snapshots")
+
+
+def retention_plan(announcements: DataFrame, live_location: str | None, keep_newest: int = 5) -> DataFrame:
+    """Decide, for each announced snapshot path, whether it stays or can be removed.
+
+    ``keep_live`` for the published one, ``keep_recent`` for the
+    ``keep_newest`` newest announced (by snapshot time, then path), ``remove``
+    otherwise. The plan is a report: folders are removed by whoever owns
+    them, never by this function.
+    """
+    from pyspark.sql import Window
+    paths = announcements.groupBy("location").agg(F.max("snapshot_time").alias("snapshot_time"))
+    rank = F.row_number().over(Window.orderBy(F.desc("snapshot_time"), F.desc("location")))
+    newest = paths.orderBy(F.desc("snapshot_time"), F.desc("location")).limit(keep_newest).select(
+        "location", rank.alias("_rank"))
+    ranked = paths.join(F.broadcast(newest), "location", "left")
+    live = F.lit(live_location) if live_location is not None else F.lit(None).cast("string")
+    action = (F.when(F.col("location") == live, "keep_live")
+              .when(F.col("_rank").isNotNull(), "keep_recent")
+              .otherwise("remove"))
+    return ranked.select("location", "snapshot_time", action.alias("action"))

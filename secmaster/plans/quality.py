@@ -216,3 +216,20 @@ FROM walk WHERE status IS NOT NULL
 
 ORGANIZATION_PREFERRED_RESOLUTION_SQL = preferred_resolution_sql("organization", "OrganizationID")
 INSTRUMENT_PREFERRED_RESOLUTION_SQL = preferred_resolution_sql("instrument", "InstrumentID")
+
+
+def ticker_history_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of ticker rows over every complete delivery of the listing."""
+    from secmaster.plans.daily import ticker_backfill
+    daily, _quarantined = ticker_backfill(read_table(spark, base_dir, "landing_files"),
+                                          read_table(spark, base_dir, "extract_lines"))
+    return H.ticker_history(daily)
+
+
+def snapshot_retention_of(spark: SparkSession, base_dir: str, keep_newest: int = 5) -> DataFrame:
+    """Retention decision for every announced snapshot: the live one and the newest stay."""
+    from secmaster.operators import events as E
+    records = read_table(spark, base_dir, "topic_records")
+    live = E.latest_ready_snapshot(records).first()
+    ann = E.distinct_records(E.ready_announcements(records))
+    return H.retention_plan(ann, live["location"] if live else None, keep_newest)
