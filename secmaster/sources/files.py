@@ -134,7 +134,7 @@ def _expand(work_dir: str):
                             dst_fs.move(tmp, target)
                             rows.append((archive, info.filename, posixpath.join(work_dir, info.filename), written,
                                          None))
-                except (OSError, zipfile.BadZipFile, EOFError) as err:
+                except (OSError, ValueError, zipfile.BadZipFile, EOFError) as err:
                     rows.append((archive, None, None, None, f"corrupt archive: {err}"))
             yield pd.DataFrame(rows, columns=["archive", "member", "path", "bytes", "error"])
     return run
