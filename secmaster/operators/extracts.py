@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from secmaster import schemas
 from secmaster.functions.bcp import fields_of, records_of_line, typed_field
 from secmaster.functions.names import extract_table_of_member, stem_of, table_of_name
-from secmaster.operators.tickers import bounded_broadcast
+from secmaster.operators.tickers import materialized_broadcast
 
 # Largest number of member headers broadcast to the record scan.
 HEADER_BROADCAST_MAX_ROWS = 100_000
@@ -51,8 +51,12 @@ def member_headers(records: DataFrame) -> DataFrame:
 
 
 def data_records(records: DataFrame, max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Records other than headers, each with its member's header fields and both field counts."""
-    headers = bounded_broadcast(member_headers(records), max_broadcast_rows)
+    """Records other than headers, each with its member's header fields and both field counts.
+
+    The header table (one row per member) is stored once and broadcast when
+    small, so the record scan is not repeated to size it.
+    """
+    headers = materialized_broadcast(member_headers(records), max_broadcast_rows)
     joined = records.join(headers, MEMBER_KEY, "inner")
     is_header = (F.col("line_no") == F.col("header_line")) & (F.col("seq") == F.col("header_seq"))
     return (joined.filter(~is_header)

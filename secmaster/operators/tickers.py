@@ -43,6 +43,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Checkpoint a small derived table once, then broadcast it when its row count allows.
+
+    For a side that is expensive to compute (an aggregate over a large
+    scan), checkpointing to the shared checkpoint folder means the size
+    check and the join read the stored result instead of recomputing it.
+    """
+    from secmaster.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
 def active_organizations(org: DataFrame, admin_status: str = "PUBLISHED",
                          status_code: str = "ACT") -> DataFrame:
     """Organizations whose AdminStatus and OrganizationStatusCode match, ignoring ASCII case.

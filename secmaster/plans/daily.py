@@ -69,12 +69,14 @@ def parse_deliveries(lines: DataFrame, members: DataFrame,
     list (broadcast when its row count is within bounds); records of the
     wrong width are set aside with file and line.
     """
-    tagged = lines.join(T.bounded_broadcast(members, max_broadcast_rows), X.MEMBER_KEY, "inner")
-    records = X.read_bcp_records(tagged)
     tables, quarantined = {}, None
     for extract, view in schemas.VIEW_OF_EXTRACT.items():
-        own = records.filter(F.col("table_name") == extract).drop("table_name")
-        typed, bad = X.parse_extract(own, schemas.declared_schema(extract), carry=DELIVERY)
+        # The member-name prefix is a filter the Parquet scan can use, so each table reads its own lines.
+        own_members = members.filter(F.col("table_name") == extract).drop("table_name")
+        own_lines = lines.filter(F.col("member").startswith(f"{extract}_"))
+        tagged = own_lines.join(T.bounded_broadcast(own_members, max_broadcast_rows), X.MEMBER_KEY, "inner")
+        typed, bad = X.parse_extract(X.read_bcp_records(tagged), schemas.declared_schema(extract),
+                                     carry=DELIVERY)
         tables[view] = typed
         bad = bad.withColumn("table_name", F.lit(extract))
         quarantined = bad if quarantined is None else quarantined.unionByName(bad)
