@@ -133,3 +133,14 @@ def test_approximate_statistics_within_bounds(spark, odd_dir):
     for p, est in ((0.5, q.p50), (0.9, q.p90), (0.99, q.p99)):
         ranks = [i for i, c in enumerate(counts) if c == est]
         assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("name,job,sql", [LANDING[5], LANDING[4], QUALITY[11]], ids=["late_files", "latency", "diff"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = job(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert multiset(got) == multiset(duck(small_dir).sql(sql).fetchall())
