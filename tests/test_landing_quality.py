@@ -47,7 +47,7 @@ def test_completeness_statuses(spark):
 
 
 def _walk(links, start):
-    """Reference walk of PreferredID links, one step at a time."""
+    """Plain walk of PreferredID links, one step at a time."""
     seen, y, hops = {start}, start, 0
     while True:
         prefs = {p for p in links.get(y, []) if p is not None}

@@ -119,7 +119,7 @@ def test_build_job_and_backfill(spark, small_dir, tmp_path):
     assert [f.name for f in built.schema.fields] == schemas.TICKER_COLUMNS
     announced = topics.read_topic(spark, ["refdata.control"], "parquet", str(tmp_path / "topics")).collect()
     assert len(announced) == 1 and result.snapshot in announced[0].value
-    # Reference: parse each chosen member on its own, then the plain ticker join.
+    # Brute force: parse each chosen member on its own, then the plain ticker join.
     archives = {r.table_name: r.archive_path for r in D.archives_of(listing, folder, day).collect()}
     alone, _ = D.ticker_table_from_extracts(lines, archives, run_ts)
     assert multiset(built.collect()) == multiset(alone.collect())

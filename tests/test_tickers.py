@@ -16,7 +16,7 @@ OPEN = dt.datetime(9999, 12, 31, tzinfo=UTC)
 
 
 def _golden(spark):
-    # Made-up reference rows covering each filter, bound and fan-out rule.
+    # Made-up rows covering each filter, bound and fan-out rule.
     org = spark.createDataFrame([
         (1, 1, 100, "Published", "Act"), (2, 2, None, "PUBLISHED", "ACT"),
         (3, 2, None, "published", "act"), (4, 4, None, "Obsolete", "ACT"),
