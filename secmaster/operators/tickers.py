@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from secmaster import schemas
 from secmaster.functions.names import ascii_upper
 from secmaster.functions.time import instant
+from secmaster.operators.skew import HOT_KEY_ROWS, split_hot_join
 
 # Largest market-name table that is broadcast to every task.
 MARKET_BROADCAST_MAX_ROWS = 200_000
@@ -106,12 +107,15 @@ def _keyed_join(left: DataFrame, right: DataFrame, cond: Column, keys: Keys, how
     return left.join(renamed, full, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def issuer_instruments(org: DataFrame, inst: DataFrame, keys: Keys = ()) -> DataFrame:
+def issuer_instruments(org: DataFrame, inst: DataFrame, keys: Keys = (),
+                       hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Active published issuers paired with their ordinary-share instruments.
 
     Joins the organization's PreferredID to the instrument's
     PrefIssuedByOrganizationID; NULL keys never match and repeats multiply.
     ``keys`` are extra columns (such as a delivery) both sides must share.
+    An issuer with more than ``hot_key_rows`` instruments is split across
+    tasks (see :mod:`secmaster.operators.skew`).
     """
     o = active_organizations(org).select(
         *keys, F.col("OrganizationID"), F.col("PreferredID").alias("OrgPreferredID"),
@@ -119,19 +123,20 @@ def issuer_instruments(org: DataFrame, inst: DataFrame, keys: Keys = ()) -> Data
     i = instruments_of_class(inst).select(
         *keys, F.col("InstrumentID"), F.col("PreferredID").alias("InstrumentPreferredID"),
         F.col("PrefIssuedByOrganizationID"), F.col("MainQuoteId").alias("InstrumentMainQuoteId"))
-    joined = _keyed_join(o, i, o["OrgPreferredID"] == i["PrefIssuedByOrganizationID"], keys, "inner")
+    joined = split_hot_join(o, i, "OrgPreferredID", "PrefIssuedByOrganizationID", keys, hot_key_rows)
     return joined.select(*keys, "OrganizationID", "OrgPreferredID", "OrgMainQuoteId", "InstrumentID",
                          "InstrumentPreferredID", "InstrumentMainQuoteId")
 
 
-def instrument_quotes(issued: DataFrame, quotes: DataFrame, keys: Keys = ()) -> DataFrame:
+def instrument_quotes(issued: DataFrame, quotes: DataFrame, keys: Keys = (),
+                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every quote of each issuer instrument, through the instrument's PreferredID.
 
-    Quotes are not filtered by state or by being a main quote.
+    Quotes are not filtered by state or by being a main quote. An instrument
+    with more than ``hot_key_rows`` quotes is split across tasks.
     """
     q = quotes.select(*keys, "QuoteID", "PrefIsQuoteOfInstrumentID", "TickerSymbol", "MIC", "AssetState")
-    return _keyed_join(issued, q, issued["InstrumentPreferredID"] == q["PrefIsQuoteOfInstrumentID"], keys,
-                       "inner")
+    return split_hot_join(issued, q, "InstrumentPreferredID", "PrefIsQuoteOfInstrumentID", keys, hot_key_rows)
 
 
 def listing_columns(joined: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -141,9 +146,11 @@ def listing_columns(joined: DataFrame, keys: Keys = ()) -> DataFrame:
         F.col("MIC").alias("IdentifierValue"), "OrgMainQuoteId", "InstrumentMainQuoteId", "AssetState")
 
 
-def listings(org: DataFrame, inst: DataFrame, quotes: DataFrame, keys: Keys = ()) -> DataFrame:
+def listings(org: DataFrame, inst: DataFrame, quotes: DataFrame, keys: Keys = (),
+             hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Issuer-instrument-quote combinations in the eight listing columns."""
-    return listing_columns(instrument_quotes(issuer_instruments(org, inst, keys), quotes, keys), keys)
+    issued = issuer_instruments(org, inst, keys, hot_key_rows)
+    return listing_columns(instrument_quotes(issued, quotes, keys, hot_key_rows), keys)
 
 
 def market_name_pairs(ident: DataFrame, names: DataFrame) -> DataFrame:
@@ -185,14 +192,15 @@ def ticker_columns(enriched: DataFrame, keys: Keys = ()) -> DataFrame:
 
 def ticker_table(org: DataFrame, inst: DataFrame, quotes: DataFrame, ident: DataFrame,
                  names: DataFrame, as_of: AsOf = None,
-                 max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS, keys: Keys = ()) -> DataFrame:
+                 max_broadcast_rows: int = MARKET_BROADCAST_MAX_ROWS, keys: Keys = (),
+                 hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The nine-column table of ticker symbols as of an instant.
 
     With ``keys`` (for example folder and delivery date) every join also
     matches those columns, so many deliveries are built in one plan; then
     ``as_of`` may be a column of the identifier rows.
     """
-    listed = listings(org, inst, quotes, keys)
+    listed = listings(org, inst, quotes, keys, hot_key_rows)
     markets = market_names(ident, names, as_of, keys)
     return ticker_columns(with_market_name(listed, markets, max_broadcast_rows, keys), keys)
 

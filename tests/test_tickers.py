@@ -115,3 +115,16 @@ def test_flagship_plan_prunes_and_pushes_filters(spark, small_dir):
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(RCSAssetClass), EqualTo(RCSAssetClass,ORD)" in plan
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_split_hot_keys_gives_same_rows(spark, request, folder):
+    from secmaster.sources.tables import read_extract_tables
+    t = read_extract_tables(spark, request.getfixturevalue(folder))
+    args = (t["organization"], t["instrument"], t["quotes"], t["market_identifier"], t["source_name"],
+            "2024-06-30 00:00:00")
+    plain = T.ticker_table(*args)
+    split = T.ticker_table(*args, hot_key_rows=3)
+    plan = split._jdf.queryExecution().analyzed().toString()
+    assert "_salt" in plan
+    assert multiset(split.collect()) == multiset(plain.collect())
