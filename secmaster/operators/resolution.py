@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secmaster.session import checkpoint_dir
+from secmaster.session import checkpoint_dir, reliable_checkpoint
 
 _TERMINAL_KINDS = ("root", "ambiguous", "broken")
 
@@ -47,21 +47,21 @@ def resolve_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = links.sparkSession
     checkpoint_dir(spark)
-    kinds = links.select(F.col("id").alias("_t"), F.col("kind").alias("_tkind")).checkpoint(eager=True)
+    kinds = reliable_checkpoint(links.select(F.col("id").alias("_t"), F.col("kind").alias("_tkind")))
     terminal = F.col("kind").isin(*_TERMINAL_KINDS)
     state = links.select("id", F.when(terminal, F.col("id")).otherwise(F.col("next")).alias("ptr"),
                          F.when(terminal, F.lit(0)).otherwise(F.lit(1)).alias("dist"))
-    state = _mark(state, kinds).checkpoint(eager=True)
+    state = reliable_checkpoint(_mark(state, kinds))
     resolved = state.filter(F.col("done")).count()
     for _ in range(max_rounds):
         hop = state.select(F.col("id").alias("_pid"), F.col("ptr").alias("_pptr"),
                            F.col("dist").alias("_pdist"))
-        moved = (state.join(hop, state["ptr"] == hop["_pid"], "left")
-                 .select("id",
-                         F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_pptr")).alias("ptr"),
-                         F.when(F.col("done"), F.col("dist"))
-                         .otherwise(F.col("dist") + F.col("_pdist")).alias("dist")))
-        state = _mark(moved, kinds).checkpoint(eager=True)
+        # Only unresolved pointers move; resolved ones are carried over unchanged.
+        pending = state.filter(~F.col("done"))
+        moved = (pending.join(hop, pending["ptr"] == hop["_pid"], "left")
+                 .select("id", F.col("_pptr").alias("ptr"), (F.col("dist") + F.col("_pdist")).alias("dist")))
+        settled = state.filter(F.col("done")).select("id", "ptr", "dist", "_tkind", "done")
+        state = reliable_checkpoint(settled.unionByName(_mark(moved, kinds)))
         now = state.filter(F.col("done")).count()
         if now == resolved:
             break

@@ -51,9 +51,8 @@ def materialized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     scan), checkpointing to the shared checkpoint folder means the size
     check and the join read the stored result instead of recomputing it.
     """
-    from secmaster.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    from secmaster.session import reliable_checkpoint
+    stored = reliable_checkpoint(df)
     return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
 
 

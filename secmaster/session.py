@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from
 # runtime sizes, splits skewed join partitions and coalesces small ones.
@@ -74,3 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    An eager reliable checkpoint computes the plan once while writing it, so
+    this cuts lineage in iterative jobs and makes tasks with side effects run
+    once per call.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmaster.session import checkpoint_dir
+from secmaster.session import checkpoint_dir, reliable_checkpoint
 
 _LISTING = "folder string, name string, path string, size bigint, modified timestamp"
 _COPIES = "source string, target string, bytes bigint, ok boolean"
@@ -94,7 +94,7 @@ def stage_files(files: DataFrame, work_dir: str) -> DataFrame:
     """
     checkpoint_dir(files.sparkSession)
     spread = files.select("path", "name").repartition("path")
-    return spread.mapInPandas(_stage(work_dir), _COPIES).checkpoint(eager=True)
+    return reliable_checkpoint(spread.mapInPandas(_stage(work_dir), _COPIES))
 
 
 def _safe_member(name: str) -> bool:
@@ -150,7 +150,7 @@ def expand_archives(archives: DataFrame, work_dir: str) -> tuple[DataFrame, Data
     """
     checkpoint_dir(archives.sparkSession)
     spread = archives.select("archive").repartition("archive")
-    result = spread.mapInPandas(_expand(work_dir), _MEMBERS).checkpoint(eager=True)
+    result = reliable_checkpoint(spread.mapInPandas(_expand(work_dir), _MEMBERS))
     members = result.filter(F.col("error").isNull()).select("archive", "member", "path", "bytes")
     problems = result.filter(F.col("error").isNotNull()).select("archive", "member", "error")
     return members, problems
