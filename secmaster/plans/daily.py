@@ -241,3 +241,25 @@ def newest_delivery_tickers_of(spark: SparkSession, base_dir: str) -> DataFrame:
     as_of = dt.datetime(day.year, day.month, day.day, AS_OF_HOUR, tzinfo=dt.timezone.utc)
     tickers, _quarantined = ticker_table_from_extracts(lines, archives, as_of)
     return tickers
+
+
+def refresh_from_landing(spark: SparkSession, folders: list[str], folder: str, run_date, work_dir: str,
+                         **options) -> DailyResult:
+    """The whole build from landing folders: list, stage, unpack, read, build, write and announce.
+
+    Lists ``folders``; copies the day's ready core archives of ``folder`` to
+    ``work_dir/staged``; unpacks them into ``work_dir/expanded``; reads the
+    members' lines (named by their landing archive path) and runs
+    :func:`daily_ticker_refresh`. ``options`` are passed on to it.
+    """
+    from secmaster.sources import files
+    listing = files.list_landing(spark, folders)
+    ready = archives_of(listing, folder, run_date)
+    chosen = ready.select(F.col("archive_path").alias("path"), F.col("archive").alias("name"))
+    copies = files.stage_files(chosen, f"{work_dir.rstrip('/')}/staged").filter(F.col("ok"))
+    staged = copies.select(F.col("target").alias("archive"), F.col("source").alias("landing_path"))
+    members, _problems = files.expand_archives(staged.select("archive"), f"{work_dir.rstrip('/')}/expanded")
+    lines = files.read_extract_files(spark, members)
+    named = (lines.join(staged, "archive")
+             .select(F.col("landing_path").alias("archive"), "member", "line_no", "value"))
+    return daily_ticker_refresh(spark, listing, named, folder, run_date, work_dir, **options)

@@ -134,3 +134,29 @@ def test_build_job_and_backfill(spark, small_dir, tmp_path):
     errors = topics.read_topic(spark, ["refdata.errors"], "parquet", str(tmp_path / "topics")).count()
     assert errors == len(schemas.CORE_TABLES)
     assert X.read_bcp_records(lines).count() > 0
+
+
+def test_build_from_landing_files_equals_build_from_tables(spark, small_dir, tmp_path):
+    import pandas as pd
+    listing, lines = read_table(spark, small_dir, "landing_files"), read_table(spark, small_dir, "extract_lines")
+    folder, day = D.newest_complete_delivery(listing, lines)
+    root = str(tmp_path / "fs")
+    # Lay the listed files of that folder out on disk: archives hold their members' lines, markers are empty.
+    by_member = lines.toPandas().sort_values(["archive", "member", "line_no"])
+    for row in listing.filter(F.col("folder") == folder).toPandas().itertuples():
+        target = root + row.path
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        if row.name.endswith("zip"):
+            with zipfile.ZipFile(target, "w") as zf:
+                for member, part in by_member[by_member["archive"] == row.path].groupby("member"):
+                    zf.writestr(member, "\n".join(part["value"].fillna("").tolist()))
+        else:
+            open(target, "wb").close()
+    assert isinstance(by_member, pd.DataFrame)
+    run_ts = dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc)
+    from_files = D.refresh_from_landing(spark, [root + folder], root + folder, day, str(tmp_path / "work"),
+                                        run_ts=run_ts)
+    from_tables = D.daily_ticker_refresh(spark, listing, lines, folder, day, str(tmp_path / "work2"), run_ts=run_ts)
+    assert from_files.snapshot and from_tables.snapshot
+    assert multiset(spark.read.parquet(from_files.snapshot).collect()) == multiset(
+        spark.read.parquet(from_tables.snapshot).collect())
