@@ -69,22 +69,33 @@ def ready_event_stream(records: DataFrame, out_dir: str, checkpoint: str, availa
 
 
 def event_volume_by_hour(records: DataFrame, checkpoint: str, on_batch, available_now: bool = True,
-                         dedup_watermark: str | None = None) -> StreamingQuery:
+                         dedup_watermark: str | None = None, lateness: str | None = None) -> StreamingQuery:
     """Running count of distinct records per topic, envelope kind and UTC hour of record time.
 
-    ``bad`` counts records whose value is NULL or not a JSON object. The
-    aggregate's full result after each micro-batch is handed to
-    ``on_batch(df, batch_id)`` (complete output mode); late records count in
-    their own hour.
+    ``bad`` counts records whose value is NULL or not a JSON object; late
+    records count in their own hour. Without ``lateness`` the aggregate's
+    full result after each micro-batch is handed to ``on_batch(df,
+    batch_id)`` (complete mode; state grows by one row per topic, kind and
+    hour). With ``lateness`` (for example ``"6 hours"``) the stream keeps a
+    watermark on record time and hands over each hour once it can no longer
+    change (append mode), so state stays bounded; records later than that
+    are dropped by the watermark.
     """
     env = E.with_envelope(dedup_records(records, dedup_watermark))
     v, valid = F.col("_v"), F.col("valid")
-    grouped = (env.select("topic", F.when(valid, F.try_variant_get(v, "$.kind", "string")).alias("kind"),
-                          utc_hour(F.col("timestamp")).alias("hour"), valid)
-               .groupBy("topic", "kind", "hour")
-               .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("valid"), True)).alias("bad")))
-    writer = (grouped.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(on_batch))
+    kind = F.when(valid, F.try_variant_get(v, "$.kind", "string")).alias("kind")
+    if lateness:
+        windowed = (env.withWatermark("timestamp", lateness)
+                    .groupBy("topic", kind, F.window("timestamp", "1 hour").alias("w"))
+                    .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~valid, True)).alias("bad"))
+                    .select("topic", "kind", F.col("w.start").alias("hour"), "events", "bad"))
+        writer = windowed.writeStream.outputMode("append")
+    else:
+        grouped = (env.select("topic", kind, utc_hour(F.col("timestamp")).alias("hour"), valid)
+                   .groupBy("topic", "kind", "hour")
+                   .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("valid"), True)).alias("bad")))
+        writer = grouped.writeStream.outputMode("complete")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
