@@ -144,3 +144,35 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name, job,
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert multiset(got) == multiset(duck(small_dir).sql(sql).fetchall())
+
+
+def test_history_intervals_match_brute_force(spark):
+    from secmaster import schemas
+    from secmaster.operators import history as H
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 5, 8)]
+    # Made-up daily ticker rows: one row always present, one with a gap, one leaving, one arriving.
+    base = [1, 10, 100, "AAA", "XAAA", None, None, "AC", "Alpha"]
+    gap = [2, 20, 200, "BBB", None, 5, 6, "DC", None]
+    leaves = [3, 30, 300, "CCC", "XCCC", None, None, None, None]
+    arrives = [4, 40, 400, "DDD", "XDDD", None, None, "AC", "Delta"]
+    present = {0: [base, gap, leaves], 1: [base, leaves, leaves], 2: [base, gap], 3: [base, gap, arrives],
+               4: [base, arrives]}
+    rows = [("f", days[i], *r) for i, rs in present.items() for r in rs]
+    schema = ", ".join(["folder string", "run_date date"] + [f"{f.name} {f.dataType.simpleString()}"
+                                                            for f in schemas.TICKER_SCHEMA.fields])
+    got = {(r.QuoteID, r.valid_from, r.valid_to, r.snapshots)
+           for r in H.ticker_history(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(100, days[0], None, 5), (200, days[0], days[1], 1), (200, days[2], days[4], 2),
+                   (300, days[0], days[2], 2), (400, days[3], None, 2)}
+
+
+def test_retention_plan(spark):
+    from secmaster.operators import history as H
+    t = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 6)]
+    ann = spark.createDataFrame([(f"/w/TICKERDATA-2024010{d + 1}-000000.parquet", t[d]) for d in range(5)]
+                                + [("/w/TICKERDATA-20240101-000000.parquet", t[0])],
+                                "location string, snapshot_time timestamp")
+    got = {r.location[-24:-16]: r.action
+           for r in H.retention_plan(ann, "/w/TICKERDATA-20240102-000000.parquet", keep_newest=2).collect()}
+    assert got == {"20240101": "remove", "20240102": "keep_live", "20240103": "remove",
+                   "20240104": "keep_recent", "20240105": "keep_recent"}
