@@ -172,7 +172,7 @@ def test_retention_plan(spark):
     ann = spark.createDataFrame([(f"/w/TICKERDATA-2024010{d + 1}-000000.parquet", t[d]) for d in range(5)]
                                 + [("/w/TICKERDATA-20240101-000000.parquet", t[0])],
                                 "location string, snapshot_time timestamp")
-    got = {r.location[-24:-16]: r.action
+    got = {r.location[-23:-15]: r.action
            for r in H.retention_plan(ann, "/w/TICKERDATA-20240102-000000.parquet", keep_newest=2).collect()}
     assert got == {"20240101": "remove", "20240102": "keep_live", "20240103": "remove",
                    "20240104": "keep_recent", "20240105": "keep_recent"}
