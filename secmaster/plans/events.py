@@ -156,3 +156,22 @@ def error_events_of(spark: SparkSession, base_dir: str, run_date=DEFAULT_RUN_DAT
     message = F.concat(F.lit("missing "), F.col("table_name"))
     return E.error_events(missing, message, None, run_ts, source_uuid).select(
         "folder", "table_name", "kind", "event_type", "message", "properties")
+
+_PROP = "json_extract(v, '$.properties.\"' || prop_key || '\"')"
+_AS_DOUBLE = f"CAST({_PROP} AS DOUBLE)"
+
+NORMALIZE_PROPERTIES_SQL = f"""
+WITH d AS (SELECT topic, partition, "offset", CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT})),
+k AS (SELECT topic, partition, "offset", v, unnest(json_keys(v, '$.properties')) AS prop_key
+      FROM d WHERE json_type(v, '$.properties') = 'OBJECT')
+SELECT topic, partition, "offset", prop_key,
+       CASE json_type({_PROP})
+         WHEN 'NULL' THEN NULL
+         WHEN 'VARCHAR' THEN json_extract_string({_PROP}, '$')
+         WHEN 'ARRAY' THEN array_to_string(json_extract_string({_PROP}, '$[*]'), ',')
+         WHEN 'DOUBLE' THEN CASE WHEN {_AS_DOUBLE} = floor({_AS_DOUBLE})
+                                 THEN CAST(CAST({_AS_DOUBLE} AS HUGEINT) AS VARCHAR)
+                                 ELSE CAST({_AS_DOUBLE} AS VARCHAR) END
+         ELSE CAST({_PROP} AS VARCHAR) END AS prop_value
+FROM k
+"""

@@ -125,6 +125,7 @@ CASES = [
     ("latest_ready_snapshot", P.latest_ready_snapshot_of, P.LATEST_READY_SNAPSHOT_SQL),
     ("refresh_on_ready", P.refresh_switches_of, P.REFRESH_ON_READY_SQL),
     ("read_topic", P.topic_records_read, P.READ_TOPIC_SQL),
+    ("normalize_properties", P.normalized_properties_of, P.NORMALIZE_PROPERTIES_SQL),
 ]
 
 
