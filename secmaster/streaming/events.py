@@ -118,7 +118,7 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = latest_version(spark, registry_dir, before=batch_id)
+        current = previous_version(spark, registry_dir, batch_id)
         merged = batch if current is None else current.join(batch.select("location"), "location",
                                                             "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{registry_dir.rstrip('/')}/version={batch_id}")
@@ -130,6 +130,16 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
     return writer.start()
 
 
+def previous_version(spark, registry_dir: str, batch_id: int) -> DataFrame | None:
+    """The registry written by the previous micro-batch, read by its path; a listing only if it is absent."""
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{registry_dir.rstrip('/')}/version={batch_id - 1}")
+        except Exception:
+            pass
+    return latest_version(spark, registry_dir, before=batch_id)
+
+
 def latest_version(spark, registry_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest ``version=<n>`` folder under ``registry_dir`` (older than ``before`` when given), or None."""
     try:
