@@ -233,3 +233,26 @@ def load_all_extracts(lines: DataFrame,
         own = records.filter(member.startswith(f"{name}_") & (table_of_name(member) == F.lit(name)))
         out[name] = parse_extract(own, schema, max_broadcast_rows)
     return out
+
+
+def register_extract_views(lines: DataFrame) -> dict[str, DataFrame]:
+    """Parse the chosen member of every registered table name and register it as a temporary view.
+
+    Names follow :func:`register_extracts` (a later member replaces an
+    earlier one); columns are typed from the member's header by the
+    column-name rule. Only one header row per name reaches the driver.
+    """
+    names = register_extracts(lines.select("member")).filter(F.col("chosen"))
+    chosen = lines.select(*MEMBER_KEY).distinct().join(names, "member")
+    first = chosen.groupBy("table_name").agg(F.min(F.struct("archive", "member")).alias("m"))
+    picked = first.select("table_name", F.col("m.archive").alias("archive"), F.col("m.member").alias("member"))
+    records = read_bcp_records(lines.join(F.broadcast(picked.drop("table_name")), MEMBER_KEY, "left_semi"))
+    headers = member_headers(records).join(picked, MEMBER_KEY)
+    views = {}
+    for row in headers.select("table_name", "archive", "member", "header").collect():
+        schema = schema_from_header(list(dict.fromkeys(row["header"].split("\u0001"))))
+        own = records.filter((F.col("archive") == row["archive"]) & (F.col("member") == row["member"]))
+        typed, _bad = parse_extract(own, schema)
+        typed.createOrReplaceTempView(row["table_name"])
+        views[row["table_name"]] = typed
+    return views

@@ -183,3 +183,27 @@ def read_extract_files(spark: SparkSession, members: DataFrame) -> DataFrame:
     numbered = text.join(starts, ["_file", "_block"]).withColumn("line_no", F.col("_first") + within)
     names = members.select("archive", "member", _local_path(F.col("path")).alias("_file"))
     return numbered.join(names, "_file").select("archive", "member", F.col("line_no").cast("bigint"), "value")
+
+
+def read_bcp_files(spark: SparkSession, paths: Sequence[str], framing: str = "lines") -> DataFrame:
+    """Normalised records ``(file, record)`` of bulk-copy files.
+
+    ``framing="lines"`` reads line by line (a line end also ends a record)
+    and splits each line at the row terminator after turning field
+    separators into U+0001. ``framing="terminator"`` lets the text reader
+    split at the terminator itself, for very large files without line breaks
+    or with line breaks inside fields; the line break that usually follows
+    each terminator is stripped. With that framing a field whose whole value
+    is ``!`` ends a record early, because ``|^|!|^|`` contains the
+    terminator, so ``"lines"`` is the default.
+    """
+    from secmaster.functions.bcp import ROW_TERMINATOR, normalise_line, records_of_line
+    file_col = _local_path(F.col("_metadata.file_path")).alias("file")
+    if framing == "lines":
+        text = spark.read.text(list(paths)).select(file_col, "value")
+        return text.select("file", F.explode(records_of_line(F.col("value"))).alias("record"))
+    if framing == "terminator":
+        text = spark.read.option("lineSep", ROW_TERMINATOR).text(list(paths)).select(file_col, "value")
+        record = normalise_line(F.regexp_replace(F.col("value"), r"^[\r\n]+", ""))
+        return text.select("file", record.alias("record")).filter(F.col("record") != "")
+    raise ValueError(f"unknown framing: {framing}")

@@ -128,3 +128,19 @@ def test_load_all_matches_per_member_parse(spark, small_dir):
     one, _ = X.read_extract(lines.filter((F.col("archive") == key[0]) & (F.col("member") == key[1])),
                             QUOTE_SCHEMA)
     assert typed.count() >= one.count() > 0
+
+
+def test_file_framings_and_views(spark, tmp_path):
+    text = ("QuoteID|^|TickerSymbol|!|\n1|^|AAA|!|\n2|^|!|!|3|^|B\n")
+    path = tmp_path / "EANQUOTE_20240101_0600.bcp"
+    path.write_text(text)
+    from secmaster.sources.files import read_bcp_files
+    by_lines = [r.record for r in read_bcp_files(spark, [str(path)]).collect()]
+    assert by_lines == ["QuoteID\u0001TickerSymbol", "1\u0001AAA", "2\u0001!", "3\u0001B"]
+    flat = tmp_path / "EANQUOTE_20240101_0700.bcp"
+    flat.write_text("QuoteID|^|TickerSymbol|!|\r\n1|^|AAA|!|2|^|B|!|")
+    by_terminator = [r.record for r in read_bcp_files(spark, [str(flat)], framing="terminator").collect()]
+    assert by_terminator == ["QuoteID\u0001TickerSymbol", "1\u0001AAA", "2\u0001B"]
+    views = X.register_extract_views(_lines(spark, ["QuoteID|^|TickerSymbol|!|", "5|^|0005|!|"]))
+    assert set(views) == {"EANQUOTE"}
+    assert [tuple(r) for r in spark.sql("SELECT QuoteID, TickerSymbol FROM EANQUOTE").collect()] == [(5, "0005")]
