@@ -50,13 +50,16 @@ def member_headers(records: DataFrame) -> DataFrame:
                         F.col("h.seq").alias("header_seq"), F.col("h.record").alias("header"))
 
 
-def data_records(records: DataFrame, max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS) -> DataFrame:
+def data_records(records: DataFrame, max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS,
+                 headers: DataFrame | None = None) -> DataFrame:
     """Records other than headers, each with its member's header fields and both field counts.
 
     The header table (one row per member) is stored once and broadcast when
-    small, so the record scan is not repeated to size it.
+    small, so the record scan is not repeated to size it. A caller that
+    parses several tables can pass ``headers`` computed once for all of them.
     """
-    headers = materialized_broadcast(member_headers(records), max_broadcast_rows)
+    if headers is None:
+        headers = materialized_broadcast(member_headers(records), max_broadcast_rows)
     joined = records.join(headers, MEMBER_KEY, "inner")
     is_header = (F.col("line_no") == F.col("header_line")) & (F.col("seq") == F.col("header_seq"))
     return (joined.filter(~is_header)
@@ -128,7 +131,7 @@ def _bind(recs: DataFrame, schema: T.StructType) -> list[Column]:
 
 def parse_extract(records: DataFrame, schema: T.StructType,
                   max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS,
-                  carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+                  carry: Sequence[str] = (), headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined records of one table's members.
 
     Fields bind by header name, so reordered columns land right and extra
@@ -138,7 +141,7 @@ def parse_extract(records: DataFrame, schema: T.StructType,
     ``(archive, member, line_no, seq, expected, found, record)``. Columns
     named in ``carry`` are kept on both outputs.
     """
-    recs = data_records(records, max_broadcast_rows)
+    recs = data_records(records, max_broadcast_rows, headers)
     good = recs.filter(F.col("expected") == F.col("found"))
     bad = recs.filter(F.col("expected") != F.col("found")).select(
         *carry, *MEMBER_KEY, "line_no", "seq", "expected", "found", "record")

@@ -65,18 +65,27 @@ def parse_deliveries(lines: DataFrame, members: DataFrame,
                      max_broadcast_rows: int = MEMBER_BROADCAST_MAX_ROWS) -> tuple[dict[str, DataFrame], DataFrame]:
     """Typed core tables of the given delivery members, keyed by delivery, and their quarantine.
 
-    Lines are tagged with their delivery through a join with the member
-    list (broadcast when its row count is within bounds); records of the
-    wrong width are set aside with file and line.
+    The member list is stored once and broadcast when its row count is
+    within bounds; the headers of all members are found in one pass and
+    stored. Each table then reads only its own lines (the member-name prefix
+    is a filter the Parquet scan can use). Records of the wrong width are
+    set aside with file and line.
     """
+    from secmaster.session import reliable_checkpoint
+    stored = reliable_checkpoint(members)
+    small = stored.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    tagging = F.broadcast(stored) if small else stored
+    wanted = F.lit(False)
+    for extract in schemas.VIEW_OF_EXTRACT:
+        wanted = wanted | F.col("member").startswith(f"{extract}_")
+    all_records = X.read_bcp_records(lines.filter(wanted).join(tagging, X.MEMBER_KEY, "inner"))
+    headers = T.materialized_broadcast(X.member_headers(all_records), max_broadcast_rows)
     tables, quarantined = {}, None
     for extract, view in schemas.VIEW_OF_EXTRACT.items():
-        # The member-name prefix is a filter the Parquet scan can use, so each table reads its own lines.
-        own_members = members.filter(F.col("table_name") == extract).drop("table_name")
         own_lines = lines.filter(F.col("member").startswith(f"{extract}_"))
-        tagged = own_lines.join(T.bounded_broadcast(own_members, max_broadcast_rows), X.MEMBER_KEY, "inner")
-        typed, bad = X.parse_extract(X.read_bcp_records(tagged), schemas.declared_schema(extract),
-                                     carry=DELIVERY)
+        own_members = tagging.filter(F.col("table_name") == extract).drop("table_name")
+        records = X.read_bcp_records(own_lines.join(own_members, X.MEMBER_KEY, "inner"))
+        typed, bad = X.parse_extract(records, schemas.declared_schema(extract), carry=DELIVERY, headers=headers)
         tables[view] = typed
         bad = bad.withColumn("table_name", F.lit(extract))
         quarantined = bad if quarantined is None else quarantined.unionByName(bad)
