@@ -25,6 +25,7 @@ from secmaster.operators import landing as L
 from secmaster.operators import tickers as T
 from secmaster.session import scratch_dir
 from secmaster.sources import catalog, topics
+from secmaster.plans.extracts import EXTRACT_RECORD_COUNTS_SQL
 from secmaster.sources.tables import read_table
 
 DELIVERY = ["folder", "run_date"]
@@ -272,3 +273,45 @@ def refresh_from_landing(spark: SparkSession, folders: list[str], folder: str, r
     named = (lines.join(staged, "archive")
              .select(F.col("landing_path").alias("archive"), "member", "line_no", "value"))
     return daily_ticker_refresh(spark, listing, named, folder, run_date, work_dir, **options)
+
+
+def delivery_lineage(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each complete delivery is built from: per core table its archive, member and record counts.
+
+    ``lines`` counts all lines of the member (blank ones included),
+    ``records`` its data records and ``malformed`` those of the wrong width.
+    """
+    members = complete_deliveries(listing, lines)
+    own = lines.join(members.select(*X.MEMBER_KEY), X.MEMBER_KEY, "left_semi")
+    counts = X.extract_record_counts(own)
+    return members.join(counts, X.MEMBER_KEY, "left").select(
+        *DELIVERY, "table_name", "archive", "member", "lines", "records", "malformed")
+
+
+def delivery_lineage_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery_lineage(read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"))
+
+
+_CORE_VALUES = "('EANORGANIZATION'), ('EANINSTRUMENT'), ('EANQUOTE'), ('EANFMMIDENTIFIER'), ('EANFMMSOURCENAME')"
+
+DELIVERY_LINEAGE_SQL = f"""
+WITH hits AS (
+  SELECT f.*, w.t AS table_name, substr(f.name, length(w.t) + 2, 8) AS day_text
+  FROM landing_files f JOIN (VALUES {_CORE_VALUES}) w(t) ON starts_with(f.name, w.t || '_')
+  WHERE regexp_matches(substr(f.name, length(w.t) + 2, 8), '^[0-9]{{8}}$')),
+ready AS (
+  SELECT folder, table_name, day_text, min(CASE WHEN ends_with(name, 'zip') THEN name END) AS archive_name
+  FROM hits WHERE try_strptime(day_text, '%Y%m%d') IS NOT NULL GROUP BY ALL
+  HAVING bool_or(ends_with(name, 'txt')) AND archive_name IS NOT NULL),
+m AS (
+  SELECT r.folder, CAST(try_strptime(r.day_text, '%Y%m%d') AS DATE) AS run_date, r.table_name, f.path AS archive,
+         regexp_replace(r.archive_name, '\\.[^./]*$', '') || '.bcp' AS member
+  FROM ready r JOIN landing_files f ON f.folder = r.folder AND f.name = r.archive_name),
+present AS (SELECT * FROM m WHERE EXISTS (SELECT 1 FROM extract_lines l WHERE l.archive = m.archive
+                                                                       AND l.member = m.member)),
+complete AS (SELECT folder, run_date FROM present GROUP BY ALL HAVING count(DISTINCT table_name) = 5),
+counts AS ({EXTRACT_RECORD_COUNTS_SQL})
+SELECT p.folder, p.run_date, p.table_name, p.archive, p.member, c.lines, c.records, c.malformed
+FROM present p JOIN complete USING (folder, run_date)
+LEFT JOIN counts c ON c.archive = p.archive AND c.member = p.member
+"""

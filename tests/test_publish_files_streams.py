@@ -177,3 +177,10 @@ def test_hourly_volume_with_watermark_appends_closed_hours(spark, small_dir, tmp
     except Exception:
         got = multiset([])
     assert set(got) <= set(want)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_delivery_lineage_against_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = D.delivery_lineage_of(spark, base).collect()
+    assert got and multiset(got) == multiset(duck(base).sql(D.DELIVERY_LINEAGE_SQL).fetchall())
