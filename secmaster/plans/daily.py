@@ -315,3 +315,38 @@ SELECT p.folder, p.run_date, p.table_name, p.archive, p.member, c.lines, c.recor
 FROM present p JOIN complete USING (folder, run_date)
 LEFT JOIN counts c ON c.archive = p.archive AND c.member = p.member
 """
+
+
+def quarantine_report(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per complete delivery and core table: data records, short and long records, and bad values.
+
+    ``bad_values`` counts well-formed records with at least one non-empty
+    field that does not parse as its declared type (it would load as NULL).
+    """
+    members = complete_deliveries(listing, lines)
+    own = lines.join(F.broadcast(members) if members.limit(MEMBER_BROADCAST_MAX_ROWS + 1).count()
+                     <= MEMBER_BROADCAST_MAX_ROWS else members, X.MEMBER_KEY, "inner")
+    recs = X.data_records(X.read_bcp_records(own))
+    bad_checks = []
+    for extract in schemas.VIEW_OF_EXTRACT:
+        for field in schemas.declared_schema(extract).fields:
+            if field.dataType.simpleString() == "string":
+                continue
+            pos = F.array_position(F.col("header_fields"), F.lit(field.name))
+            text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+            typed = X.typed_field(text, field.dataType.simpleString())
+            bad_checks.append((F.col("table_name") == extract) & (F.coalesce(text, F.lit("")) != "")
+                              & typed.isNull())
+    any_bad = F.lit(False)
+    for check in bad_checks:
+        any_bad = any_bad | F.coalesce(check, F.lit(False))
+    well_formed = F.col("expected") == F.col("found")
+    return recs.groupBy(*DELIVERY, "table_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("found") < F.col("expected"), True)).alias("short"),
+        F.count(F.when(F.col("found") > F.col("expected"), True)).alias("long"),
+        F.count(F.when(well_formed & any_bad, True)).alias("bad_values"))
+
+
+def quarantine_report_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarantine_report(read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"))

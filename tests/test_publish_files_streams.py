@@ -184,3 +184,42 @@ def test_delivery_lineage_against_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
     got = D.delivery_lineage_of(spark, base).collect()
     assert got and multiset(got) == multiset(duck(base).sql(D.DELIVERY_LINEAGE_SQL).fetchall())
+
+
+def test_quarantine_report_matches_brute_force(spark, odd_dir):
+    import re
+    listing, lines = read_table(spark, odd_dir, "landing_files"), read_table(spark, odd_dir, "extract_lines")
+    members = {(r.archive, r.member): (r.folder, r.run_date, r.table_name)
+               for r in D.complete_deliveries(listing, lines).collect()}
+    by_member = {}
+    for r in lines.collect():
+        if (r.archive, r.member) in members:
+            by_member.setdefault((r.archive, r.member), []).append((r.line_no, r.value))
+    want = {}
+    for key, rows in by_member.items():
+        records = [rec for _, v in sorted(rows) for rec in v.replace("|^|", "\x01").split("|!|") if rec != ""]
+        header, data = records[0].split("\x01"), records[1:]
+        folder, day, table = members[key]
+        typed = {f.name: f.dataType.simpleString() for f in schemas.declared_schema(table).fields}
+        counts = want.setdefault((folder, day, table), [0, 0, 0, 0])
+        for rec in data:
+            fields = rec.split("\x01")
+            counts[0] += 1
+            counts[1] += len(fields) < len(header)
+            counts[2] += len(fields) > len(header)
+            if len(fields) == len(header):
+                bad = False
+                for name, kind in typed.items():
+                    if kind == "string" or name not in header:
+                        continue
+                    text = fields[header.index(name)]
+                    if text == "":
+                        continue
+                    if kind == "bigint":
+                        bad |= re.fullmatch(r"\s*[+-]?\d+\s*", text) is None or not -2**63 <= int(text) < 2**63
+                    else:
+                        bad |= re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text) is None
+                counts[3] += bad
+    got = {(r.folder, r.run_date, r.table_name): [r.records, r.short, r.long, r.bad_values]
+           for r in D.quarantine_report(listing, lines).collect()}
+    assert got == want
