@@ -223,3 +223,41 @@ def test_quarantine_report_matches_brute_force(spark, odd_dir):
     got = {(r.folder, r.run_date, r.table_name): [r.records, r.short, r.long, r.bad_values]
            for r in D.quarantine_report(listing, lines).collect()}
     assert got == want
+
+
+def test_publisher_restarts_and_never_moves_back(spark, small_dir, tmp_path):
+    import json
+    from secmaster.streaming import publisher
+    work = tmp_path / "pub"
+    snaps = work / "fs" / "warehouse"
+    tickers = ticker_table_at(spark, small_dir)
+    old = catalog.write_snapshot(tickers.limit(3), str(snaps), "2024-01-01 00:00:00")
+    new = catalog.write_snapshot(tickers.limit(5), str(snaps), "2024-02-01 00:00:00")
+    newer = catalog.write_snapshot(tickers.limit(7), str(snaps), "2024-03-01 00:00:00")
+    prefix = str(work / "fs")
+    src = work / "records"
+
+    def announce(batch, rows):
+        # Made-up control-topic records announcing snapshot paths.
+        recs = [("refdata.control", 0, off, "key",
+                 json.dumps({"kind": "control", "event_type": "ready", "message": path[len(prefix):],
+                             "properties": {"sp-message": path[len(prefix):]}}),
+                 dt.datetime(2024, 3, 2, 0, off, tzinfo=dt.timezone.utc)) for off, path in rows]
+        spark.createDataFrame(recs, schemas.TOPIC_RECORD_SCHEMA).write.parquet(str(src / batch))
+
+    def run():
+        stream = topics.read_topic(spark, ["refdata.control"], "parquet", str(src) + "/*/", streaming=True)
+        publisher.publish_on_ready(stream, "pubstream", "tickers", str(work / "ck"), str(work / "audit"),
+                                   location_prefix=prefix, db_location=str(work / "db")).awaitTermination()
+        return publisher.current_snapshot(spark, "pubstream", "tickers", prefix)[1]
+
+    catalog.drop_table(spark, "pubstream", "tickers")
+    announce("b1", [(1, new), (2, old), (3, prefix + "/missing/TICKERDATA-20250101-000000.parquet")])
+    assert run() == new[len(prefix):]
+    assert run() == new[len(prefix):]
+    announce("b2", [(4, old), (5, new)])
+    assert run() == new[len(prefix):]
+    announce("b3", [(6, newer)])
+    assert run() == newer[len(prefix):]
+    assert spark.table("pubstream.tickers").count() == 7
+    catalog.drop_table(spark, "pubstream", "tickers")
