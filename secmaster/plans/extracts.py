@@ -147,3 +147,38 @@ def all_extracts_of(spark: SparkSession, base_dir: str) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def _quote_member_sql(exact_header: bool) -> str:
+    header_test = ("AND h.header = 'QuoteID' || chr(1) || 'PrefIsQuoteOfInstrumentID' || chr(1) || 'TickerSymbol' "
+                   "|| chr(1) || 'MIC' || chr(1) || 'AssetState'") if exact_header else ""
+    return f"""
+WITH r AS ({_RECORDS}),
+h AS (SELECT archive, member, arg_min(record, (line_no, seq)) AS header, min((line_no, seq)) AS hpos
+      FROM r GROUP BY archive, member),
+cand AS (SELECT h.* FROM h WHERE regexp_matches(h.member, '^(.*?)_([0-9]{{8}})_')
+         AND regexp_extract(h.member, '^(.*?)_([0-9]{{8}})_', 1) = 'EANQUOTE' {header_test}),
+pick AS (SELECT * FROM cand ORDER BY archive, member LIMIT 1),
+d AS (SELECT string_split(r.record, chr(1)) AS f, string_split(pick.header, chr(1)) AS hf
+      FROM r JOIN pick USING (archive, member) WHERE (r.line_no, r.seq) <> pick.hpos)
+"""
+
+
+def _field(name: str) -> str:
+    return f"nullif(CASE WHEN list_position(hf, '{name}') > 0 THEN f[list_position(hf, '{name}')] END, '')"
+
+
+READ_EXTRACT_SQL = _quote_member_sql(False) + f"""
+SELECT TRY_CAST({_field('QuoteID')} AS BIGINT) AS QuoteID,
+       TRY_CAST({_field('PrefIsQuoteOfInstrumentID')} AS BIGINT) AS PrefIsQuoteOfInstrumentID,
+       {_field('TickerSymbol')} AS TickerSymbol, {_field('MIC')} AS MIC, {_field('AssetState')} AS AssetState
+FROM d WHERE len(f) = len(hf)
+"""
+
+BCP_TO_CSV_SQL = _quote_member_sql(True) + """
+SELECT nullif(f[1], '') AS QuoteID, CASE WHEN len(f) >= 2 THEN nullif(f[2], '') END AS PrefIsQuoteOfInstrumentID,
+       CASE WHEN len(f) >= 3 THEN nullif(f[3], '') END AS TickerSymbol,
+       CASE WHEN len(f) >= 4 THEN nullif(f[4], '') END AS MIC,
+       CASE WHEN len(f) >= 5 THEN nullif(f[5], '') END AS AssetState
+FROM d
+"""

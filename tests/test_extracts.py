@@ -109,6 +109,8 @@ CASES = [
     ("extract_record_counts", P.extract_record_counts_of, P.EXTRACT_RECORD_COUNTS_SQL),
     ("extract_schema_drift", P.extract_schema_drift_of, P.EXTRACT_SCHEMA_DRIFT_SQL),
     ("register_extracts", P.registered_extracts_of, P.REGISTER_EXTRACTS_SQL),
+    ("read_extract", P.quote_extract_of, P.READ_EXTRACT_SQL),
+    ("bcp_to_csv", P.quote_csv_of, P.BCP_TO_CSV_SQL),
 ]
 
 
