@@ -350,3 +350,67 @@ def quarantine_report(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def quarantine_report_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine_report(read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"))
+
+
+def _typed_sql(extract: str) -> str:
+    """SQL typing one core table's well-formed records, fields bound by header name."""
+    cols = []
+    for field in schemas.declared_schema(extract).fields:
+        text = (f"nullif(CASE WHEN list_position(hf, '{field.name}') > 0 "
+                f"THEN f[list_position(hf, '{field.name}')] END, '')")
+        kind = field.dataType.simpleString()
+        if kind == "bigint":
+            cols.append(f"TRY_CAST({text} AS BIGINT) AS {field.name}")
+        elif kind == "timestamp":
+            cols.append(f"timezone('UTC', try_strptime({text}, '%Y-%m-%d %H:%M:%S')) AS {field.name}")
+        else:
+            cols.append(f"{text} AS {field.name}")
+    return (f"SELECT folder, run_date, {', '.join(cols)} FROM d "
+            f"WHERE table_name = '{extract}' AND len(f) = len(hf)")
+
+
+def deliveries_ticker_sql(newest_only: bool) -> str:
+    """SQL of the ticker table of complete deliveries (or only the newest), each as of its day at noon UTC."""
+    lineage = DELIVERY_LINEAGE_SQL[:DELIVERY_LINEAGE_SQL.index("counts AS")].rstrip().rstrip(",")
+    chosen = ("SELECT p.* FROM present p JOIN (SELECT folder, run_date FROM complete "
+              "ORDER BY run_date DESC, folder DESC LIMIT 1) USING (folder, run_date)") if newest_only else \
+        "SELECT p.* FROM present p JOIN complete USING (folder, run_date)"
+    up = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+    as_of = "timezone('UTC', CAST({d}.run_date AS TIMESTAMP) + INTERVAL 12 HOUR)"
+    typed = ",\n".join(f"{view} AS ({_typed_sql(extract)})" for extract, view in schemas.VIEW_OF_EXTRACT.items())
+
+    def same(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{k} = {b}.{k}" for k in DELIVERY)
+
+    return f"""
+{lineage},
+sel AS ({chosen}),
+r AS (SELECT archive, member, line_no, unnest(generate_series(1, len(recs))) AS seq, unnest(recs) AS record
+      FROM (SELECT l.*, list_filter(string_split(replace(l.value, '|^|', chr(1)), '|!|'), lambda x: x <> '')
+                   AS recs FROM extract_lines l WHERE EXISTS (SELECT 1 FROM sel WHERE sel.archive = l.archive
+                                                                AND sel.member = l.member))),
+h AS (SELECT archive, member, arg_min(record, (line_no, seq)) AS header, min((line_no, seq)) AS hpos
+      FROM r GROUP BY archive, member),
+d AS (SELECT sel.folder, sel.run_date, sel.table_name, string_split(r.record, chr(1)) AS f,
+             string_split(h.header, chr(1)) AS hf
+      FROM r JOIN sel USING (archive, member) JOIN h USING (archive, member) WHERE (r.line_no, r.seq) <> h.hpos),
+{typed},
+market AS (
+  SELECT m.folder, m.run_date, m.IdentifierValue, n.SourceName
+  FROM market_identifier m JOIN source_name n ON n.SourceID = m.IdentifierEntityID AND {same('n', 'm')}
+  WHERE m.IdentifierTypeID = 320556 AND translate(n.NameType, {up}) = 'SHORT NAME'
+    AND m.EffectiveFrom <= {as_of.format(d='m')} AND {as_of.format(d='m')} < m.EffectiveTo)
+SELECT {'o.folder, o.run_date, ' if not newest_only else ''}o.OrganizationID, i.InstrumentID, q.QuoteID,
+       q.TickerSymbol, q.MIC, o.MainQuoteId AS OrgMainQuoteId, i.MainQuoteId AS InstrumentMainQuoteId,
+       q.AssetState, market.SourceName
+FROM organization o
+JOIN instrument i ON i.PrefIssuedByOrganizationID = o.PreferredID AND {same('i', 'o')}
+JOIN quotes q ON q.PrefIsQuoteOfInstrumentID = i.PreferredID AND {same('q', 'i')}
+LEFT JOIN market ON market.IdentifierValue = q.MIC AND {same('market', 'q')}
+WHERE i.RCSAssetClass = 'ORD' AND translate(o.AdminStatus, {up}) = 'PUBLISHED'
+  AND translate(o.OrganizationStatusCode, {up}) = 'ACT'
+"""
+
+
+NEWEST_DELIVERY_TICKERS_SQL = deliveries_ticker_sql(newest_only=True)
+BACKFILL_TICKERS_SQL = deliveries_ticker_sql(newest_only=False)

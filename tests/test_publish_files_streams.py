@@ -261,3 +261,13 @@ def test_publisher_restarts_and_never_moves_back(spark, small_dir, tmp_path):
     assert run() == newer[len(prefix):]
     assert spark.table("pubstream.tickers").count() == 7
     catalog.drop_table(spark, "pubstream", "tickers")
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_build_queries_against_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    con = duck(base)
+    assert multiset(D.backfill_of(spark, base).collect()) == multiset(con.sql(D.BACKFILL_TICKERS_SQL).fetchall())
+    newest = multiset(con.sql(D.NEWEST_DELIVERY_TICKERS_SQL).fetchall())
+    assert multiset(D.newest_delivery_tickers_of(spark, base).collect()) == newest
+    assert multiset(D.newest_daily_refresh_of(spark, base).collect()) == newest
