@@ -414,3 +414,44 @@ WHERE i.RCSAssetClass = 'ORD' AND translate(o.AdminStatus, {up}) = 'PUBLISHED'
 
 NEWEST_DELIVERY_TICKERS_SQL = deliveries_ticker_sql(newest_only=True)
 BACKFILL_TICKERS_SQL = deliveries_ticker_sql(newest_only=False)
+
+
+def _bad_value_sql() -> str:
+    checks = []
+    for extract in schemas.VIEW_OF_EXTRACT:
+        for field in schemas.declared_schema(extract).fields:
+            kind = field.dataType.simpleString()
+            if kind == "string":
+                continue
+            text = (f"nullif(CASE WHEN list_position(hf, '{field.name}') > 0 "
+                    f"THEN f[list_position(hf, '{field.name}')] END, '')")
+            parsed = (f"TRY_CAST({text} AS BIGINT)" if kind == "bigint"
+                      else f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')")
+            checks.append(f"(table_name = '{extract}' AND {text} IS NOT NULL AND {parsed} IS NULL)")
+    return " OR ".join(checks)
+
+
+QUARANTINE_REPORT_SQL = (deliveries_ticker_sql(False)[:deliveries_ticker_sql(False).index("organization AS (")]
+                         .rstrip().rstrip(",") + f"""
+SELECT folder, run_date, table_name, count(*) AS records,
+       count(*) FILTER (WHERE len(f) < len(hf)) AS short, count(*) FILTER (WHERE len(f) > len(hf)) AS long,
+       count(*) FILTER (WHERE len(f) = len(hf) AND ({_bad_value_sql()})) AS bad_values
+FROM d GROUP BY folder, run_date, table_name
+""")
+
+_NINE = ", ".join(schemas.TICKER_COLUMNS)
+
+TICKER_HISTORY_SQL = f"""
+WITH b AS ({BACKFILL_TICKERS_SQL}),
+present AS (SELECT DISTINCT * FROM b),
+days AS (SELECT folder, run_date, row_number() OVER (PARTITION BY folder ORDER BY run_date) AS day_no,
+                lead(run_date) OVER (PARTITION BY folder ORDER BY run_date) AS next_day
+         FROM (SELECT DISTINCT folder, run_date FROM b)),
+n AS (SELECT p.*, d.day_no, d.next_day,
+             d.day_no - row_number() OVER (PARTITION BY p.folder, {', '.join('p.' + c for c in schemas.TICKER_COLUMNS)}
+                                           ORDER BY p.run_date) AS island
+      FROM present p JOIN days d USING (folder, run_date))
+SELECT folder, {_NINE}, min(run_date) AS valid_from, arg_max(next_day, day_no) AS valid_to,
+       count(*) AS snapshots
+FROM n GROUP BY folder, {_NINE}, island
+"""

@@ -271,3 +271,5 @@ def test_build_queries_against_sql(spark, request, folder):
     newest = multiset(con.sql(D.NEWEST_DELIVERY_TICKERS_SQL).fetchall())
     assert multiset(D.newest_delivery_tickers_of(spark, base).collect()) == newest
     assert multiset(D.newest_daily_refresh_of(spark, base).collect()) == newest
+    assert multiset(D.quarantine_report_of(spark, base).collect()) == multiset(
+        con.sql(D.QUARANTINE_REPORT_SQL).fetchall())
