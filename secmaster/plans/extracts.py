@@ -182,3 +182,35 @@ SELECT nullif(f[1], '') AS QuoteID, CASE WHEN len(f) >= 2 THEN nullif(f[2], '')
        CASE WHEN len(f) >= 5 THEN nullif(f[5], '') END AS AssetState
 FROM d
 """
+
+
+def _typed_union_sql() -> str:
+    """SQL typing every member of the five core tables by header name, unioned by column name."""
+    parts = []
+    for extract in sorted(schemas.DECLARED_COLUMNS):
+        cols = []
+        for field in schemas.declared_schema(extract).fields:
+            text = (f"nullif(CASE WHEN list_position(hf, '{field.name}') > 0 "
+                    f"THEN f[list_position(hf, '{field.name}')] END, '')")
+            kind = field.dataType.simpleString()
+            if kind == "bigint":
+                cols.append(f"TRY_CAST({text} AS BIGINT) AS {field.name}")
+            elif kind == "timestamp":
+                cols.append(f"timezone('UTC', try_strptime({text}, '%Y-%m-%d %H:%M:%S')) AS {field.name}")
+            else:
+                cols.append(f"{text} AS {field.name}")
+        parts.append(f"SELECT {', '.join(cols)}, '{extract}' AS table_name FROM d WHERE t = '{extract}' "
+                     f"AND len(f) = len(hf)")
+    return "\nUNION ALL BY NAME\n".join(parts)
+
+
+LOAD_ALL_EXTRACTS_SQL = f"""
+WITH r AS ({_RECORDS}),
+h AS (SELECT archive, member, arg_min(record, (line_no, seq)) AS header, min((line_no, seq)) AS hpos
+      FROM r GROUP BY archive, member),
+d AS (SELECT regexp_extract(r.member, '^(.*?)_([0-9]{{8}})_', 1) AS t, string_split(r.record, chr(1)) AS f,
+             string_split(h.header, chr(1)) AS hf
+      FROM r JOIN h USING (archive, member)
+      WHERE (r.line_no, r.seq) <> h.hpos AND regexp_matches(r.member, '^(.*?)_([0-9]{{8}})_'))
+{_typed_union_sql()}
+"""

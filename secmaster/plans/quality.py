@@ -233,3 +233,18 @@ def snapshot_retention_of(spark: SparkSession, base_dir: str, keep_newest: int =
     live = E.latest_ready_snapshot(records).first()
     ann = E.distinct_records(E.ready_announcements(records))
     return H.retention_plan(ann, live["location"] if live else None, keep_newest)
+
+
+def _announcements_sql() -> str:
+    from secmaster.plans.events import _ANNOUNCEMENTS
+    return _ANNOUNCEMENTS
+
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH a AS ({_announcements_sql()}),
+p AS (SELECT location, max(snapshot_time) AS snapshot_time FROM a WHERE snapshot_time IS NOT NULL GROUP BY location),
+r AS (SELECT *, row_number() OVER (ORDER BY snapshot_time DESC, location DESC) AS rk FROM p)
+SELECT location, snapshot_time,
+       CASE WHEN rk = 1 THEN 'keep_live' WHEN rk <= 5 THEN 'keep_recent' ELSE 'remove' END AS action
+FROM r
+"""

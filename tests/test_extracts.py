@@ -111,6 +111,7 @@ CASES = [
     ("register_extracts", P.registered_extracts_of, P.REGISTER_EXTRACTS_SQL),
     ("read_extract", P.quote_extract_of, P.READ_EXTRACT_SQL),
     ("bcp_to_csv", P.quote_csv_of, P.BCP_TO_CSV_SQL),
+    ("load_all_extracts", P.all_extracts_of, P.LOAD_ALL_EXTRACTS_SQL),
 ]
 
 

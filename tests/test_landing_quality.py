@@ -108,6 +108,7 @@ QUALITY = [
     ("ticker_changes_between", PQ.ticker_changes_between_of, PQ.TICKER_CHANGES_BETWEEN_SQL),
     ("organization_preferred_resolution", PQ.organization_resolution_of, PQ.ORGANIZATION_PREFERRED_RESOLUTION_SQL),
     ("instrument_preferred_resolution", PQ.instrument_resolution_of, PQ.INSTRUMENT_PREFERRED_RESOLUTION_SQL),
+    ("snapshot_retention", PQ.snapshot_retention_of, PQ.SNAPSHOT_RETENTION_SQL),
 ]
 
 
