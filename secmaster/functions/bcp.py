@@ -41,6 +41,7 @@ def fields_of(record: Column) -> Column:
 
 
 def empty_as_null(value: Column) -> Column:
+    """NULL for an empty field, the text otherwise."""
     return F.nullif(value, F.lit(""))
 
 

@@ -27,6 +27,7 @@ def ascii_upper(col: Column | str) -> Column:
 
 
 def has_table_day(name: Column) -> Column:
+    """True when the name has a ``_<8 digits>_`` group."""
     return F.regexp_like(name, F.lit(_NAME_PATTERN))
 
 
@@ -57,6 +58,7 @@ def is_marker(name: Column) -> Column:
 
 
 def is_archive(name: Column) -> Column:
+    """Archive: the name ends in ``zip``."""
     return name.endswith("zip")
 
 
@@ -82,4 +84,5 @@ def stem_of(name: Column) -> Column:
 
 
 def base_name(path: Column) -> Column:
+    """Last component of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

@@ -28,6 +28,7 @@ def to_utc_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
 
 
 def to_date(value: dt.date | str) -> dt.date:
+    """A calendar date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

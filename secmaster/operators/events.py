@@ -28,6 +28,7 @@ OFFSET_BLOCK = 100_000
 
 
 def empty_properties() -> Column:
+    """An empty map<string,string>, for events without properties."""
     return F.create_map().cast("map<string,string>")
 
 

@@ -289,6 +289,7 @@ def delivery_lineage(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def delivery_lineage_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives, members and record counts behind every complete delivery of the folder's listing."""
     return delivery_lineage(read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"))
 
 
@@ -349,6 +350,7 @@ def quarantine_report(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def quarantine_report_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short, long and badly typed records per complete delivery and core table."""
     return quarantine_report(read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"))
 
 

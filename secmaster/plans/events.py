@@ -81,34 +81,42 @@ READ_TOPIC_SQL = "SELECT * FROM topic_records WHERE topic IN ('refdata.control',
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's topic records."""
     return read_table(spark, base_dir, "topic_records")
 
 
 def decoded_events_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every topic record with its envelope fields decoded and a validity flag."""
     return E.decode_events(records(spark, base_dir))
 
 
 def ready_properties_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ready events of every topic with their normalised properties."""
     return E.ready_only(records(spark, base_dir))
 
 
 def normalized_properties_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct record and property key, with normalised text values."""
     return E.normalize_properties(records(spark, base_dir))
 
 
 def bad_event_records_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct records whose value is NULL or not a JSON object."""
     return E.bad_event_records(records(spark, base_dir))
 
 
 def topic_redeliveries_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record positions delivered more than once, with their copy counts."""
     return E.topic_redeliveries(records(spark, base_dir))
 
 
 def late_event_records_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records older than some record at a smaller offset of their topic partition."""
     return E.late_event_records(records(spark, base_dir))
 
 
 def latest_ready_snapshot_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The announced snapshot that should be live now."""
     return E.latest_ready_snapshot(records(spark, base_dir))
 
 

@@ -73,6 +73,7 @@ QUOTE_HEADER = schemas.DECLARED_COLUMNS["EANQUOTE"]
 
 
 def lines_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's extract lines."""
     return read_table(spark, base_dir, "extract_lines")
 
 
@@ -82,18 +83,22 @@ def bcp_records_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def malformed_records_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose field count differs from their member's header."""
     return X.malformed_records(lines_of(spark, base_dir))
 
 
 def extract_record_counts_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, data records and malformed records per extract member."""
     return X.extract_record_counts(lines_of(spark, base_dir))
 
 
 def extract_schema_drift_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, extra and reordered columns of each core member's header."""
     return X.extract_schema_drift(lines_of(spark, base_dir))
 
 
 def registered_extracts_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Table name of every member and which member registers it."""
     return X.register_extracts(lines_of(spark, base_dir))
 
 

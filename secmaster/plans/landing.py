@@ -101,6 +101,7 @@ WHERE regexp_matches(archive, '^(.*?)_([0-9]{{8}})_([0-9]{{4}})') AND try_strpti
 
 
 def listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's landing listing."""
     return read_table(spark, base_dir, "landing_files")
 
 
@@ -120,20 +121,25 @@ def missing_deliveries_on(spark: SparkSession, base_dir: str, run_date=DEFAULT_R
 
 
 def delivery_completeness_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ready, not_ready or missing for every folder, day and core table."""
     return L.delivery_completeness(listing(spark, base_dir))
 
 
 def delivery_latency_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes between each ready archive's nominal time and its landing."""
     return L.delivery_latency(listing(spark, base_dir))
 
 
 def late_files_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files modified on a later UTC day than the date in their name."""
     return L.late_files(listing(spark, base_dir))
 
 
 def latest_ready_delivery_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest ready day and archive of each table in each folder."""
     return L.latest_ready_delivery(listing(spark, base_dir))
 
 
 def landing_volume_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive counts, bytes and day span per folder and table."""
     return L.landing_volume(listing(spark, base_dir))

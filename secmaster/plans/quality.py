@@ -120,74 +120,90 @@ def _tickers(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
 
 
 def orphan_quotes_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes whose instrument reference matches no PreferredID, with the reason."""
     t = _tables(spark, base_dir)
     return Q.orphan_quotes(t["instrument"], t["quotes"])
 
 
 def orphan_instruments_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instruments whose issuer reference matches no organization PreferredID, with the reason."""
     t = _tables(spark, base_dir)
     return Q.orphan_instruments(t["organization"], t["instrument"])
 
 
 def unmatched_mics_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quote MICs without a market short name at ``as_of``, with quote counts."""
     t = _tables(spark, base_dir)
     return Q.unmatched_mics(t["quotes"], t["market_identifier"], t["source_name"], as_of)
 
 
 def mic_name_conflicts_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """MICs with several short names at ``as_of``."""
     t = _tables(spark, base_dir)
     return Q.mic_name_conflicts(t["market_identifier"], t["source_name"], as_of)
 
 
 def ticker_fanout_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quotes appearing in more than one ticker row at ``as_of``."""
     return Q.ticker_fanout(_tickers(spark, base_dir, as_of))
 
 
 def duplicate_extract_rows_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeats of each of the five extract tables."""
     return Q.duplicate_extract_rows(_tables(spark, base_dir))
 
 
 def tickers_per_market_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ticker rows, quotes and instruments per market code and short name at ``as_of``."""
     return Q.tickers_per_market(_tickers(spark, base_dir, as_of))
 
 
 def ticker_symbol_collisions_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ticker symbols naming more than one instrument on one market at ``as_of``."""
     return Q.ticker_symbol_collisions(_tickers(spark, base_dir, as_of))
 
 
 def main_quote_check_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each instrument's main quote exists and quotes that instrument."""
     t = _tables(spark, base_dir)
     return Q.main_quote_check(t["instrument"], t["quotes"])
 
 
 def top_issuers_by_listings_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The ``k`` organizations with the most ticker rows at ``as_of``."""
     return Q.top_issuers_by_listings(_tickers(spark, base_dir, as_of), k)
 
 
 def approx_distinct_tickers_per_market_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct ticker symbols per market code."""
     return Q.approx_distinct_tickers_per_market(read_table(spark, base_dir, "quotes"))
 
 
 def quote_count_quantiles_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, maximum and approximate quantiles of quote rows per referenced instrument."""
     return Q.quote_count_quantiles(read_table(spark, base_dir, "quotes"))
 
 
 def market_name_history_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every validity interval of each MIC with its short names."""
     t = _tables(spark, base_dir)
     return H.market_name_history(t["market_identifier"], t["source_name"])
 
 
 def ticker_changes_between_of(spark: SparkSession, base_dir: str, a=DEFAULT_COMPARE_FROM,
                               b=DEFAULT_AS_OF) -> DataFrame:
+    """Ticker rows whose multiplicity differs between instants ``a`` and ``b``."""
     t = _tables(spark, base_dir)
     return H.ticker_changes_between(t, a, b)
 
 
 def organization_resolution_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final preferred organization of every organization."""
     return R.preferred_resolution(read_table(spark, base_dir, "organization"), "OrganizationID")
 
 
 def instrument_resolution_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final preferred instrument of every instrument."""
     return R.preferred_resolution(read_table(spark, base_dir, "instrument"), "InstrumentID")
 
 

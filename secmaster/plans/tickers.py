@@ -98,26 +98,32 @@ def ticker_table_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def active_organizations_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published, active organizations of the folder."""
     return T.active_organizations(read_table(spark, base_dir, "organization"))
 
 
 def ordinary_instruments_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordinary-share instruments (asset class exactly ORD) of the folder."""
     return T.instruments_of_class(read_table(spark, base_dir, "instrument"))
 
 
 def mic_identifiers_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market identifiers of the MIC type."""
     return T.identifiers_of_type(read_table(spark, base_dir, "market_identifier"))
 
 
 def short_names_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source names of type SHORT NAME, ignoring case."""
     return T.names_of_type(read_table(spark, base_dir, "source_name"))
 
 
 def effective_identifiers_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Market identifiers valid at ``as_of`` (half-open interval)."""
     return T.effective_at(read_table(spark, base_dir, "market_identifier"), as_of)
 
 
 def issuer_instruments_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active issuers paired with their ordinary-share instruments."""
     t = read_extract_tables(spark, base_dir)
     return T.issuer_instruments(t["organization"], t["instrument"])
 
@@ -129,21 +135,25 @@ def instrument_quotes_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_columns_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issuer-instrument-quote combinations in the eight listing columns."""
     t = read_extract_tables(spark, base_dir)
     issued = T.issuer_instruments(t["organization"], t["instrument"])
     return T.listing_columns(T.instrument_quotes(issued, t["quotes"]))
 
 
 def market_names_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Market short names by MIC at ``as_of``."""
     t = read_extract_tables(spark, base_dir)
     return T.market_names(t["market_identifier"], t["source_name"], as_of)
 
 
 def with_market_name_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Listings left-joined to their market short names at ``as_of``."""
     t = read_extract_tables(spark, base_dir)
     listed = T.listings(t["organization"], t["instrument"], t["quotes"])
     return T.with_market_name(listed, T.market_names(t["market_identifier"], t["source_name"], as_of))
 
 
 def ticker_columns_at(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Enriched listings cast and ordered into the published nine columns."""
     return T.ticker_columns(with_market_name_at(spark, base_dir, as_of))

@@ -26,6 +26,7 @@ class InvalidSnapshotPath(ValueError):
 
 
 def snapshot_path(work_dir: str, run_ts, name: str = DEFAULT_SNAPSHOT_NAME) -> str:
+    """``<work_dir>/<name>-<yyyyMMdd-HHmmss of run_ts>.parquet``."""
     return f"{work_dir.rstrip('/')}/{name}-{stamp(run_ts)}.parquet"
 
 
