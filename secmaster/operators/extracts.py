@@ -220,7 +220,9 @@ def load_all_extracts(lines: DataFrame,
     reaches the driver.
     """
     records = read_bcp_records(lines)
-    headers = (member_headers(records)
+    # One pass finds every member's header; the stored result serves the driver summary and all parses.
+    all_headers = materialized_broadcast(member_headers(records), max_broadcast_rows)
+    headers = (all_headers
                .withColumn("table_name", table_of_name(F.col("member")))
                .filter(F.col("table_name").isNotNull())
                .groupBy("table_name")
@@ -234,7 +236,7 @@ def load_all_extracts(lines: DataFrame,
             schema = schema_from_header(list(dict.fromkeys(row["first"]["header"].split("\u0001"))))
         member = F.col("member")
         own = records.filter(member.startswith(f"{name}_") & (table_of_name(member) == F.lit(name)))
-        out[name] = parse_extract(own, schema, max_broadcast_rows)
+        out[name] = parse_extract(own, schema, max_broadcast_rows, headers=all_headers)
     return out
 
 
