@@ -134,3 +134,12 @@ CASES = [
 def test_against_sql(spark, request, folder, name, job, sql):
     base = request.getfixturevalue(folder)
     assert multiset(job(spark, base).collect()) == multiset(duck(base).sql(sql).fetchall())
+
+
+@pytest.mark.parametrize("job", [P.decoded_events_of, P.ready_properties_of, P.normalized_properties_of,
+                                 P.refresh_switches_of, P.late_event_records_of],
+                         ids=["decode", "ready_only", "normalize", "refresh", "late"])
+def test_event_plans_stay_in_the_jvm(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan

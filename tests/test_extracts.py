@@ -147,3 +147,11 @@ def test_file_framings_and_views(spark, tmp_path):
     views = X.register_extract_views(_lines(spark, ["QuoteID|^|TickerSymbol|!|", "5|^|0005|!|"]))
     assert set(views) == {"EANQUOTE"}
     assert [tuple(r) for r in spark.sql("SELECT QuoteID, TickerSymbol FROM EANQUOTE").collect()] == [(5, "0005")]
+
+
+def test_parsing_plans_stay_in_the_jvm(spark, small_dir):
+    from secmaster.plans import daily, landing
+    jobs = [P.quote_extract_of, P.malformed_records_of, landing.delivery_completeness_of, daily.backfill_of]
+    for job in jobs:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
