@@ -105,7 +105,7 @@ def extract_schema_drift(lines: DataFrame) -> DataFrame:
     """
     headers = member_headers(read_bcp_records(lines))
     table = table_of_name(F.col("member"))
-    declared = F.element_at(_declared_map(), F.col("table_name"))
+    declared = F.try_element_at(_declared_map(), F.col("table_name"))
     hdr = fields_of(F.col("header"))
     out = (headers.withColumn("table_name", table)
            .filter(F.col("table_name").isin(schemas.CORE_TABLES))
@@ -124,7 +124,7 @@ def _bind(recs: DataFrame, schema: T.StructType) -> list[Column]:
     cols = []
     for field in schema.fields:
         pos = F.array_position(F.col("header_fields"), F.lit(field.name))
-        text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
         cols.append(typed_field(text, field.dataType.simpleString()).alias(field.name))
     return cols
 
@@ -175,7 +175,7 @@ def bcp_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All-string columns bound by position to the header; short records padded with NULL."""
     fields = F.col("fields")
     return records.select(*[
-        F.when(F.size(fields) > i, F.nullif(F.element_at(fields, i + 1), F.lit(""))).alias(c)
+        F.when(F.size(fields) > i, F.nullif(F.try_element_at(fields, F.lit(i + 1)), F.lit(""))).alias(c)
         for i, c in enumerate(columns)
     ])
 

@@ -334,7 +334,7 @@ def quarantine_report(listing: DataFrame, lines: DataFrame) -> DataFrame:
             if field.dataType.simpleString() == "string":
                 continue
             pos = F.array_position(F.col("header_fields"), F.lit(field.name))
-            text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+            text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
             typed = X.typed_field(text, field.dataType.simpleString())
             bad_checks.append((F.col("table_name") == extract) & (F.coalesce(text, F.lit("")) != "")
                               & typed.isNull())
