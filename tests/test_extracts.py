@@ -155,3 +155,14 @@ def test_parsing_plans_stay_in_the_jvm(spark, small_dir):
     for job in jobs:
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("name,job,sql", CASES[:4], ids=[c[0] for c in CASES[:4]])
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir, name, job, sql):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false" if before == "true" else "true")
+    try:
+        got = job(spark, odd_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert multiset(got) == multiset(duck(odd_dir).sql(sql).fetchall())
