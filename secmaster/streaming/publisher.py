@@ -46,6 +46,9 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
     path. ``location_prefix`` is put before announced paths to find the
     folders. Paths containing a quote or not existing are rejected and the
     next older candidate of the batch is tried (at most ``max_candidates``).
+    The stream refreshes the table's cached metadata in its own session;
+    another session that has read the table should call
+    ``spark.catalog.refreshTable`` to see a switch.
     """
     ann = E.ready_announcements(records, snapshot_name)
 

@@ -273,3 +273,21 @@ def test_build_queries_against_sql(spark, request, folder):
     assert multiset(D.newest_daily_refresh_of(spark, base).collect()) == newest
     assert multiset(D.quarantine_report_of(spark, base).collect()) == multiset(
         con.sql(D.QUARANTINE_REPORT_SQL).fetchall())
+
+
+def test_write_topic_from_a_stream(spark, small_dir, tmp_path):
+    from secmaster.operators import events as E
+    src = tmp_path / "paths"
+    spark.createDataFrame([("/w/TICKERDATA-20240101-000000.parquet",), ("/w/TICKERDATA-20240102-000000.parquet",)],
+                          "path string").write.parquet(str(src))
+    stream = spark.readStream.schema("path string").parquet(str(src))
+    events = E.ready_events(stream, F.col("path"), "2024-06-30T12:00:00Z", "u")
+    query = topics.write_topic(events, "refdata.control", "parquet", str(tmp_path / "out"), class_name="c",
+                               service="s", application="a", source_uuid="u", checkpoint=str(tmp_path / "ck"))
+    query.awaitTermination()
+    back = topics.read_topic(spark, ["refdata.control"], "parquet", str(tmp_path / "out"))
+    decoded = E.decode_events(back.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
+    assert sorted((r.kind, r.event_type, r.message) for r in decoded.collect()) == [
+        ("control", "ready", "/w/TICKERDATA-20240101-000000.parquet"),
+        ("control", "ready", "/w/TICKERDATA-20240102-000000.parquet")]
+    assert {r.key for r in back.collect()} == {"key"}
