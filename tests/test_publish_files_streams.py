@@ -291,3 +291,50 @@ def test_write_topic_from_a_stream(spark, small_dir, tmp_path):
         ("control", "ready", "/w/TICKERDATA-20240101-000000.parquet"),
         ("control", "ready", "/w/TICKERDATA-20240102-000000.parquet")]
     assert {r.key for r in back.collect()} == {"key"}
+
+
+def test_stream_restarts_keep_totals(spark, small_dir, tmp_path):
+    from secmaster import schemas as sch
+    from secmaster.streaming import landing as LS
+    recs = read_table(spark, small_dir, "topic_records")
+    src = tmp_path / "records"
+    recs.filter(F.col("offset") % 2 == 0).write.parquet(str(src / "a"))
+    volume_out, registry = str(tmp_path / "volume"), str(tmp_path / "registry")
+
+    def save(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{volume_out}/version={batch_id}")
+
+    def run_records():
+        stream = topics.read_topic(spark, None, "parquet", str(src) + "/*/", streaming=True)
+        S.event_volume_by_hour(stream, str(tmp_path / "ck_volume"), save).awaitTermination()
+        stream = topics.read_topic(spark, None, "parquet", str(src) + "/*/", streaming=True)
+        S.snapshot_registry_upsert(stream, registry, str(tmp_path / "ck_registry")).awaitTermination()
+
+    run_records()
+    recs.write.parquet(str(src / "b"))
+    run_records()
+    run_records()
+    con = duck(small_dir)
+    assert multiset(S.latest_version(spark, volume_out).collect()) == multiset(
+        con.sql(PS.EVENT_VOLUME_BY_HOUR_SQL).fetchall())
+    assert multiset(S.latest_version(spark, registry).select(
+        "location", "snapshot_time", "first_seen", "last_seen", "announcements").collect()) == multiset(
+        con.sql(PS.SNAPSHOT_REGISTRY_UPSERT_SQL).fetchall())
+
+    listing = read_table(spark, small_dir, "landing_files")
+    land = tmp_path / "landing"
+    listing.filter(F.col("name") < "EANO").write.parquet(str(land / "a"))
+    out, ck = str(tmp_path / "ready"), str(tmp_path / "ck_ready")
+
+    def run_landing():
+        stream = spark.readStream.schema(sch.LANDING_SCHEMA).parquet(str(land) + "/*/")
+        LS.landing_ready_stream(stream, out, ck).awaitTermination()
+
+    run_landing()
+    listing.filter(F.col("name") >= "EANO").write.parquet(str(land / "b"))
+    run_landing()
+    run_landing()
+    emitted = spark.read.parquet(out)
+    assert multiset(LS.latest_emissions(emitted).collect()) == multiset(
+        con.sql(PS.LANDING_READY_STREAM_SQL).fetchall())
+    assert emitted.count() == emitted.select("folder", "table_name", "run_date", "archive").distinct().count()
