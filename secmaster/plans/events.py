@@ -183,3 +183,59 @@ SELECT topic, partition, "offset", prop_key,
          ELSE CAST({_PROP} AS VARCHAR) END AS prop_value
 FROM k
 """
+
+_UUID = DEFAULT_SOURCE_UUID
+
+CONTROL_EVENTS_SQL = """
+SELECT path, 'control' AS kind, CASE WHEN ends_with(name, 'txt') THEN 'ready' END AS event_type, path AS message,
+       CASE WHEN ends_with(name, 'txt') THEN MAP {'table': split_part(name, '_', 1), 'sp-eventType': 'ready'}
+            ELSE MAP {'table': split_part(name, '_', 1)} END AS properties
+FROM landing_files
+"""
+
+DATA_EVENTS_SQL = """
+SELECT path, 'data' AS kind, CAST(NULL AS VARCHAR) AS event_type, CAST(NULL AS VARCHAR) AS message,
+       MAP {'name': name, 'size': CAST(size AS VARCHAR)} AS properties
+FROM landing_files
+"""
+
+READY_EVENTS_SQL = f"""
+SELECT path AS message, 'control' AS kind, 'ready' AS event_type,
+       MAP {{'eventSchemaVersion': '4.0', 'timestamp': '2024-06-30T12:00:00Z', 'sp-eventSourceUUID': '{_UUID}',
+            'sp-eventSeverity': 'ok', 'sp-eventType': 'ready', 'sp-message': path}} AS properties
+FROM landing_files WHERE ends_with(path, 'zip')
+"""
+
+
+def _error_events_sql() -> str:
+    from secmaster.plans.landing import MISSING_DELIVERIES_SQL
+    return f"""
+SELECT folder, table_name, 'error' AS kind, 'reply' AS event_type, 'missing ' || table_name AS message,
+       MAP {{'timestamp': '2024-06-30T12:00:00Z', 'sp-eventType': 'reply', 'sp-eventSourceUUID': '{_UUID}',
+            'sp-eventSchemaVersion': '4.0', 'sp-message': 'missing ' || table_name}} AS properties
+FROM ({MISSING_DELIVERIES_SQL})
+"""
+
+
+ERROR_EVENTS_SQL = _error_events_sql()
+
+_NORMALISED = f"""
+CASE json_type({_PROP})
+  WHEN 'NULL' THEN NULL
+  WHEN 'VARCHAR' THEN json_extract_string({_PROP}, '$')
+  WHEN 'ARRAY' THEN array_to_string(json_extract_string({_PROP}, '$[*]'), ',')
+  WHEN 'DOUBLE' THEN CASE WHEN {_AS_DOUBLE} = floor({_AS_DOUBLE}) THEN CAST(CAST({_AS_DOUBLE} AS HUGEINT) AS VARCHAR)
+                          ELSE CAST({_AS_DOUBLE} AS VARCHAR) END
+  ELSE CAST({_PROP} AS VARCHAR) END
+"""
+
+READY_ONLY_SQL = f"""
+WITH r AS (SELECT topic, partition, "offset", CASE WHEN {_VALID} THEN value END AS v FROM topic_records),
+ready AS (SELECT * FROM r WHERE json_extract_string(v, '$.event_type') = 'ready'),
+k AS (SELECT v, unnest(json_keys(v, '$.properties')) AS prop_key
+      FROM (SELECT DISTINCT v FROM ready) WHERE json_type(v, '$.properties') = 'OBJECT'),
+kv AS (SELECT v, map_from_entries(list({{'key': prop_key, 'value': {_NORMALISED}}} ORDER BY prop_key)) AS m
+       FROM k GROUP BY v)
+SELECT topic, partition, "offset", coalesce(kv.m, CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))) AS properties
+FROM ready LEFT JOIN kv USING (v)
+"""

@@ -143,3 +143,20 @@ def test_event_plans_stay_in_the_jvm(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+MAP_CASES = [
+    ("ready_only", P.ready_properties_of, P.READY_ONLY_SQL),
+    ("control_events", P.control_events_of, P.CONTROL_EVENTS_SQL),
+    ("data_events", P.data_events_of, P.DATA_EVENTS_SQL),
+    ("ready_events", P.ready_events_of, P.READY_EVENTS_SQL),
+    ("error_events", P.error_events_of, P.ERROR_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MAP_CASES, ids=[c[0] for c in MAP_CASES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_map_valued_events_against_sql(spark, request, folder, name, job, sql):
+    base = request.getfixturevalue(folder)
+    # Map values compare as sorted key/value pairs: map key order is not part of the result.
+    assert multiset(job(spark, base).collect()) == multiset(duck(base).sql(sql).fetchall())
