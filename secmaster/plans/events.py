@@ -17,8 +17,10 @@ DEFAULT_SOURCE_UUID = "00000000-0000-4000-a000-000000000001"
 # Topics read by the topic reader when none are given.
 DEFAULT_TOPICS = ("refdata.control", "refdata.errors")
 
-_VALID = "coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)"
-_DISTINCT = ('SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, "offset") AS _rn '
+# Fragments shared by the SQL statements over topic records: the value is a JSON object; one row per
+# record position; ready announcements with their snapshot path and time.
+VALID_OBJECT_SQL = "coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)"
+DISTINCT_RECORDS_SQL = ('SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, "offset") AS _rn '
              'FROM topic_records) WHERE _rn = 1')
 
 DECODE_EVENTS_SQL = f"""
@@ -29,12 +31,12 @@ SELECT topic, partition, "offset", valid,
        json_extract_string(v, '$.source.source_uuid') AS source_uuid,
        CASE WHEN valid THEN CAST(coalesce(len(json_keys(CASE WHEN json_type(v, '$.properties') = 'OBJECT'
             THEN v END, '$.properties')), 0) AS INTEGER) END AS n_properties
-FROM (SELECT *, {_VALID} AS valid, CASE WHEN {_VALID} THEN value END AS v FROM topic_records)
+FROM (SELECT *, {VALID_OBJECT_SQL} AS valid, CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM topic_records)
 """
 
 BAD_EVENT_RECORDS_SQL = f"""
 SELECT topic, partition, "offset", CASE WHEN value IS NULL THEN 'null_value' ELSE 'unparsable' END AS reason
-FROM ({_DISTINCT}) WHERE NOT {_VALID}
+FROM ({DISTINCT_RECORDS_SQL}) WHERE NOT {VALID_OBJECT_SQL}
 """
 
 TOPIC_REDELIVERIES_SQL = """
@@ -44,32 +46,32 @@ GROUP BY ALL HAVING count(*) > 1
 
 LATE_EVENT_RECORDS_SQL = f"""
 WITH w AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS e FROM ({_DISTINCT}))
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS e FROM ({DISTINCT_RECORDS_SQL}))
 SELECT topic, partition, "offset", timestamp,
        CAST(floor((epoch_us(e) - epoch_us(timestamp)) / 1000000) AS BIGINT) AS lag_seconds
 FROM w WHERE e > timestamp
 """
 
 _SNAP = r"(^|/)[^/]+-([0-9]{8})-([0-9]{6})\.parquet$"
-_ANNOUNCEMENTS = f"""
+READY_ANNOUNCEMENTS_SQL = f"""
 SELECT topic, partition, "offset", timestamp, location,
        timezone('UTC', try_strptime(regexp_extract(location, '{_SNAP}', 2)
                 || regexp_extract(location, '{_SNAP}', 3), '%Y%m%d%H%M%S')) AS snapshot_time
 FROM (SELECT *, coalesce(json_extract_string(v, '$.properties."sp-message"'),
                          json_extract_string(v, '$.message')) AS location
-      FROM (SELECT *, CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT}))
+      FROM (SELECT *, CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM ({DISTINCT_RECORDS_SQL}))
       WHERE json_extract_string(v, '$.event_type') = 'ready')
 WHERE regexp_matches(location, '{_SNAP}')
 """
 
 LATEST_READY_SNAPSHOT_SQL = f"""
-WITH a AS ({_ANNOUNCEMENTS}) SELECT location, snapshot_time, count(*) AS announcements
+WITH a AS ({READY_ANNOUNCEMENTS_SQL}) SELECT location, snapshot_time, count(*) AS announcements
 FROM a WHERE snapshot_time IS NOT NULL GROUP BY location, snapshot_time
 ORDER BY snapshot_time DESC, location DESC LIMIT 1
 """
 
 REFRESH_ON_READY_SQL = f"""
-WITH a AS ({_ANNOUNCEMENTS}),
+WITH a AS ({READY_ANNOUNCEMENTS_SQL}),
 o AS (SELECT *, max(snapshot_time) OVER (ORDER BY timestamp, partition, "offset", topic
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cur
       FROM a WHERE snapshot_time IS NOT NULL)
@@ -169,7 +171,7 @@ _PROP = "json_extract(v, '$.properties.\"' || prop_key || '\"')"
 _AS_DOUBLE = f"CAST({_PROP} AS DOUBLE)"
 
 NORMALIZE_PROPERTIES_SQL = f"""
-WITH d AS (SELECT topic, partition, "offset", CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT})),
+WITH d AS (SELECT topic, partition, "offset", CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM ({DISTINCT_RECORDS_SQL})),
 k AS (SELECT topic, partition, "offset", v, unnest(json_keys(v, '$.properties')) AS prop_key
       FROM d WHERE json_type(v, '$.properties') = 'OBJECT')
 SELECT topic, partition, "offset", prop_key,
@@ -230,7 +232,7 @@ CASE json_type({_PROP})
 """
 
 READY_ONLY_SQL = f"""
-WITH r AS (SELECT topic, partition, "offset", CASE WHEN {_VALID} THEN value END AS v FROM topic_records),
+WITH r AS (SELECT topic, partition, "offset", CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM topic_records),
 ready AS (SELECT * FROM r WHERE json_extract_string(v, '$.event_type') = 'ready'),
 k AS (SELECT v, unnest(json_keys(v, '$.properties')) AS prop_key
       FROM (SELECT DISTINCT v FROM ready) WHERE json_type(v, '$.properties') = 'OBJECT'),

@@ -252,8 +252,8 @@ def snapshot_retention_of(spark: SparkSession, base_dir: str, keep_newest: int =
 
 
 def _announcements_sql() -> str:
-    from secmaster.plans.events import _ANNOUNCEMENTS
-    return _ANNOUNCEMENTS
+    from secmaster.plans.events import READY_ANNOUNCEMENTS_SQL
+    return READY_ANNOUNCEMENTS_SQL
 
 
 SNAPSHOT_RETENTION_SQL = f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from secmaster import schemas
+from secmaster.plans.events import READY_ANNOUNCEMENTS_SQL, DISTINCT_RECORDS_SQL, VALID_OBJECT_SQL
 from secmaster.session import scratch_dir
 from secmaster.sources import topics
 from secmaster.streaming import events as S
@@ -80,44 +81,29 @@ def landing_ready_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return LS.latest_emissions(spark.read.parquet(f"{work}/ready"))
 
 
-_VALID = "coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)"
-_DISTINCT = ('SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, "offset") AS _rn '
-             'FROM topic_records) WHERE _rn = 1')
-_SNAP = r"(^|/)[^/]+-([0-9]{8})-([0-9]{6})\.parquet$"
-_ANNOUNCEMENTS = f"""
-SELECT topic, partition, "offset", timestamp, location,
-       timezone('UTC', try_strptime(regexp_extract(location, '{_SNAP}', 2)
-                || regexp_extract(location, '{_SNAP}', 3), '%Y%m%d%H%M%S')) AS snapshot_time
-FROM (SELECT *, coalesce(json_extract_string(v, '$.properties."sp-message"'),
-                         json_extract_string(v, '$.message')) AS location
-      FROM (SELECT *, CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT}))
-      WHERE json_extract_string(v, '$.event_type') = 'ready')
-WHERE regexp_matches(location, '{_SNAP}')
-"""
-
 EVENT_TOPIC_ARCHIVE_SQL = f"""
 SELECT topic, partition, "offset", key, timestamp, json_extract_string(v, '$.kind') AS kind,
        json_extract_string(v, '$.event_type') AS event_type, json_extract_string(v, '$.message') AS message,
        valid
-FROM (SELECT *, {_VALID} AS valid, CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT}))
+FROM (SELECT *, {VALID_OBJECT_SQL} AS valid, CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM ({DISTINCT_RECORDS_SQL}))
 """
 
 READY_EVENT_STREAM_SQL = f"""
-SELECT topic, partition, "offset", location, snapshot_time, timestamp FROM ({_ANNOUNCEMENTS})
+SELECT topic, partition, "offset", location, snapshot_time, timestamp FROM ({READY_ANNOUNCEMENTS_SQL})
 WHERE snapshot_time IS NOT NULL
 """
 
 SNAPSHOT_REGISTRY_UPSERT_SQL = f"""
 SELECT location, max(snapshot_time) AS snapshot_time, min(timestamp) AS first_seen,
        max(timestamp) AS last_seen, count(*) AS announcements
-FROM ({_ANNOUNCEMENTS}) WHERE snapshot_time IS NOT NULL GROUP BY location
+FROM ({READY_ANNOUNCEMENTS_SQL}) WHERE snapshot_time IS NOT NULL GROUP BY location
 """
 
 EVENT_VOLUME_BY_HOUR_SQL = f"""
 SELECT topic, json_extract_string(v, '$.kind') AS kind,
        timezone('UTC', date_trunc('hour', timezone('UTC', timestamp))) AS hour,
        count(*) AS events, count(*) FILTER (WHERE NOT valid) AS bad
-FROM (SELECT *, {_VALID} AS valid, CASE WHEN {_VALID} THEN value END AS v FROM ({_DISTINCT}))
+FROM (SELECT *, {VALID_OBJECT_SQL} AS valid, CASE WHEN {VALID_OBJECT_SQL} THEN value END AS v FROM ({DISTINCT_RECORDS_SQL}))
 GROUP BY ALL
 """
 
@@ -132,7 +118,7 @@ GROUP BY ALL HAVING bool_or(ends_with(name, 'txt')) AND archive IS NOT NULL
 """
 
 PUBLISH_ON_READY_SQL = f"""
-SELECT 'db.tickers' AS table_name, location FROM ({_ANNOUNCEMENTS})
+SELECT 'db.tickers' AS table_name, location FROM ({READY_ANNOUNCEMENTS_SQL})
 WHERE topic = 'refdata.control' AND snapshot_time IS NOT NULL
   AND regexp_matches(location, '(^|/)TICKERDATA-[0-9]{{8}}-[0-9]{{6}}\\.parquet$')
 ORDER BY snapshot_time DESC, location DESC LIMIT 1
