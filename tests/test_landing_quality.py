@@ -177,3 +177,12 @@ def test_retention_plan(spark):
            for r in H.retention_plan(ann, "/w/TICKERDATA-20240102-000000.parquet", keep_newest=2).collect()}
     assert got == {"20240101": "remove", "20240102": "keep_live", "20240103": "remove",
                    "20240104": "keep_recent", "20240105": "keep_recent"}
+
+
+def test_command_line_report(spark, small_dir, tmp_path):
+    from secmaster import cli
+    out = str(tmp_path / "volume")
+    assert cli.main(["report", "landing_volume", "--tables", small_dir, "--out", out]) == 0
+    assert multiset(spark.read.parquet(out).collect()) == multiset(duck(small_dir).sql(PL.LANDING_VOLUME_SQL).fetchall())
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(["report", "no_such_report", "--tables", small_dir, "--out", out])
