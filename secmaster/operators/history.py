@@ -23,16 +23,20 @@ def market_name_history(ident: DataFrame, names: DataFrame) -> DataFrame:
 def ticker_changes_between(tables: dict[str, DataFrame], a: AsOf, b: AsOf) -> DataFrame:
     """Rows of the ticker table whose multiplicity differs between instants ``a`` and ``b``.
 
-    Both tables share the issuer-instrument-quote listings, which are built
-    once; only the market-name lookup differs. The signed union is grouped
-    once over the nine columns (NULLs equal): ``added`` when more at b,
-    ``removed`` when more at a, ``n`` the difference.
+    The issuer-instrument-quote listings are built once. Each listing row is
+    tagged -1 (for ``a``) and +1 (for ``b``) and joined once to both
+    instants' market names, so only the market-name lookup differs between
+    the two sides. The signed rows are then summed in one grouping over the
+    nine columns (NULLs equal): ``added`` when more at b, ``removed`` when
+    more at a, ``n`` the difference.
     """
     listed = listings(tables["organization"], tables["instrument"], tables["quotes"])
     ident, names = tables["market_identifier"], tables["source_name"]
-    at_a = ticker_columns(with_market_name(listed, market_names(ident, names, a))).withColumn("_w", F.lit(-1))
-    at_b = ticker_columns(with_market_name(listed, market_names(ident, names, b))).withColumn("_w", F.lit(1))
-    diff = (at_a.unionByName(at_b).groupBy(*schemas.TICKER_COLUMNS).agg(F.sum("_w").alias("_d"))
+    sides = listed.withColumn("_w", F.explode(F.array(F.lit(-1), F.lit(1))))
+    markets = (market_names(ident, names, a).withColumn("_w", F.lit(-1))
+               .unionByName(market_names(ident, names, b).withColumn("_w", F.lit(1))))
+    signed = ticker_columns(with_market_name(sides, markets, keys=["_w"]), keys=["_w"])
+    diff = (signed.groupBy(*schemas.TICKER_COLUMNS).agg(F.sum("_w").alias("_d"))
             .filter(F.col("_d") != 0))
     return diff.select(*schemas.TICKER_COLUMNS,
                        F.when(F.col("_d") > 0, "added").otherwise("removed").alias("change"),
