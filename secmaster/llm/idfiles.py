@@ -17,22 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from secmaster.llm.tables import stored, whole_groups, with_part
+from secmaster.llm.tables import open_folder, stored, whole_groups, with_part
 from secmaster.llm.tokens import encoder
 
 KEYS_PER_BUCKET = 500_000
 _NULL_ID = 0x5DEECE66D1CE4E5B
 
 
-def _open(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (pafs.LocalFileSystem(), uri)
-
-
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     """A bijection of 64-bit keys that scatters them, another for each seed."""
     x = keys + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) & 2**64 - 1)
@@ -82,7 +77,7 @@ class PerfectHash:
 
 def _write(uri: str, chunks) -> None:
     """Write under another name first, so that a task that is run again leaves whole files only."""
-    files, path = _open(uri)
+    files, path = open_folder(uri)
     part = f"{path}.{uuid.uuid4().hex}"
     files.create_dir(posixpath.dirname(path), recursive=True)
     with files.open_output_stream(part) as out:
@@ -163,7 +158,7 @@ def find_ids(keys: DataFrame, folder: str) -> DataFrame:
             buckets = batch["bucket"].to_numpy()
             for bucket in np.unique(buckets):
                 if bucket != number:
-                    files, path = _open(f"{folder}/index/{bucket:08d}.npz")
+                    files, path = open_folder(f"{folder}/index/{bucket:08d}.npz")
                     with files.open_input_file(path) as file:
                         index, number = dict(np.load(io.BytesIO(file.read()))), bucket
                     hashed = PerfectHash(index["bits"], index["sizes"])
@@ -193,7 +188,7 @@ def read_ids(places: DataFrame, folder: str, item: str = "<u2", with_ids: bool =
             ids = []
             for shard, offset, length in zip(*(batch[c].to_pylist() for c in ("shard", "offset", "length"))):
                 if shard != number:
-                    files, path = _open(f"{folder}/shards/{shard:08d}.ids")
+                    files, path = open_folder(f"{folder}/shards/{shard:08d}.ids")
                     file, number = files.open_input_stream(path, buffer_size=1 << 20), shard
                     at = 0
                 file.read((offset - at) * width)  # places of a shard come in order

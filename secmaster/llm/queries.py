@@ -10,18 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmaster.llm import idfiles, packing, repeats, simhash
+from secmaster.llm import chat, embeddings, idfiles, licences, mixing, ngrams, packing, quality, repeats, simhash
 from secmaster.session import scratch_dir
 
 
-def _tokenizer() -> str:
+DOMAIN_WEIGHTS = {"good": 0.85, "poor": 0.15, "toxic": 0.0}
+
+
+def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is passages of 100 bytes or more that stand earlier in the corpus."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return repeats.remove_repeats(documents, with_text=False).drop("kept", "part")
+    return repeats.remove_repeats(documents, with_text=False).drop("kept", "part", "other")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,10 +34,49 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of documents that make up training sequences of 2048 tokens."""
-    return packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer(), with_ids=False).drop("ids")
+    return packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path(), with_ids=False).drop("ids")
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token-id files and report each document as read back from them."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return idfiles.round_trip(spark, documents, scratch_dir(spark, "token-ids"), _tokenizer()).drop("part")
+    return idfiles.round_trip(spark, documents, scratch_dir(spark, "token-ids"), tokenizer_path()).drop("part")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document quotes or is put under."""
+    return licences.scan(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.98 or more."""
+    return embeddings.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.98)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training texts of all conversations that no longer one continues."""
+    return chat.format_chats(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, domain) of the labelled documents: toxic, else good or poor."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
+    return documents.join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+
+
+def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is used so that good, poor and toxic text get their target weights."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    labelled = labelled_domains(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    return mixing.mix(documents, labelled, DOMAIN_WEIGHTS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document by a bigram model that leaves out one document in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return ngrams.score_documents(spark.read.parquet(f"{folder}/documents.parquet"), scratch_dir(spark, "ngrams"), held_out)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    return quality.judge(spark.read.parquet(f"{folder}/documents.parquet")).drop("part", "boilerplate")

@@ -18,7 +18,7 @@ so equal strings lie in phrases of the same trigger, wherever they stand.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-(width - span)], values[width - span:]) if span < width else values
 
 
-class _SpanHash:
+class SpanHash:
     """Hash of any span of a byte buffer from two prefix arrays; equal bytes hash alike wherever they stand."""
 
     def __init__(self, data: np.ndarray):
@@ -93,7 +93,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> dict[
     # A window that leaves while the trigger stays means that the trigger stands there twice.
     twice = np.append(0, np.cumsum(np.append(goes_on & (hashes[:len(goes_on)] == trigger[:-1]), False)))
     return {"row": row[start], "at": start - offsets[row[start]], "strings": end - start,
-            "trigger": trigger[start].view(np.int64), "phrase": _SpanHash(data)(start, end + length - 1),
+            "trigger": trigger[start].view(np.int64), "phrase": SpanHash(data)(start, end + length - 1),
             "inner": twice[end] > twice[start]}
 
 
@@ -143,7 +143,7 @@ def _phrase_texts(wanted: DataFrame, length: int) -> DataFrame:
                     step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     start = np.repeat(byte[cut], n) + step
                     other = rolling_hash(text, length)[start].view(np.int64)
-                    yield _texts(_SpanHash(text)(start, start + length), other, batch, i,
+                    yield _texts(SpanHash(text)(start, start + length), other, batch, i,
                                  np.repeat(at[mine[cut]], n) + step, None)
 
     return wanted.mapInArrow(run, "key long, other long, id long, at long, text binary")
@@ -235,7 +235,7 @@ def _union_of_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 100, gram: int = 24, with_text: bool = True) -> DataFrame:
+                   length: int = 100, gram: int = 24, with_text: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Returns one row per input row: ``id_col``, part (0, 1, ... tells rows of one id apart,
@@ -245,9 +245,10 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     never cross rows and are judged on the input. A null text counts as empty, and texts
     shorter than ``length`` stay whole. Other columns are ignored.
     """
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    rows = with_part(rows, "id", "text", "part").select("id", "part", "text")
-    ranges = (repeated_ranges(rows, length, gram).groupBy("id", "part")
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
+                            F.struct(F.lit(0).alias("_"), *carry).alias("other"))
+    rows = with_part(rows, "id", "text", "part").select("id", "part", "text", "other")
+    ranges = (repeated_ranges(rows.drop("other"), length, gram).groupBy("id", "part")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,9 +265,25 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 out.append((size, removed, spans, hashlib.sha256(text).hexdigest(), text if with_text else None))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
             if out:
-                yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], *columns],
-                                                 names=["id", "part", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], batch["other"], *columns],
+                                                 names=["id", "part", "other", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
+    other = rows.schema["other"].dataType.simpleString()
     return (_of_rows(rows, ranges, "left")
-            .mapInArrow(run, "id long, part long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+            .mapInArrow(run, f"id long, part long, other {other}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_col))
+
+
+def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+    """The documents without passages that stand earlier; the columns stay the same.
+
+    Characters that a removed passage cut through go with it, and so do documents of which
+    nothing but white space remains.
+    """
+    columns = [c for c in documents.columns if c not in (id_col, text_col)]
+    left = remove_repeats(documents, id_col, text_col, length, carry=columns)
+    # A cut character shows as the replacement character, which texts that are cut don't keep either.
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    left = left.withColumn(text_col, F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    return (left.where(F.col("n_removed").eqNullSafe(0) | F.col(text_col).rlike(r"\S"))
+            .select(*(F.col(f"other.{c}").alias(c) if c in columns else F.col(c) for c in documents.columns)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmaster.llm.graph import connected_components
-from secmaster.llm.tables import local_links, stored, whole_groups
+from secmaster.llm.tables import local_links, stored, whole_groups, with_part
 
 PIVOTS = np.random.default_rng(11).integers(-2**63, 2**63, 16).view(np.uint64)
 _LINES = 1 << 16
@@ -112,3 +112,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                .select("fp", F.coalesce("component", "id").alias("component_id")))
     return rows.join(classes, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                            "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id; the columns stay the same.
+
+    Of rows that share this id, the first in order of text stays. Rows without an id all stay.
+    """
+    groups = near_duplicates(documents, id_col, text_col, shingle, max_bits)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    numbered = with_part(documents, id_col, text_col, "_part")
+    kept = numbered.where("_part = 0").join(first, id_col, "left_semi")
+    return kept.unionByName(numbered.where(F.col(id_col).isNull())).select(documents.columns)
