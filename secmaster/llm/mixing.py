@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secmaster.llm.quality import words_of
-from secmaster.llm.tables import stored
+from secmaster.llm.tables import once, stored
 
 MAX_LABELLED = 30_000  # labelled documents that the classifier learns from, picked by hash
 WORD_BUCKETS = 1 << 16
@@ -68,17 +68,17 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
 
 def posteriors(documents: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
     """Add tokens (words) and p, an array with each domain's probability, in the model's order."""
-    df = documents.withColumn("_words", _buckets(F.coalesce(text_col, F.lit(""))))
-    df = df.withColumn("tokens", F.size(words_of(F.coalesce(text_col, F.lit("")))).cast("double"))
+    text = F.coalesce(text_col, F.lit(""))
+    df = once(documents, {"_words": _buckets(text), "tokens": F.size(words_of(text)).cast("double")})
 
     def score(prior: float, weights: list[float]) -> Column:
         table = F.from_json(F.lit(json.dumps(weights)), "array<double>")  # folded to a constant
         return F.aggregate("_words", F.lit(prior), lambda total, word: total + F.get(table, word))
 
-    df = df.withColumn("_scores", F.array(*(score(*m) for m in model.values())))
-    df = df.withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
-    total = F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)
-    return df.withColumn("p", F.transform("_odds", lambda x: x / total)).drop("_words", "_scores", "_odds")
+    df = once(df, {"_scores": F.array(*(score(*m) for m in model.values()))})
+    df = once(df, {"_odds": F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))})
+    df = once(df, {"_total": F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)})
+    return once(df, {"p": F.transform("_odds", lambda x: x / F.col("_total"))}).drop("_words", "_scores", "_odds", "_total")
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -105,13 +105,15 @@ def fit_rates(documents: DataFrame, weights: list[float], spare: float = 0.1) ->
     targets, steps, now = [w * total for w in weights], [], have
     while len(steps) < MAX_STEPS and any(abs(n - t) > TOLERANCE * (total or 1) for n, t in zip(now, targets)):
         steps.append([(n - t) / h if h else 0.0 for n, t, h in zip(now, targets, have)])
-        now = [x or 0.0 for x in documents.agg(*mass(_rate(steps))).first()]
+        before, now = now, [x or 0.0 for x in documents.agg(*mass(_rate(steps))).first()]
+        if all(abs(n - b) < TOLERANCE / 10 * total for n, b in zip(now, before)):
+            break  # what is left comes from documents that can't be told apart
     return _rate(steps), targets
 
 
 def _decided(scored: DataFrame, rate: Column, id_col: str) -> DataFrame:
     chance = F.pmod(F.xxhash64(F.lit("copies"), id_col), F.lit(1 << 32)) / float(1 << 32)
-    return scored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return once(scored, {"rate": rate}).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col: str = "doc_id",

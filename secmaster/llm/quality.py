@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secmaster.llm.tables import stored, with_part
+from secmaster.llm.tables import once, stored, with_part
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -22,25 +22,18 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, _SPACES), lambda w: w != "")
 
 
-def _position_bits(n_words: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n_words))) - 1
+def _windows_in_order(words: str, mask: str) -> Column:
+    """Hashes of all windows of three words, sorted; the bits outside ``mask`` give way to the window's position."""
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    windows = F.arrays_zip(F.slice(words, 1, count), F.slice(words, 2, count), F.slice(words, 3, count))
+    return F.sort_array(F.transform(windows, lambda w, i: F.xxhash64(w).bitwiseAND(F.col(mask)).bitwiseOR(i.cast("long"))))
 
 
-def _windows_in_order(words: Column, n_words: Column) -> Column:
-    """Hashes of all windows of three words, sorted; their low bits give way to the window's position."""
-    place = _position_bits(n_words)
-    sequence = F.slice(words, 3, F.greatest(n_words - 2, F.lit(0)))
-    tagged = F.transform(sequence, lambda w, i: F.xxhash64(F.get(words, i), F.get(words, i + 1), w)
-                         .bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long")))
-    return F.sort_array(tagged)
-
-
-def _repeated_starts(ordered: Column, n_words: Column) -> Column:
+def _repeated_starts(ordered: str, mask: str) -> Column:
     """Positions of windows that occur twice or more, which are neighbours in order of their hashes."""
-    place = _position_bits(n_words)
-    same = lambda a, b: F.coalesce(a.bitwiseXOR(b) <= place, F.lit(False)) & F.coalesce(a.bitwiseXOR(b) >= 0, F.lit(False))
-    repeated = F.filter(ordered, lambda x, j: same(x, F.get(ordered, j + 1)) | same(x, F.when(j > 0, F.get(ordered, j - 1))))
-    return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(place)))
+    same = lambda a, b: F.col(mask).bitwiseAND(a.bitwiseXOR(b)) == 0
+    repeated = F.filter(ordered, lambda x, j: same(x, F.get(ordered, j + 1)) | same(x, F.get(ordered, j - 1)))
+    return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.bitwise_not(mask))))
 
 
 def text_statistics(documents: DataFrame, text: str) -> DataFrame:
@@ -48,21 +41,23 @@ def text_statistics(documents: DataFrame, text: str) -> DataFrame:
 
     ``lines`` has, for each line with a word, the hash of its words in lower case and their number.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    df = documents.withColumns({"_words": words_of(F.col(text)), "_lines": lines})
-    df = df.withColumn("n_words", F.size("_words").cast("long"))
-    df = df.withColumns({
-        "_windows": _windows_in_order(F.col("_words"), F.col("n_words").cast("int")),
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), words_of(line).alias("words")))
+    df = once(documents, {"_lines": F.filter(lines, lambda line: F.size(line["words"]) > 0)})
+    df = once(df, {"_words": F.flatten("_lines.words")})
+    bits = F.length(F.bin(F.size("_words")))
+    df = once(df, {"n_words": F.size("_words").cast("long"), "_mask": F.call_function("shiftleft", F.lit(-1).cast("long"), bits)})
+    df = once(df, {
+        "_windows": _windows_in_order("_words", "_mask"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines.text"))).cast("long"),
         "lines": F.transform("_lines", lambda line: F.struct(
-            F.xxhash64(F.lower(F.array_join(words_of(line), " "))).alias("line"), F.size(words_of(line)).alias("words")))})
-    df = df.withColumn("_starts", _repeated_starts(F.col("_windows"), F.col("n_words").cast("int")))
+            F.xxhash64(F.lower(F.array_join(line["words"], " "))).alias("line"), F.size(line["words"]).alias("words")))})
+    df = once(df, {"_starts": _repeated_starts("_windows", "_mask")})
     reach = F.transform("_starts", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_starts", i + 1) - x, F.lit(3).cast("long"))))
     df = df.withColumn("n_repeat_words", F.aggregate(reach, F.lit(0).cast("long"), lambda a, b: a + b))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return df.withColumn("base_failed", failed).drop("_words", "_lines", "_windows", "_starts")
+    return df.withColumn("base_failed", failed).drop("_words", "_lines", "_windows", "_starts", "_mask")
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secmaster.session import scratch_dir
@@ -92,3 +92,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a URI or plain path, and the path in it."""
     return pafs.FileSystem.from_uri(uri) if ":/" in uri else (pafs.LocalFileSystem(), uri)
+
+
+def once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once per row, however often later columns refer to them.
+
+    The optimizer would put their expressions in place of each reference, also inside
+    lambdas, where they run per element. It doesn't do so through an outer generator.
+    """
+    row = F.explode_outer(F.array(F.struct(*(c.alias(name) for name, c in columns.items()))))
+    return df.select("*", row.alias("_once")).select(*df.columns, "_once.*")
