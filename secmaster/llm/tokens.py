@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -9,6 +10,15 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
 
+# Byte-level models write each byte as a character: printable ones of Latin-1 as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _plain(text: str) -> bool:
+    """Only Latin letters that have one form in lower case: such words are one piece to the model."""
+    return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
+
 
 class _Words(dict):
     """Token ids of each word as little-endian 32-bit integers, encoded when first asked for."""
@@ -20,12 +30,15 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if word[:-1].isalpha() and word[-1:] in b".,":  # ASCII letters and a mark, which is a token of its own
+        text = word.decode()
+        if text[-1] in ".," and _plain(text[:-1]):  # the mark is a token of its own
             ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(word.lower().decode())], "<u4").tobytes()
+        elif not _plain(text):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif (small := text.lower().encode()) != word:
+            ids = self[small]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))]).tobytes()
         self[word] = ids
         return ids
 
@@ -41,7 +54,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = _Words(self.tokenizer)
-        probe = "Some words, of the\n\tpROBE. The end"
+        probe = "Some words, of the\n\tpROBE. D\u00c9J\u00c0 vu, it's the end"
         plain = self.tokenizer.encode(probe, add_special_tokens=False).ids
         try:
             self.by_word = plain == np.frombuffer(self._joined(probe.encode()), "<u4").tolist()
