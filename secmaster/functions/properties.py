@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 
 def parse_envelope(value: Column) -> Column:
-    """VARIANT of a record value; NULL when NULL or not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of a record value; NULL when NULL or not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the only element of a
+    list, where anything that follows is an error or another element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -33,10 +39,13 @@ def properties_variant_map(variant: Column) -> Column:
 
 
 def _number_text(value: Column) -> Column:
+    # Decimals are exact as text; doubles over 2^53 are whole and print without an exponent.
+    text = value.cast("string")
     as_double = F.try_variant_get(value, "$", "double")
-    whole = F.coalesce(as_double == F.floor(as_double), F.lit(False))
-    integral = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
-    return F.when(whole & integral.isNotNull(), integral).otherwise(value.cast("string"))
+    whole = F.when(F.schema_of_variant(value).startswith("DECIMAL"), text.rlike(r"^-?\d+(\.0*)?$")).otherwise(as_double == F.rint(as_double))
+    digits = F.coalesce(F.try_variant_get(value, "$", "decimal(38,0)").cast("string"),
+                        F.replace(F.format_number(as_double, 0), F.lit(","), F.lit("")))
+    return F.when(whole, digits).otherwise(text)
 
 
 def _scalar_text(value: Column) -> Column:
@@ -47,6 +56,16 @@ def _scalar_text(value: Column) -> Column:
             .otherwise(value.cast("string")))
 
 
+def _list_text(value: Column, depth: int) -> Column:
+    """Elements joined by commas; lists in it likewise for ``depth`` levels, as JSON below."""
+    def element(item: Column) -> Column:
+        if depth == 1:
+            return _scalar_text(item)
+        return F.when(F.schema_of_variant(item).startswith("ARRAY"), _list_text(item, depth - 1)).otherwise(_scalar_text(item))
+
+    return F.array_join(F.transform(F.try_variant_get(value, "$", "array<variant>"), element), ",", "null")
+
+
 def value_text(value: Column) -> Column:
     """Normalised text of one property value.
 
@@ -56,9 +75,7 @@ def value_text(value: Column) -> Column:
     print as true/false; JSON null gives NULL; an object gives compact JSON.
     """
     kind = F.schema_of_variant(value)
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    as_list = F.array_join(F.transform(elements, _scalar_text), ",", "null")
-    return F.when(kind.startswith("ARRAY"), as_list).otherwise(_scalar_text(value))
+    return F.when(kind.startswith("ARRAY"), _list_text(value, 3)).otherwise(_scalar_text(value))
 
 
 def normalised_properties(variant: Column) -> Column:

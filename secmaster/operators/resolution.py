@@ -39,7 +39,7 @@ def link_table(df: DataFrame, id_col: str, pref_col: str = "PreferredID") -> Dat
     return nodes.unionByName(missing)
 
 
-def resolve_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_links(links: DataFrame) -> DataFrame:
     """Resolve every ID of a link table to ``(id, root_id, hops, status)``.
 
     status is root (points at itself), resolved (reaches a root), ambiguous
@@ -53,7 +53,7 @@ def resolve_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
                          F.when(terminal, F.lit(0)).otherwise(F.lit(1)).alias("dist"))
     state = reliable_checkpoint(_mark(state, kinds))
     resolved = state.filter(F.col("done")).count()
-    for _ in range(max_rounds):
+    while True:
         hop = state.select(F.col("id").alias("_pid"), F.col("ptr").alias("_pptr"),
                            F.col("dist").alias("_pdist"))
         # Only unresolved pointers move; resolved ones are carried over unchanged.

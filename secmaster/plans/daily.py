@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from secmaster.operators import events as E
 from secmaster.operators import extracts as X
 from secmaster.operators import landing as L
 from secmaster.operators import tickers as T
-from secmaster.session import scratch_dir
+from secmaster.session import path_exists, scratch_dir
 from secmaster.sources import catalog, topics
 from secmaster.plans.extracts import EXTRACT_RECORD_COUNTS_SQL
 from secmaster.sources.tables import read_table
@@ -107,11 +108,24 @@ def ticker_backfill(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, Da
 
 
 def deliveries_done(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Deliveries already written under ``out_dir`` (None when nothing is there yet)."""
-    try:
-        return spark.read.parquet(out_dir).select(*DELIVERY).distinct()
-    except Exception:
-        return None
+    """Deliveries already built into ``out_dir`` (None when nothing is there yet).
+
+    These are its partitions, and the deliveries on record beside it, as one without ticker
+    rows has no partition.
+    """
+    found = [read_backfill(spark, path).select(*DELIVERY) for path in (out_dir, _built_record(out_dir)) if path_exists(spark, path)]
+    return reduce(DataFrame.union, found).distinct() if found else None
+
+
+def _built_record(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}.deliveries"
+
+
+def read_backfill(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The backfill's rows by its declared schema, so that folder names stay text and no rows is no error."""
+    keys = "folder string, run_date date, "
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TICKER_SCHEMA.fields)
+    return spark.read.schema(keys + columns).parquet(out_dir)
 
 
 def run_backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_dir: str) -> str:
@@ -126,6 +140,7 @@ def run_backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_
         members = members.join(done, DELIVERY, "left_anti")
     tables, _quarantined = parse_deliveries(lines, members)
     build_tickers(tables).write.mode("append").partitionBy(*DELIVERY).parquet(out_dir)
+    members.select(*DELIVERY).distinct().write.mode("append").parquet(_built_record(out_dir))
     return out_dir
 
 
@@ -205,6 +220,17 @@ def daily_ticker_refresh(spark: SparkSession, listing: DataFrame, lines: DataFra
     return DailyResult(path, [], quarantine_path)
 
 
+def _stopped(spark: SparkSession, failed: list, options: dict) -> DailyResult:
+    """Send one error event with its cause per table that stops the build, and publish nothing."""
+    now = to_utc_datetime(options["run_ts"]) if options.get("run_ts") is not None else dt.datetime.now(dt.timezone.utc)
+    uid = options.get("source_uuid", "")
+    sink = dict(fmt=options.get("topic_format", "parquet"), path=options.get("topic_path"), options=options.get("topic_options"),
+                source_uuid=uid, **SOURCE)
+    errors = spark.createDataFrame([(f"{r['table_name']}: {r['path']}: {r['cause']}",) for r in failed], "cause string")
+    _send(E.error_events(errors, F.lit(None).cast("string"), F.col("cause"), now, uid), ERROR_TOPIC, sink)
+    return DailyResult(None, sorted(r["table_name"] for r in failed), None)
+
+
 def _send(events: DataFrame, topic: str, sink: dict) -> None:
     if sink.get("path") is None and sink.get("fmt") != "kafka":
         return
@@ -219,7 +245,7 @@ def backfill_of(spark: SparkSession, base_dir: str) -> DataFrame:
     run_backfill(spark, read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines"),
                  out)
     cols = [*DELIVERY, *schemas.TICKER_COLUMNS]
-    return spark.read.parquet(out).select(*cols)
+    return read_backfill(spark, out).select(*cols)
 
 
 def newest_daily_refresh_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,9 +292,18 @@ def refresh_from_landing(spark: SparkSession, folders: list[str], folder: str, r
     listing = files.list_landing(spark, folders)
     ready = archives_of(listing, folder, run_date)
     chosen = ready.select(F.col("archive_path").alias("path"), F.col("archive").alias("name"))
-    copies = files.stage_files(chosen, f"{work_dir.rstrip('/')}/staged").filter(F.col("ok"))
-    staged = copies.select(F.col("target").alias("archive"), F.col("source").alias("landing_path"))
-    members, _problems = files.expand_archives(staged.select("archive"), f"{work_dir.rstrip('/')}/expanded")
+    copies = files.stage_files(chosen, f"{work_dir.rstrip('/')}/staged")
+    staged = copies.filter("ok").select(F.col("target").alias("archive"), F.col("source").alias("landing_path"))
+    members, problems = files.expand_archives(staged.select("archive"), f"{work_dir.rstrip('/')}/expanded")
+    stem = F.regexp_extract("archive", r"([^/]+)\.[^./]+$", 1)
+    held = members.where(F.col("member") == F.concat(stem, F.lit(".bcp"))).select("archive")
+    causes = (copies.filter("NOT ok").select(F.col("source").alias("path"), F.lit("cannot be copied").alias("cause"))
+              .union(problems.join(staged, "archive").select("landing_path", "error"))
+              .union(staged.join(held, "archive", "left_anti").select("landing_path", F.lit("has no extract of its name"))))
+    failed = (causes.join(ready.select("table_name", F.col("archive_path").alias("path")), "path")
+              .groupBy("table_name").agg(F.min("cause").alias("cause"), F.min("path").alias("path")).collect())  # one row per core table
+    if failed:
+        return _stopped(spark, failed, options)
     lines = files.read_extract_files(spark, members)
     named = (lines.join(staged, "archive")
              .select(F.col("landing_path").alias("archive"), "member", "line_no", "value"))

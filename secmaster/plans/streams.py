@@ -37,8 +37,9 @@ def event_archive_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every topic drained into the decoded event archive; one row per record."""
     work = scratch_dir(spark, "event-archive")
     _drain(S.event_topic_archive(record_stream(spark, base_dir), f"{work}/archive", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/archive").select(
-        "topic", "partition", "offset", "key", "timestamp", "kind", "event_type", "message", "valid")
+    archive = spark.read.schema("topic string, partition int, offset bigint, key string, timestamp timestamp, kind string, "
+                                "event_type string, message string, valid boolean")
+    return archive.parquet(f"{work}/archive")
 
 
 def ready_event_stream_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,17 +24,16 @@ RECOMMENDED_CONF = {
 
 
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                min_partitions: int = 200, max_partitions: int = 100_000) -> dict[str, str]:
+                min_partitions: int = 200) -> dict[str, str]:
     """Shuffle and scan settings for a job reading about ``input_bytes``.
 
     The initial shuffle partition count is sized so each partition holds
     about ``target_partition_bytes`` of input, so the largest stage fits in
     executor memory without spilling. Adaptive execution then coalesces
     small partitions toward the advisory size and splits skewed ones. Scans
-    split files at the same size. The count is capped at ``max_partitions``
-    because shuffles carry only the pruned columns, far less than the input.
+    split files at the same size.
     """
-    partitions = min(max_partitions, max(min_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
@@ -80,14 +79,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or set ``default`` when none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        return default.rstrip("/")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names; other errors are raised."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -86,6 +87,11 @@ def _stage(work_dir: str):
     return run
 
 
+def _tasks(paths: DataFrame) -> int:
+    """Tasks for work on files: stated, as a list of paths is small and would be merged into one."""
+    return max(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), paths.sparkSession.sparkContext.defaultParallelism)
+
+
 def stage_files(files: DataFrame, work_dir: str) -> DataFrame:
     """Copy each file ``(path, name)`` byte for byte to ``work_dir/name`` and report the copy.
 
@@ -93,7 +99,7 @@ def stage_files(files: DataFrame, work_dir: str) -> DataFrame:
     overwritten; an unreadable source gives ``ok`` false and 0 bytes.
     """
     checkpoint_dir(files.sparkSession)
-    spread = files.select("path", "name").repartition("path")
+    spread = files.select("path", "name").repartition(_tasks(files), "path")
     return reliable_checkpoint(spread.mapInPandas(_stage(work_dir), _COPIES))
 
 
@@ -102,6 +108,36 @@ def _safe_member(name: str) -> bool:
     return not (name.startswith("/") or name.startswith("\\") or ".." in parts or (len(name) > 1 and name[1] == ":"))
 
 
+def _expand_one(archive: str, work_dir: str, dst_fs, dst_root: str) -> list[tuple]:
+    """Unpack one archive under temporary names; its members get their own only when all are sound."""
+    rejected, unpacked = [], []
+    try:
+        src_fs, src = _fs_and_path(archive)
+        with src_fs.open_input_file(src) as handle, zipfile.ZipFile(handle) as zf:
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                if not _safe_member(info.filename):
+                    rejected.append((archive, info.filename, None, None, "rejected member name"))
+                    continue
+                target = posixpath.join(dst_root, info.filename)
+                dst_fs.create_dir(posixpath.dirname(target), recursive=True)
+                tmp = f"{target}.tmp-{uuid.uuid4().hex}"
+                unpacked.append((info.filename, tmp, target, info.file_size))
+                with zf.open(info) as member, dst_fs.open_output_stream(tmp) as out:
+                    while chunk := member.read(_CHUNK):
+                        out.write(chunk)
+    except (OSError, ValueError, RuntimeError, NotImplementedError, EOFError, zipfile.BadZipFile, zlib.error) as err:
+        from pyarrow import fs as pafs
+        for _, tmp, _, _ in unpacked:
+            if dst_fs.get_file_info(tmp).type == pafs.FileType.File:
+                dst_fs.delete_file(tmp)
+        return [(archive, None, None, None, f"corrupt archive: {err}")]
+    for _, tmp, target, _ in unpacked:
+        dst_fs.move(tmp, target)
+    return rejected + [(archive, name, posixpath.join(work_dir, name), size, None) for name, _, _, size in unpacked]
+
+
 def _expand(work_dir: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dst_fs, dst_root = _fs_and_path(work_dir)
@@ -109,33 +145,7 @@ def _expand(work_dir: str):
         for pdf in batches:
             rows = []
             for archive in pdf["archive"]:
-                try:
-                    src_fs, src = _fs_and_path(archive)
-                    with src_fs.open_input_file(src) as handle, zipfile.ZipFile(handle) as zf:
-                        for info in zf.infolist():
-                            if info.is_dir():
-                                continue
-                            if not _safe_member(info.filename):
-                                rows.append((archive, info.filename, None, None, "rejected member name"))
-                                continue
-                            target = posixpath.join(dst_root, info.filename)
-                            parent = posixpath.dirname(target)
-                            if parent:
-                                dst_fs.create_dir(parent, recursive=True)
-                            tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-                            written = 0
-                            with zf.open(info) as member, dst_fs.open_output_stream(tmp) as out:
-                                while True:
-                                    chunk = member.read(_CHUNK)
-                                    if not chunk:
-                                        break
-                                    out.write(chunk)
-                                    written += len(chunk)
-                            dst_fs.move(tmp, target)
-                            rows.append((archive, info.filename, posixpath.join(work_dir, info.filename), written,
-                                         None))
-                except (OSError, ValueError, zipfile.BadZipFile, EOFError) as err:
-                    rows.append((archive, None, None, None, f"corrupt archive: {err}"))
+                rows += _expand_one(archive, work_dir, dst_fs, dst_root)
             yield pd.DataFrame(rows, columns=["archive", "member", "path", "bytes", "error"])
     return run
 
@@ -149,7 +159,7 @@ def expand_archives(archives: DataFrame, work_dir: str) -> tuple[DataFrame, Data
     contains ``..`` is never written; earlier copies are overwritten.
     """
     checkpoint_dir(archives.sparkSession)
-    spread = archives.select("archive").repartition("archive")
+    spread = archives.select("archive").repartition(_tasks(archives), "archive")
     result = reliable_checkpoint(spread.mapInPandas(_expand(work_dir), _MEMBERS))
     members = result.filter(F.col("error").isNull()).select("archive", "member", "path", "bytes")
     problems = result.filter(F.col("error").isNotNull()).select("archive", "member", "error")
@@ -160,6 +170,11 @@ def _local_path(col):
     return F.regexp_replace(col, r"^file:/*", "/")
 
 
+def _read_path():
+    """Path of the file a row was read from; the metadata column has it URL-encoded."""
+    return _local_path(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+
+
 def read_extract_files(spark: SparkSession, members: DataFrame) -> DataFrame:
     """Lines ``(archive, member, line_no, value)`` of expanded extract files.
 
@@ -174,7 +189,7 @@ def read_extract_files(spark: SparkSession, members: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "archive string, member string, line_no bigint, value string")
     from pyspark.sql import Window
     text = spark.read.text(paths).select(
-        "value", _local_path(F.col("_metadata.file_path")).alias("_file"),
+        "value", _read_path().alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
     blocks = text.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -198,7 +213,7 @@ def read_bcp_files(spark: SparkSession, paths: Sequence[str], framing: str = "li
     terminator, so ``"lines"`` is the default.
     """
     from secmaster.functions.bcp import ROW_TERMINATOR, normalise_line, records_of_line
-    file_col = _local_path(F.col("_metadata.file_path")).alias("file")
+    file_col = _read_path().alias("file")
     if framing == "lines":
         text = spark.read.text(list(paths)).select(file_col, "value")
         return text.select("file", F.explode(records_of_line(F.col("value"))).alias("record"))

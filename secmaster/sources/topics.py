@@ -41,15 +41,18 @@ def read_topic(spark: SparkSession, topic_names: Sequence[str] | None, fmt: str,
             opts.setdefault("subscribePattern", ".*")
         else:
             opts.setdefault("subscribe", ",".join(topic_names))
-        if not streaming:
-            opts.setdefault("startingOffsets", "earliest")
-        return _from_kafka(reader.format("kafka").options(**opts).load())
+        return _from_kafka(reader.format("kafka").options(**kafka_options(opts)).load())
     df = reader.format(fmt).schema(schemas.TOPIC_RECORD_SCHEMA).options(**opts).load(path)
     if topic_names is not None:
         df = df.filter(F.col("topic").isin(list(topic_names)))
     return df.select(*_RECORD_COLUMNS)
 
 
+def kafka_options(options: dict[str, str]) -> dict[str, str]:
+    """Reader options; batches and new streams alike start at the first record unless told otherwise."""
+    return {"startingOffsets": "earliest"} | options
+
+
 def write_topic(events: DataFrame, topic: str, fmt: str, path: str | None = None, *,
                 class_name: str, service: str, application: str, source_uuid: str,
                 options: dict[str, str] | None = None,

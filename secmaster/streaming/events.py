@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from secmaster.session import path_exists
 from secmaster.functions.time import utc_hour
 from secmaster.operators import events as E
 
@@ -132,20 +133,17 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
 
 def previous_version(spark, registry_dir: str, batch_id: int) -> DataFrame | None:
     """The registry written by the previous micro-batch, read by its path; a listing only if it is absent."""
-    if batch_id > 0:
-        try:
-            return spark.read.parquet(f"{registry_dir.rstrip('/')}/version={batch_id - 1}")
-        except Exception:
-            pass
+    last = f"{registry_dir.rstrip('/')}/version={batch_id - 1}"
+    if path_exists(spark, last):
+        return spark.read.parquet(last)
     return latest_version(spark, registry_dir, before=batch_id)
 
 
 def latest_version(spark, registry_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest ``version=<n>`` folder under ``registry_dir`` (older than ``before`` when given), or None."""
-    try:
-        versions = spark.read.parquet(registry_dir)
-    except Exception:
+    if not path_exists(spark, registry_dir):
         return None
+    versions = spark.read.parquet(registry_dir)
     if before is not None:
         versions = versions.filter(F.col("version") < before)
     newest = versions.agg(F.max("version")).first()[0]

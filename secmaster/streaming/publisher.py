@@ -39,13 +39,13 @@ def current_snapshot(spark: SparkSession, db: str, table: str, prefix: str = "")
 def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, audit_dir: str,
                      snapshot_name: str = catalog.DEFAULT_SNAPSHOT_NAME,
                      location_prefix: str = "", db_location: str | None = None,
-                     available_now: bool = True, max_candidates: int = 100) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``db.table`` on the newest announced snapshot.
 
     The newest is the greatest snapshot time, ties broken by the greater
     path. ``location_prefix`` is put before announced paths to find the
     folders. Paths containing a quote or not existing are rejected and the
-    next older candidate of the batch is tried (at most ``max_candidates``).
+    next older candidate of the batch is tried, down to the oldest.
     The stream refreshes the table's cached metadata in its own session;
     another session that has read the table should call
     ``spark.catalog.refreshTable`` to see a switch.
@@ -60,9 +60,9 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
             key = F.struct("snapshot_time", "location")
             fresh = fresh.filter(key > F.struct(F.lit(current[0]).alias("snapshot_time"),
                                                 F.lit(current[1]).alias("location")))
-        # Candidates newest first; only a bounded number of paths reach the driver.
+        # Newest first, a partition at a time: mostly the first path is good and no other is fetched.
         candidates = (fresh.select("location", "snapshot_time").distinct()
-                      .orderBy(F.desc("snapshot_time"), F.desc("location")).limit(max_candidates).collect())
+                      .orderBy(F.desc("snapshot_time"), F.desc("location")).toLocalIterator())
         switches = E.refresh_switches_from(fresh)
         for row in candidates:
             target = location_prefix + row["location"]
