@@ -14,7 +14,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secmaster.llm.quality import words_of
 from secmaster.llm.tables import once, stored
 
 MAX_LABELLED = 30_000  # labelled documents that the classifier learns from, picked by hash
@@ -25,15 +24,16 @@ MAX_STEPS = 40
 TOLERANCE = 1e-3
 
 
-def _buckets(text: Column) -> Column:
-    """Hash buckets of what a text has: its words without marks around them, and the last two characters of words.
+def _features(documents: DataFrame, text: Column) -> DataFrame:
+    """Add tokens, the number of words, and words: the hash buckets of the distinct words in lower case.
 
-    Endings show style, such as "!!" or a lone "|".
+    Bucket 0 is for texts in which "!!" or "|" stand between the words more than once in ten.
     """
-    words = F.array_distinct(words_of(text))
-    bucket = lambda value: F.pmod(F.xxhash64(value), F.lit(WORD_BUCKETS)).cast("int")
-    plain = F.transform(words, lambda w: bucket(F.lower(F.btrim(w, F.lit(".,;:!?'\"()|")))))
-    return F.array_distinct(F.concat(plain, F.transform(words, lambda w: bucket(F.concat(F.lit(" "), F.right(w, F.lit(2)))))))
+    df = once(documents, {"_all": F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")})
+    marks = F.regexp_count(text, F.lit(r"!!|\|"))
+    buckets = F.transform(F.array_distinct("_all"), lambda w: (F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS - 1)) + 1).cast("int"))
+    style = F.when(10 * marks > F.size("_all"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
+    return once(df, {"words": F.array_distinct(F.concat(style, buckets)), "tokens": F.size("_all").cast("double")}).drop("_all")
 
 
 def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[float, list[float]]]:
@@ -43,7 +43,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
     rest. Only sums per domain and bucket reach the driver.
     """
     sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text")).limit(MAX_LABELLED)
-    sample = stored(sample.select("domain", _buckets(F.coalesce("text", F.lit(""))).alias("words")), "labelled")
+    sample = stored(_features(sample.select("domain", F.coalesce("text", F.lit("")).alias("text")), F.col("text")).drop("text"), "labelled")
     documents = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     seen = sample.select("domain", F.explode("words").alias("word")).groupBy("domain", "word").count()
     counts = {d: [0] * WORD_BUCKETS for d in domains}
@@ -68,8 +68,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
 
 def posteriors(documents: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
     """Add tokens (words) and p, an array with each domain's probability, in the model's order."""
-    text = F.coalesce(text_col, F.lit(""))
-    df = once(documents, {"_words": _buckets(text), "tokens": F.size(words_of(text)).cast("double")})
+    df = _features(documents, F.coalesce(text_col, F.lit(""))).withColumnRenamed("words", "_words")
 
     def score(prior: float, weights: list[float]) -> Column:
         table = F.from_json(F.lit(json.dumps(weights)), "array<double>")  # folded to a constant
