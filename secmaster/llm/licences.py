@@ -65,7 +65,7 @@ def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min
 
     Passages are the whole text, its paragraphs and its lines. A passage matches when
     the Dice coefficient of its distinct word pairs and a template's is at least ``min_dice``; ``dice`` is
-    the best, and a passage counts for its best licence only, ties going to the first
+    the best, and a passage (those of equal word pairs are one) counts for its best licence only, ties going to the first
     in alphabetical order. Two sets can only match if their sizes differ by no more than a
     factor, so passages with too few or too many words for any template are left out first. Documents
     without a match, null texts among them, give no row; rows of one id are taken together.
@@ -82,13 +82,12 @@ def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min
              .where(F.length("passage") > 2 * low).select("id", _words(F.col("passage")).alias("words")))
     found = (words.where((F.size("words") > low) & (F.size("words") <= high + 1)).select("id", _pairs(F.col("words")).alias("pairs"))
              .withColumn("passage", F.xxhash64(F.array_sort("pairs"))))
-    distinct = found.groupBy("passage").agg(F.first("pairs").alias("pairs"))
-    sized = distinct.select("passage", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
     bodies = F.broadcast(known.select("template", "licence", "size", F.explode("pairs").alias("pair")))  # the templates, a few thousand rows
     fits = (F.col("n") <= F.col("size") * bound) & (F.col("size") <= F.col("n") * bound)
-    dice = 2 * F.count("*") / (F.first("n") + F.first("size"))
-    best = (sized.join(bodies, "pair").where(fits).groupBy("passage", "template", "licence").agg(dice.alias("dice"))
-            .where(F.col("dice") >= min_dice).groupBy("passage")
-            .agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence")).alias("best")))
-    return (found.select("id", "passage").join(best, "passage").groupBy("id", "best.licence")
-            .agg(F.max(-F.col("best.less")).alias("dice"), F.count("*").alias("passages")).withColumnRenamed("id", id_col))
+    shared = (found.select("id", "passage", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
+              .join(bodies, "pair").where(fits).groupBy("id", "passage", "n", "template", "licence", "size")
+              .agg(F.count_distinct("pair").alias("shared")))
+    dice = shared.withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("size"))).where(F.col("dice") >= min_dice)
+    best = dice.groupBy("id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence")).alias("best"))
+    return (best.groupBy("id", "best.licence").agg(F.max(-F.col("best.less")).alias("dice"), F.count("*").alias("passages"))
+            .withColumnRenamed("id", id_col))

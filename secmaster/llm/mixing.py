@@ -18,7 +18,7 @@ from secmaster.llm.tables import once, stored
 
 MAX_LABELLED = 30_000  # labelled documents that the classifier learns from, picked by hash
 WORD_BUCKETS = 1 << 16
-LEAST_EVIDENCE = 1.5  # a word tells domains apart only beyond this log ratio; others would add noise
+LEAST_EVIDENCE = 2.5  # a word tells domains apart only beyond this log ratio; others would add noise
 MIN_DOCUMENTS = 10  # labelled documents that must have a word
 MAX_STEPS = 40
 TOLERANCE = 1e-3
