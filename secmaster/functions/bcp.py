@@ -65,3 +65,17 @@ def typed_field(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return value
     return value.try_cast(data_type)
+
+
+# Types that a column without a declared one can have, in order of preference, and how their values are written.
+INFERRED_TYPES = {
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]",
+}
+
+
+def fits_type(text: Column, data_type: str) -> Column:
+    """Whether a non-empty field is written as ``data_type`` and has a value of it; nothing is trimmed."""
+    written = F.regexp_like(text, F.lit(rf"\A({INFERRED_TYPES[data_type]})\z"))
+    return F.when(written, typed_field(text, data_type).isNotNull()).otherwise(False)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from secmaster import schemas
-from secmaster.functions.bcp import fields_of, records_of_line, typed_field
+from secmaster.functions.bcp import INFERRED_TYPES, fields_of, fits_type, records_of_line, typed_field
 from secmaster.functions.names import extract_table_of_member, stem_of, table_of_name
 from secmaster.operators.tickers import materialized_broadcast
 
@@ -153,6 +153,34 @@ def schema_from_header(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, schemas.column_type(c), True) for c in columns])
 
 
+def inferred_columns(lines: DataFrame) -> DataFrame:
+    """Type of every header column of every member, found from all its values.
+
+    Returns ``(archive, member, position, column_name, column_type, filled)``. The type is
+    the first of bigint, double, timestamp and string that all non-empty values fit; a
+    column without values is string. Only records as wide as the header count.
+    """
+    records = read_bcp_records(lines)
+    headers = materialized_broadcast(member_headers(records), HEADER_BROADCAST_MAX_ROWS)
+    recs = data_records(records, headers=headers).filter(F.col("expected") == F.col("found"))
+    values = recs.select(*MEMBER_KEY, F.posexplode("fields").alias("_at", "_text")).filter(F.col("_text") != "")
+    fits = {kind: F.coalesce(F.every(fits_type(F.col("_text"), kind)), F.lit(False)).alias(kind) for kind in INFERRED_TYPES}
+    facts = values.groupBy(*MEMBER_KEY, "_at").agg(F.count(F.lit(1)).alias("filled"), *fits.values())
+    columns = headers.select(*MEMBER_KEY, F.posexplode(fields_of(F.col("header"))).alias("_at", "column_name"))
+    kind = F.coalesce(*[F.when(F.col(k), F.lit(k)) for k in INFERRED_TYPES], F.lit("string"))
+    return columns.join(facts, [*MEMBER_KEY, "_at"], "left").select(
+        *MEMBER_KEY, (F.col("_at") + 1).cast("int").alias("position"), "column_name", kind.alias("column_type"),
+        F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"))
+
+
+def read_inferred(lines: DataFrame, archive: str, member: str) -> tuple[DataFrame, DataFrame]:
+    """Typed table and quarantine of one member, its column types found from its values."""
+    own = lines.filter((F.col("archive") == archive) & (F.col("member") == member))
+    found = inferred_columns(own).orderBy("position").collect()  # one row per column
+    types = {r["column_name"]: r["column_type"] for r in reversed(found)}
+    return read_extract(own, T.StructType.fromDDL(", ".join(f"`{r}` {types[r]}" for r in dict.fromkeys(r["column_name"] for r in found))))
+
+
 def read_extract(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Typed table and quarantine of the members in ``lines``."""
     return parse_extract(read_bcp_records(lines), schema)
@@ -214,28 +242,28 @@ def load_all_extracts(lines: DataFrame,
                       max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Parse every member into one typed table per delivery table name.
 
-    Core tables use their declared schemas; any other table is typed from
-    the header of its first member by the column-name rule. Returns
-    ``{table_name: (typed, quarantine)}``. Only one header row per table
-    reaches the driver.
+    Core tables use their declared schemas; any other table has the columns of
+    all its members, typed by the column-name rule. A member without a date in its
+    name belongs to the table named before its last number. Returns
+    ``{table_name: (typed, quarantine)}``. Only the distinct columns per table
+    reach the driver.
     """
     records = read_bcp_records(lines)
     # One pass finds every member's header; the stored result serves the driver summary and all parses.
     all_headers = materialized_broadcast(member_headers(records), max_broadcast_rows)
-    headers = (all_headers
-               .withColumn("table_name", table_of_name(F.col("member")))
-               .filter(F.col("table_name").isNotNull())
-               .groupBy("table_name")
-               .agg(F.min(F.struct("archive", "member", "header")).alias("first")))
+    member = F.col("member")
+    table = F.coalesce(table_of_name(member), F.regexp_replace(stem_of(member), r"(_[0-9]+)+$", ""))
+    columns = (all_headers.select(table.alias("table_name"), *MEMBER_KEY, F.posexplode(fields_of(F.col("header"))).alias("at", "name"))
+               .groupBy("table_name", "name").agg(F.min(F.struct(*MEMBER_KEY, "at")).alias("first"))
+               .groupBy("table_name").agg(F.sort_array(F.collect_list(F.struct("first", "name"))).alias("columns")))
     out = {}
-    for row in headers.collect():
+    for row in columns.collect():
         name = row["table_name"]
         if name in schemas.DECLARED_COLUMNS:
             schema = schemas.declared_schema(name)
         else:
-            schema = schema_from_header(list(dict.fromkeys(row["first"]["header"].split("\u0001"))))
-        member = F.col("member")
-        own = records.filter(member.startswith(f"{name}_") & (table_of_name(member) == F.lit(name)))
+            schema = schema_from_header([c["name"] for c in row["columns"]])
+        own = records.filter(member.startswith(name) & (table == F.lit(name)))
         out[name] = parse_extract(own, schema, max_broadcast_rows, headers=all_headers)
     return out
 

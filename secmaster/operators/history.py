@@ -69,6 +69,26 @@ def ticker_history(daily: DataFrame, folder_col: str = "folder", day_col: str =
     return runs.select(*keys, "valid_from", F.col("_last._next_day").alias("valid_to"), "snapshots")
 
 
+def symbol_changes(runs: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Where a quote's ticker symbols differ from those in the snapshot before.
+
+    ``runs`` has the (folder, run_date) of all snapshots, ``tickers`` their rows. A quote's
+    symbols in a snapshot are a set of exact texts; snapshots in which it has none are passed
+    over, and its first symbols are no change. Returns folder, QuoteID, run_date,
+    previous_date, old_symbols and new_symbols, both sorted.
+    """
+    from pyspark.sql import Window
+    named = tickers.filter(F.col("QuoteID").isNotNull() & F.col("TickerSymbol").isNotNull())
+    symbols = (named.join(runs.select("folder", "run_date").distinct(), ["folder", "run_date"], "left_semi")
+               .groupBy("folder", "QuoteID", "run_date")
+               .agg(F.sort_array(F.collect_set("TickerSymbol")).alias("new_symbols")))
+    order = Window.partitionBy("folder", "QuoteID").orderBy("run_date")
+    return (symbols.withColumn("previous_date", F.lag("run_date").over(order))
+            .withColumn("old_symbols", F.lag("new_symbols").over(order))
+            .filter(F.col("old_symbols") != F.col("new_symbols"))
+            .select("folder", "QuoteID", "run_date", "previous_date", "old_symbols", "new_symbols"))
+
+
 def retention_plan(announcements: DataFrame, live_location: str | None, keep_newest: int = 5) -> DataFrame:
     """Decide, for each announced snapshot path, whether it stays or can be removed.
 

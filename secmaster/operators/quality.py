@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from secmaster.operators.tickers import (AsOf, MARKET_BROADCAST_MAX_ROWS, bounded_broadcast, market_names)
+from secmaster.operators.tickers import (AsOf, MARKET_BROADCAST_MAX_ROWS, active_organizations, bounded_broadcast,
+                                         instruments_of_class, market_names)
 
 EXTRACT_TABLES = ["organization", "instrument", "quotes", "market_identifier", "source_name"]
 
@@ -20,12 +21,12 @@ def _orphans(child: DataFrame, child_id: str, ref: str, parent: DataFrame, paren
     pairs = child.select(child_id, ref).distinct()
     preferred = parent.select(F.col("PreferredID").alias("_key")).filter(F.col("_key").isNotNull()).distinct()
     ids = parent.select(F.col(parent_id).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
-    orphan = pairs.join(preferred, pairs[ref] == preferred["_key"], "left_anti")
+    linked = pairs.filter(F.col(ref).isNotNull())
+    orphan = linked.join(preferred, linked[ref] == preferred["_key"], "left_anti")
     flagged = orphan.join(ids, orphan[ref] == ids["_id"], "left")
-    reason = (F.when(F.col(ref).isNull(), "null_ref")
-              .when(F.col("_id").isNotNull(), "non_preferred")
-              .otherwise("unknown"))
-    return flagged.select(child_id, ref, reason.alias("reason"))
+    reason = F.when(F.col("_id").isNotNull(), "non_preferred").otherwise("unknown")
+    unlinked = pairs.filter(F.col(ref).isNull()).select(child_id, ref, F.lit("null_ref").alias("reason"))
+    return flagged.select(child_id, ref, reason.alias("reason")).unionByName(unlinked)
 
 
 def orphan_quotes(inst: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -149,3 +150,31 @@ def quote_count_quantiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFram
         "instruments", F.col("max_quotes").cast("bigint").alias("max_quotes"),
         F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"))
+
+
+# What keeps a quote out of the ticker table, by how far its links lead.
+UNLISTED_REASONS = ["no_instrument", "not_ordinary", "no_issuer", "inactive_issuer"]
+
+
+def unlisted_quotes(org: DataFrame, inst: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Distinct (quote, instrument reference, symbol, market) without ticker rows, each with its ``reason``.
+
+    The reason is the first condition that fails: some instrument has the referenced
+    PreferredID, one of these is an ordinary share, one of those has an issuer, and
+    one of the issuers is published and active. NULL references match nothing.
+    """
+    issuer, instrument = F.col("PreferredID").alias("_issuer"), F.col("PreferredID").alias("_instrument")
+    issuers = (org.select(issuer, F.lit(3).alias("_met"))
+               .unionByName(active_organizations(org).select(issuer, F.lit(4).alias("_met")))
+               .groupBy("_issuer").agg(F.max("_met").alias("_met")))
+    ordinary = instruments_of_class(inst).select(instrument, F.col("PrefIssuedByOrganizationID").alias("_issuer")).distinct()
+    met = (inst.select(instrument, F.lit(1).alias("_met"))
+           .unionByName(ordinary.select("_instrument", F.lit(2).alias("_met")))
+           .unionByName(ordinary.join(issuers, "_issuer").select("_instrument", "_met"))
+           .groupBy("_instrument").agg(F.max("_met").alias("_met")))
+    ref = F.col("PrefIsQuoteOfInstrumentID")
+    rows = quotes.select("QuoteID", ref, "TickerSymbol", "MIC").distinct()
+    linked = rows.filter(ref.isNotNull()).join(met, ref == F.col("_instrument"), "left").drop("_instrument")
+    all_rows = linked.unionByName(rows.filter(ref.isNull()).withColumn("_met", F.lit(0)))
+    reason = F.get(F.array(*[F.lit(r) for r in UNLISTED_REASONS]), F.coalesce("_met", F.lit(0)))
+    return all_rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_met")

@@ -3,7 +3,7 @@
 A single issuer or instrument may hold a large share of all rows. Before
 joining, the big side's rows per key are counted (a grouped count with
 map-side combining, reading only the key columns). Keys above ``hot_rows``
-get ``ceil(rows / hot_rows)`` salts, up to ``max_salts``. Their big-side rows
+get ``ceil(rows / hot_rows)`` salts. Their big-side rows
 take a salt from a hash of the row, and the small side's rows for those keys
 are repeated once per salt. The join then also matches the salt, so one hot
 key is spread over many tasks. Cold keys keep salt 0 and join as usual. The
@@ -17,25 +17,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from secmaster.session import reliable_checkpoint
+
 # Big-side rows per key above which a key is split.
 HOT_KEY_ROWS = 2_000_000
-# Upper bound on the pieces one key is split into.
-MAX_SALTS = 1024
-# Upper bound on the number of hot keys broadcast to both sides.
-MAX_HOT_KEYS = 100_000
+# Most hot keys that are broadcast to both sides; a longer list is stored and joined by key.
+HOT_BROADCAST_ROWS = 100_000
 
 
-def hot_keys(big: DataFrame, key: str, keys: Sequence[str] = (), hot_rows: int = HOT_KEY_ROWS,
-             max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, keys: Sequence[str] = (), hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(*keys, _hot_key, _salts)`` for every key of ``big`` holding more than ``hot_rows`` rows."""
     counts = (big.filter(F.col(key).isNotNull()).groupBy(*keys, key).agg(F.count(F.lit(1)).alias("_rows"))
               .filter(F.col("_rows") > hot_rows))
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    salts = F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int")
     return counts.select(*keys, F.col(key).alias("_hot_key"), salts.alias("_salts"))
 
 
 def _with_salts(df: DataFrame, key: str, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_salts`` (NULL for cold keys) from the broadcast hot-key table."""
+    """Add ``_salts`` (NULL for cold keys) from the hot-key table."""
     renamed = hot
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_h_{k}")
@@ -46,21 +45,19 @@ def _with_salts(df: DataFrame, key: str, keys: Sequence[str], hot: DataFrame) ->
 
 
 def split_hot_join(small: DataFrame, big: DataFrame, small_key: str, big_key: str, keys: Sequence[str] = (),
-                   hot_rows: int = HOT_KEY_ROWS, max_salts: int = MAX_SALTS,
-                   max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS, broadcast_rows: int = HOT_BROADCAST_ROWS) -> DataFrame:
     """Inner join of ``small`` to ``big`` on ``small_key = big_key`` (and equal ``keys``), hot keys split.
 
-    Without hot keys this is the plain join. More than ``max_hot_keys`` hot
-    keys cannot happen unless ``hot_rows`` is tiny; the plain join (with
-    adaptive skew handling) is used then.
+    Without hot keys this is the plain join. Up to ``broadcast_rows`` hot keys
+    are broadcast; more are joined to both sides by key.
     """
-    found = hot_keys(big, big_key, keys, hot_rows, max_salts)
-    # One job finds the hot keys; at most max_hot_keys + 1 small rows come back, so the list is
-    # bounded before it is broadcast and the big side is not counted twice.
-    rows = found.limit(max_hot_keys + 1).collect()
-    if not rows or len(rows) > max_hot_keys:
+    found = hot_keys(big, big_key, keys, hot_rows)
+    # One job finds the hot keys; at most broadcast_rows + 1 small rows come back.
+    rows = found.limit(broadcast_rows + 1).collect()
+    if not rows:
         return _plain(small, big, small_key, big_key, keys, "inner")
-    hot = F.broadcast(big.sparkSession.createDataFrame(rows, found.schema))
+    hot = (F.broadcast(big.sparkSession.createDataFrame(rows, found.schema)) if len(rows) <= broadcast_rows
+           else reliable_checkpoint(found))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = (_with_salts(big, big_key, keys, hot)
              .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts")))

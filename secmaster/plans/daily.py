@@ -24,7 +24,7 @@ from secmaster.operators import events as E
 from secmaster.operators import extracts as X
 from secmaster.operators import landing as L
 from secmaster.operators import tickers as T
-from secmaster.session import path_exists, scratch_dir
+from secmaster.session import path_exists, reliable_checkpoint, scratch_dir
 from secmaster.sources import catalog, topics
 from secmaster.plans.extracts import EXTRACT_RECORD_COUNTS_SQL
 from secmaster.sources.tables import read_table
@@ -73,7 +73,6 @@ def parse_deliveries(lines: DataFrame, members: DataFrame,
     is a filter the Parquet scan can use). Records of the wrong width are
     set aside with file and line.
     """
-    from secmaster.session import reliable_checkpoint
     stored = reliable_checkpoint(members)
     small = stored.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     tagging = F.broadcast(stored) if small else stored
@@ -144,6 +143,36 @@ def run_backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_
     return out_dir
 
 
+def build_failures(listing: DataFrame, readable: DataFrame) -> DataFrame:
+    """Core tables that stop a folder-day's build: ``(folder, run_date, table_name, cause)``.
+
+    The cause is missing or not_ready, or unreadable where the ready archive's own extract is
+    not among the ``readable`` (archive, member).
+    """
+    status = L.delivery_completeness(listing)
+    unready = status.filter("status <> 'ready'").withColumnRenamed("status", "cause")
+    ready = delivery_members(L.ready_deliveries(listing)).join(status.filter("status = 'ready'"), [*DELIVERY, "table_name"], "left_semi")
+    broken = ready.join(readable.select(*X.MEMBER_KEY), X.MEMBER_KEY, "left_anti")
+    return unready.unionByName(broken.select(*DELIVERY, "table_name", F.lit("unreadable").alias("cause")))
+
+
+def build_deliveries(spark: SparkSession, listing: DataFrame, lines: DataFrame, readable: DataFrame, out_dir: str,
+                     run_ts, topic_path: str | None = None, topic_format: str = "parquet",
+                     topic_options: dict[str, str] | None = None, source_uuid: str = "") -> DataFrame:
+    """Build every sound folder-day into ``out_dir`` and return one error event per table that stops another.
+
+    ``readable`` names the members of all archives that unpacked without error. The events
+    are sent to the error topic. A stopped folder-day gets no snapshot.
+    """
+    failures = build_failures(listing, readable)
+    message = F.concat_ws(" ", F.lit("no tickers of"), F.col("folder"), F.lit("on"), F.col("run_date").cast("string"),
+                          F.concat(F.lit("as "), F.col("table_name")), F.lit("is"), F.regexp_replace("cause", "_", " "))
+    events = reliable_checkpoint(E.error_events(failures, message, F.col("cause"), run_ts, source_uuid))
+    _send(events, ERROR_TOPIC, dict(fmt=topic_format, path=topic_path, options=topic_options, source_uuid=source_uuid, **SOURCE))
+    run_backfill(spark, listing, lines.join(readable, X.MEMBER_KEY, "left_semi"), out_dir)
+    return events
+
+
 def newest_complete_delivery(listing: DataFrame, lines: DataFrame | None = None) -> tuple[str, dt.date] | None:
     """The latest (folder, run_date) that is complete; ties by folder name."""
     members = complete_deliveries(listing, lines)

@@ -219,3 +219,28 @@ d AS (SELECT regexp_extract(r.member, '^(.*?)_([0-9]{{8}})_', 1) AS t, string_sp
       WHERE (r.line_no, r.seq) <> h.hpos AND regexp_matches(r.member, '^(.*?)_([0-9]{{8}})_'))
 {_typed_union_sql()}
 """
+
+
+def inferred_columns_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column types of every extract member of the folder, found from the values."""
+    lines = read_table(spark, base_dir, "extract_lines").unionByName(read_table(spark, base_dir, "reference_lines"))
+    return X.inferred_columns(lines)
+
+
+INFERRED_COLUMNS_SQL = f"""
+WITH r AS ({_RECORDS.replace("extract_lines", "(SELECT * FROM extract_lines UNION ALL BY NAME SELECT * FROM reference_lines)")}),
+h AS (SELECT archive, member, string_split(arg_min(record, (line_no, seq)), chr(1)) AS hf, min((line_no, seq)) AS hpos
+      FROM r GROUP BY archive, member),
+c AS (SELECT archive, member, unnest(generate_series(1, len(hf))) AS position, unnest(hf) AS column_name FROM h),
+v AS (SELECT archive, member, unnest(generate_series(1, len(f))) AS position, unnest(f) AS x
+      FROM (SELECT r.archive, r.member, string_split(r.record, chr(1)) AS f, hf
+            FROM r JOIN h USING (archive, member) WHERE (r.line_no, r.seq) <> h.hpos) WHERE len(f) = len(hf))
+SELECT archive, member, CAST(position AS INTEGER) AS position, column_name,
+       CASE WHEN count(x) = 0 THEN 'string'
+            WHEN bool_and(regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(ltrim(x, '+') AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                          AND try_strptime(x, '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'timestamp'
+            ELSE 'string' END AS column_type, count(x) AS filled
+FROM c LEFT JOIN (SELECT * FROM v WHERE x <> '') USING (archive, member, position) GROUP BY ALL
+"""

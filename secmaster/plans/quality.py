@@ -260,3 +260,42 @@ SELECT location, snapshot_time,
        CASE WHEN rk = 1 THEN 'keep_live' WHEN rk <= 5 THEN 'keep_recent' ELSE 'remove' END AS action
 FROM r
 """
+
+
+def unlisted_quotes_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes that are absent from the ticker table, with the condition that keeps each out."""
+    t = _tables(spark, base_dir)
+    return Q.unlisted_quotes(t["organization"], t["instrument"], t["quotes"])
+
+
+UNLISTED_QUOTES_SQL = """
+WITH o AS (
+  SELECT PreferredID AS k, bool_or(coalesce(
+           translate(AdminStatus, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') = 'PUBLISHED'
+           AND translate(OrganizationStatusCode, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') = 'ACT', false)) AS active
+  FROM organization WHERE PreferredID IS NOT NULL GROUP BY ALL),
+i AS (
+  SELECT PreferredID AS k, count(*) FILTER (RCSAssetClass = 'ORD') AS ordinary,
+         count(o.k) FILTER (RCSAssetClass = 'ORD') AS issuers, coalesce(bool_or(o.active AND RCSAssetClass = 'ORD'), false) AS listed
+  FROM instrument LEFT JOIN o ON o.k = PrefIssuedByOrganizationID GROUP BY ALL)
+SELECT DISTINCT QuoteID, PrefIsQuoteOfInstrumentID, TickerSymbol, MIC,
+       CASE WHEN i.k IS NULL THEN 'no_instrument' WHEN ordinary = 0 THEN 'not_ordinary'
+            WHEN issuers = 0 THEN 'no_issuer' ELSE 'inactive_issuer' END AS reason
+FROM quotes LEFT JOIN i ON i.k = PrefIsQuoteOfInstrumentID WHERE NOT coalesce(listed, false)
+"""
+
+
+def ticker_symbol_changes_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of quotes' ticker symbols from one daily snapshot to the next."""
+    return H.symbol_changes(read_table(spark, base_dir, "snapshot_runs"), read_table(spark, base_dir, "snapshot_tickers"))
+
+
+TICKER_SYMBOL_CHANGES_SQL = """
+WITH s AS (
+  SELECT folder, QuoteID, run_date, list_sort(list(DISTINCT TickerSymbol)) AS new_symbols
+  FROM snapshot_tickers WHERE QuoteID IS NOT NULL AND TickerSymbol IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT *, lag(run_date) OVER w AS previous_date, lag(new_symbols) OVER w AS old_symbols
+  FROM s WINDOW w AS (PARTITION BY folder, QuoteID ORDER BY run_date))
+SELECT folder, QuoteID, run_date, previous_date, old_symbols, new_symbols FROM p WHERE old_symbols <> new_symbols
+"""

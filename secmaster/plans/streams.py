@@ -117,10 +117,3 @@ WHERE regexp_matches(name, '^(.*?)_([0-9]{8})_')
   AND try_strptime(regexp_extract(name, '^(.*?)_([0-9]{8})_', 2), '%Y%m%d') IS NOT NULL
 GROUP BY ALL HAVING bool_or(ends_with(name, 'txt')) AND archive IS NOT NULL
 """
-
-PUBLISH_ON_READY_SQL = f"""
-SELECT 'db.tickers' AS table_name, location FROM ({READY_ANNOUNCEMENTS_SQL})
-WHERE topic = 'refdata.control' AND snapshot_time IS NOT NULL
-  AND regexp_matches(location, '(^|/)TICKERDATA-[0-9]{{8}}-[0-9]{{6}}\\.parquet$')
-ORDER BY snapshot_time DESC, location DESC LIMIT 1
-"""

@@ -79,7 +79,9 @@ def _stage(work_dir: str):
                 target = posixpath.join(work_dir, name)
                 try:
                     src_fs, src = _fs_and_path(source)
-                    copied = _copy_stream(src_fs, src, dst_fs, posixpath.join(dst_root, name))
+                    copy = posixpath.join(dst_root, name)
+                    dst_fs.create_dir(posixpath.dirname(copy), recursive=True)
+                    copied = _copy_stream(src_fs, src, dst_fs, copy)
                     rows.append((source, target, copied, True))
                 except OSError:
                     rows.append((source, target, 0, False))
@@ -95,8 +97,8 @@ def _tasks(paths: DataFrame) -> int:
 def stage_files(files: DataFrame, work_dir: str) -> DataFrame:
     """Copy each file ``(path, name)`` byte for byte to ``work_dir/name`` and report the copy.
 
-    The work folder is created if absent and existing targets are
-    overwritten; an unreadable source gives ``ok`` false and 0 bytes.
+    A name may hold folders, which keeps files of the same name apart. Folders
+    are created if absent and existing targets are overwritten; an unreadable source gives ``ok`` false and 0 bytes.
     """
     checkpoint_dir(files.sparkSession)
     spread = files.select("path", "name").repartition(_tasks(files), "path")

@@ -5,8 +5,7 @@ its own checkpoint and returns the started query. Redelivered records (same
 topic, partition and offset) are dropped with Spark's streaming
 deduplication, whose state lives in the checkpoint, so a restart neither
 re-emits nor double counts. The dedup state holds one key per record; use
-the RocksDB state store provider for large topics, or pass
-``dedup_watermark`` when redeliveries are known to arrive within a window.
+the RocksDB state store provider for large topics.
 """
 
 from __future__ import annotations
@@ -20,10 +19,8 @@ from secmaster.functions.time import utc_hour
 from secmaster.operators import events as E
 
 
-def dedup_records(records: DataFrame, dedup_watermark: str | None = None) -> DataFrame:
+def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) across the whole stream."""
-    if dedup_watermark:
-        return records.withWatermark("timestamp", dedup_watermark).dropDuplicatesWithinWatermark(E.RECORD_KEY)
     return records.dropDuplicates(E.RECORD_KEY)
 
 
@@ -50,52 +47,39 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, mo
     return writer.start()
 
 
-def event_topic_archive(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                        dedup_watermark: str | None = None) -> StreamingQuery:
+def event_topic_archive(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Drain every topic into a decoded event table, once per record, partitioned by topic.
 
     Undecodable records are kept with ``valid`` false. A restart appends only
     records not seen before.
     """
-    rows = decoded_archive_rows(dedup_records(records, dedup_watermark))
+    rows = decoded_archive_rows(dedup_records(records))
     return _start(rows, out_dir, checkpoint, available_now, partition_by=["topic"])
 
 
 def ready_event_stream(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                       dedup_watermark: str | None = None, snapshot_name: str | None = None) -> StreamingQuery:
+                       snapshot_name: str | None = None) -> StreamingQuery:
     """Stream each ready announcement once: position, snapshot path, snapshot time and record time."""
-    ann = E.ready_announcements(dedup_records(records, dedup_watermark), snapshot_name)
+    ann = E.ready_announcements(dedup_records(records), snapshot_name)
     return _start(ann.select(*E.RECORD_KEY, "location", "snapshot_time", "timestamp"), out_dir, checkpoint,
                   available_now)
 
 
-def event_volume_by_hour(records: DataFrame, checkpoint: str, on_batch, available_now: bool = True,
-                         dedup_watermark: str | None = None, lateness: str | None = None) -> StreamingQuery:
+def event_volume_by_hour(records: DataFrame, checkpoint: str, on_batch, available_now: bool = True) -> StreamingQuery:
     """Running count of distinct records per topic, envelope kind and UTC hour of record time.
 
     ``bad`` counts records whose value is NULL or not a JSON object; late
-    records count in their own hour. Without ``lateness`` the aggregate's
-    full result after each micro-batch is handed to ``on_batch(df,
-    batch_id)`` (complete mode; state grows by one row per topic, kind and
-    hour). With ``lateness`` (for example ``"6 hours"``) the stream keeps a
-    watermark on record time and hands over each hour once it can no longer
-    change (append mode), so state stays bounded; records later than that
-    are dropped by the watermark.
+    records count in their own hour. The full result after each micro-batch is
+    handed to ``on_batch(df, batch_id)``; state grows by one row per topic, kind
+    and hour.
     """
-    env = E.with_envelope(dedup_records(records, dedup_watermark))
+    env = E.with_envelope(dedup_records(records))
     v, valid = F.col("_v"), F.col("valid")
     kind = F.when(valid, F.try_variant_get(v, "$.kind", "string")).alias("kind")
-    if lateness:
-        windowed = (env.withWatermark("timestamp", lateness)
-                    .groupBy("topic", kind, F.window("timestamp", "1 hour").alias("w"))
-                    .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~valid, True)).alias("bad"))
-                    .select("topic", "kind", F.col("w.start").alias("hour"), "events", "bad"))
-        writer = windowed.writeStream.outputMode("append")
-    else:
-        grouped = (env.select("topic", kind, utc_hour(F.col("timestamp")).alias("hour"), valid)
-                   .groupBy("topic", "kind", "hour")
-                   .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("valid"), True)).alias("bad")))
-        writer = grouped.writeStream.outputMode("complete")
+    grouped = (env.select("topic", kind, utc_hour(F.col("timestamp")).alias("hour"), valid)
+               .groupBy("topic", "kind", "hour")
+               .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("valid"), True)).alias("bad")))
+    writer = grouped.writeStream.outputMode("complete")
     writer = writer.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -103,7 +87,7 @@ def event_volume_by_hour(records: DataFrame, checkpoint: str, on_batch, availabl
 
 
 def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint: str,
-                             available_now: bool = True, dedup_watermark: str | None = None,
+                             available_now: bool = True,
                              snapshot_name: str | None = None) -> StreamingQuery:
     """Keep a registry of announced snapshots, one row per path, merged by location.
 
@@ -112,7 +96,7 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
     version in which those locations replace their old rows. Versions are
     folders ``version=<batch id>``, so a replayed batch rewrites the same one.
     """
-    ann = E.ready_announcements(dedup_records(records, dedup_watermark), snapshot_name)
+    ann = E.ready_announcements(dedup_records(records), snapshot_name)
     totals = ann.groupBy("location").agg(
         F.max("snapshot_time").alias("snapshot_time"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("announcements"))

@@ -162,23 +162,6 @@ def test_build_from_landing_files_equals_build_from_tables(spark, small_dir, tmp
         spark.read.parquet(from_tables.snapshot).collect())
 
 
-def test_hourly_volume_with_watermark_appends_closed_hours(spark, small_dir, tmp_path):
-    out = str(tmp_path / "volume")
-
-    def save(batch, batch_id):
-        batch.write.mode("append").parquet(out)
-
-    stream = PS.record_stream(spark, small_dir)
-    S.event_volume_by_hour(stream, str(tmp_path / "ck"), save, lateness="100000 days").awaitTermination()
-    # With a generous lateness nothing is dropped; closed hours are the complete-mode totals.
-    want = multiset(duck(small_dir).sql(PS.EVENT_VOLUME_BY_HOUR_SQL).fetchall())
-    try:
-        got = multiset(spark.read.parquet(out).collect())
-    except Exception:
-        got = multiset([])
-    assert set(got) <= set(want)
-
-
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_delivery_lineage_against_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
