@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from secmaster.llm.tables import once, stored
 
 MAX_LABELLED = 30_000  # labelled documents that the classifier learns from, picked by hash
+LABELLED_TASKS = 64  # among which these are spread
 WORD_BUCKETS = 1 << 16
 LEAST_EVIDENCE = 2.5  # a word tells domains apart only beyond this log ratio; others would add noise
 MIN_DOCUMENTS = 10  # labelled documents that must have a word
@@ -24,16 +25,26 @@ MAX_STEPS = 40
 TOLERANCE = 1e-3
 
 
-def _features(documents: DataFrame, text: Column) -> DataFrame:
+def _bucket(word: Column) -> Column:
+    return (F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS - 1)) + 1).cast("int")
+
+
+def _count(text: Column, mark: str) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))) / len(mark)
+
+
+def _features(documents: DataFrame, text: Column, telling: Column | None = None) -> DataFrame:
     """Add tokens, the number of words, and words: the hash buckets of the distinct words in lower case.
 
     Bucket 0 is for texts in which "!!" or "|" stand between the words more than once in ten.
+    With ``telling``, an array of booleans by bucket, only words of true buckets are kept.
     """
-    df = once(documents, {"_all": F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")})
-    marks = F.regexp_count(text, F.lit(r"!!|\|"))
-    buckets = F.transform(F.array_distinct("_all"), lambda w: (F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS - 1)) + 1).cast("int"))
+    df = once(documents, {"_all": F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")})
+    words = F.col("_all") if telling is None else F.filter("_all", lambda w: F.get(telling, _bucket(w)))
+    marks = _count(text, "!!") + _count(text, "|")
     style = F.when(10 * marks > F.size("_all"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
-    return once(df, {"words": F.array_distinct(F.concat(style, buckets)), "tokens": F.size("_all").cast("double")}).drop("_all")
+    buckets = F.array_distinct(F.concat(style, F.transform(F.array_distinct(words), _bucket)))
+    return once(df, {"words": buckets, "tokens": F.size("_all").cast("double")}).drop("_all")
 
 
 def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[float, list[float]]]:
@@ -42,7 +53,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
     A naive Bayes model of which words a document has and lacks, each domain against the
     rest. Only sums per domain and bucket reach the driver.
     """
-    sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text")).limit(MAX_LABELLED)
+    sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text")).limit(MAX_LABELLED).repartition(LABELLED_TASKS)
     sample = stored(_features(sample.select("domain", F.coalesce("text", F.lit("")).alias("text")), F.col("text")).drop("text"), "labelled")
     documents = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     seen = sample.select("domain", F.explode("words").alias("word")).groupBy("domain", "word").count()
@@ -68,10 +79,14 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
 
 def posteriors(documents: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
     """Add tokens (words) and p, an array with each domain's probability, in the model's order."""
-    df = _features(documents, F.coalesce(text_col, F.lit(""))).withColumnRenamed("words", "_words")
+    def constant(values: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")  # folded by the optimizer
+
+    telling = constant([any(by_domain) for by_domain in zip(*(weights for _, weights in model.values()))], "boolean")
+    df = _features(documents, F.coalesce(text_col, F.lit("")), telling).withColumnRenamed("words", "_words")
 
     def score(prior: float, weights: list[float]) -> Column:
-        table = F.from_json(F.lit(json.dumps(weights)), "array<double>")  # folded to a constant
+        table = constant(weights, "double")
         return F.aggregate("_words", F.lit(prior), lambda total, word: total + F.get(table, word))
 
     df = once(df, {"_scores": F.array(*(score(*m) for m in model.values()))})
