@@ -59,9 +59,14 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of the labelled documents: toxic, else good or poor."""
+    """(text, domain) of labelled documents: toxic, else good or poor.
+
+    As many labels as the classifier learns from are picked by hash before the join, so the texts stay in place.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("poor")
-    return documents.join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+    picked = labels.select("doc_id", domain.alias("domain")).where("doc_id IS NOT NULL")
+    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(mixing.MAX_LABELLED)
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "domain")
 
 
 def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
