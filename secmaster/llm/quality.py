@@ -12,8 +12,7 @@ _SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MAX_LINE_SHARE = 0.05  # of a host's distinct documents; a line in more of them is boilerplate
-MIN_LINE_DOCUMENTS = 20  # a line in fewer documents is never boilerplate, so small hosts lose nothing by chance
+MAX_LINE_DOCUMENTS = 6  # a line in more distinct documents of a host is boilerplate, however large the host is
 MIN_WORDS_LEFT = 0.5  # share of its words that a document must have left without boilerplate
 
 
@@ -61,14 +60,12 @@ def text_statistics(documents: DataFrame, text: str) -> DataFrame:
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
-    """(host, line) of lines above the limits, from (host, text_hash, line).
+    """(host, line) of lines in more than ``MAX_LINE_DOCUMENTS`` documents, from (host, text_hash, line).
 
     Exact copies of a document count once, so a text isn't boilerplate because it was copied.
     """
-    documents = lines.groupBy("host", "text_hash").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
-    counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_LINE_DOCUMENTS)
-    return counts.join(documents.withColumnRenamed("host", "_h"), F.col("host").eqNullSafe(F.col("_h"))) \
-        .where(F.col("n") > MAX_LINE_SHARE * F.col("documents")).select("host", "line")
+    counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") > MAX_LINE_DOCUMENTS).select("host", "line")
 
 
 def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -76,7 +73,7 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns one row per input row: ``id_col``, part (tells rows of one id apart), n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and boilerplate, the hashes
-    of the document's lines that are above the limits. A document is kept if it passes the base
+    of the document's lines that are above the limit. A document is kept if it passes the base
     rules and keeps at least half its words without such lines. A null text has no words
     and fails; a null host is a host of its own. Repeated rows are judged alike.
     """

@@ -58,5 +58,15 @@ def test_applied_rules_remove_lines_and_keep_columns(spark):
     assert 500 in texts and 400 not in texts and 601 not in texts
 
 
+def test_line_limit_is_the_same_at_every_host_size(spark):
+    prose = lambda i: " ".join(f"d{i}x{j}" for j in range(60))
+    rows = [(i, prose(i) + ("\nAll rights reserved here" if i < 7 else "\nSeen in six" if i < 13 else ""), "large") for i in range(1000)]
+    rows += [(2000 + i, prose(2000 + i) + ("\nAll rights reserved here" if i < 7 else ""), "small") for i in range(8)]
+    rows += [(3000 + i, prose(3000) + "\nOnly copied", "large") for i in range(20)]
+    texts = {r.doc_id: r.text for r in quality.apply_rules(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA)).collect()}
+    assert len(texts) == len(rows) and not any("reserved" in t for t in texts.values())
+    assert sum("Seen in six" in t for t in texts.values()) == 6 and sum("Only copied" in t for t in texts.values()) == 20
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
