@@ -26,25 +26,20 @@ TOLERANCE = 1e-3
 
 
 def _bucket(word: Column) -> Column:
-    return (F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS - 1)) + 1).cast("int")
-
-
-def _count(text: Column, mark: str) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))) / len(mark)
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
 
 
 def _features(documents: DataFrame, text: Column, telling: Column | None = None) -> DataFrame:
-    """Add tokens, the number of words, and words: the hash buckets of the distinct words in lower case.
+    """Add tokens, the number of words, and words: the hash buckets of what a text has.
 
-    Bucket 0 is for texts in which "!!" or "|" stand between the words more than once in ten.
-    With ``telling``, an array of booleans by bucket, only words of true buckets are kept.
+    That is its distinct words in lower case and, as they show style, its distinct runs of marks such as "," or "!!".
+    With ``telling``, an array of booleans by bucket, only those of true buckets are kept.
     """
-    df = once(documents, {"_all": F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")})
-    words = F.col("_all") if telling is None else F.filter("_all", lambda w: F.get(telling, _bucket(w)))
-    marks = _count(text, "!!") + _count(text, "|")
-    style = F.when(10 * marks > F.size("_all"), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
-    buckets = F.array_distinct(F.concat(style, F.transform(F.array_distinct(words), _bucket)))
-    return once(df, {"words": buckets, "tokens": F.size("_all").cast("double")}).drop("_all")
+    df = once(documents, {"_all": F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), ""),
+                          "_marks": F.array_distinct(F.split(text, r"[\p{L}\p{M}\p{N}\s]+"))})
+    known = lambda c: c if telling is None else F.filter(c, lambda w: F.get(telling, _bucket(w)))
+    found = F.array_distinct(F.concat(known(F.col("_all")), known(F.array_remove("_marks", ""))))
+    return once(df, {"words": F.array_distinct(F.transform(found, _bucket)), "tokens": F.size("_all").cast("double")}).drop("_all", "_marks")
 
 
 def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[float, list[float]]]:

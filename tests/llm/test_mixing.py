@@ -42,6 +42,19 @@ def test_mix_meets_targets(spark):
     assert drawn.columns == df.columns and drawn.count() == sum(r.copies for r in got)
 
 
+def test_style_is_learned_from_the_labels(spark):
+    rng = random.Random(5)  # made-up texts that differ in the marks between their words only
+
+    def text(domain):
+        marks = ["~~", "^^ ", " <> "] if domain == "poor" else [" ", " ", ", ", ". "]
+        return "".join(f"w{rng.choice('abcdefghij')}" + rng.choice(marks) for _ in range(60))
+
+    labelled = spark.createDataFrame([(text(d), d) for d in ["good", "poor"] * 100], "text string, domain string")
+    model = mixing.learn_domains(labelled, ["good", "poor"])
+    rows = spark.createDataFrame([(i, text(["good", "poor"][i % 2]), "x") for i in range(100)], SCHEMA)
+    assert all(r.p[r.doc_id % 2] > 0.9 for r in mixing.posteriors(rows, model).collect())
+
+
 def test_nothing_known_or_empty(spark):
     none = spark.createDataFrame([], "text string, domain string")
     assert mixing.mix(spark.createDataFrame([], SCHEMA), none, DOMAINS).count() == 0
