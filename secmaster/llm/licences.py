@@ -1,11 +1,17 @@
-"""Licence scan: passages of documents compared with licence templates by shared word pairs."""
+"""Licence scan: runs of words in documents compared with licence templates by shared word pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from secmaster.llm.tables import once
+
 MIN_DICE = 0.8
+BUCKETS = 1 << 16  # of the table in which telling word pairs are looked up
 
 # Usual wording of licence notices, by SPDX identifier, and two licences that are short enough to be quoted in full.
 TEMPLATES = [
@@ -53,41 +59,91 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _pairs(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
-    return F.array_distinct(F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                        lambda w, i: F.xxhash64(F.get(words, i), w)))
+def _pairs(words: str) -> Column:
+    """Hash of each word with the one after it."""
+    return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(F.get(words, i), w))
+
+
+def _telling(templates: list, min_dice: float) -> dict[int, float]:
+    """Word pairs without which no template matches, and the least share of the needed ones that each is.
+
+    A match may lack some of a template's pairs. Of any larger choice of them it has the rest, so
+    a document is worth comparing only if its shares add up to 1. Pairs of long words are chosen, being rarer.
+    """
+    shares: dict[int, float] = {}
+    for t in templates:
+        length = {p: (min(len(a), len(b)), len(a) + len(b)) for p, a, b in zip(t.pairs, t.words, t.words[1:])}
+        lacking = len(length) - math.ceil(len(length) * min_dice / (2 - min_dice) - 1e-9)
+        chosen = sorted(length, key=lambda p: (length[p], p), reverse=True)[:max(lacking + 1, len(length) // 2)]
+        for pair in chosen:
+            shares[pair] = max(shares.get(pair, 0.0), 1 / (len(chosen) - lacking))
+    return shares
+
+
+def _worth_comparing(pairs: str, shares: dict[int, float]) -> Column:
+    known, most = [None] * BUCKETS, [0.0] * BUCKETS
+    for pair, share in shares.items():
+        known[pair % BUCKETS] = [*(known[pair % BUCKETS] or []), pair]
+        most[pair % BUCKETS] = max(most[pair % BUCKETS], share)
+    constant = lambda values, kind: F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")  # folded by the optimizer
+    bucket = lambda p: p.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    found = F.array_distinct(F.filter(pairs, lambda p: F.array_contains(F.get(constant(known, "array<bigint>"), bucket(p)), p)))
+    return F.aggregate(found, F.lit(0.0), lambda total, p: total + F.get(constant(most, "double"), bucket(p))) > 0.999
+
+
+def _best_run(start: Column, following: Column, min_dice: float) -> Column:
+    """The run from ``start`` that shares most beyond the limit, from the places of shared pairs that follow."""
+    def step(run: Column, x: Column) -> Column:
+        new = F.when(x["before"] >= start, 0).otherwise(1)
+        shared, size = run["shared"] + new, run["size"] + x["at"] - run["last"] - 1 + new
+        surplus = 2 * shared - F.lit(min_dice) * (size + F.col("size"))
+        end = F.struct(surplus.alias("surplus"), (2 * shared / (size + F.col("size"))).alias("dice"), x["at"].alias("end"))
+        return F.struct(shared.alias("shared"), size.alias("size"), x["at"].alias("last"), F.greatest(run["best"], end).alias("best"))
+
+    none = F.struct(F.lit(-1e9).alias("surplus"), F.lit(0.0).alias("dice"), start.alias("end"))
+    begin = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("size"), (start - 1).alias("last"), none.alias("best"))
+    return F.aggregate(following, begin, step, lambda run: run["best"])
 
 
 def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find licence texts and notices: one row (``id_col``, licence, dice, passages) per licence of a document.
 
-    Passages are the whole text, its paragraphs and its lines. A passage matches when
-    the Dice coefficient of its distinct word pairs and a template's is at least ``min_dice``; ``dice`` is
-    the best, and a passage (those of equal word pairs are one) counts for its best licence only, ties going to the first
-    in alphabetical order. Two sets can only match if their sizes differ by no more than a
-    factor, so passages with too few or too many words for any template are left out first. Documents
-    without a match, null texts among them, give no row; rows of one id are taken together.
+    Passages are runs of neighbouring words, whatever lines or sentences they are in, of up to about 1.5 times a
+    template's length. One matches when the Dice coefficient of its word pairs and the template's is at
+    least ``min_dice``; shared pairs count once, others each time. Of matches that overlap, the one that shares most
+    beyond the limit counts, ties going to the first licence in alphabetical order; ``dice`` is the best of
+    those that count. Documents without a match, null texts among them, give no row; rows of one id
+    are taken together, equal ones once. ``templates`` has (licence, text); add to ``TEMPLATES`` to find more.
     """
     spark = documents.sparkSession
     bound = (2 - min_dice) / min_dice
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, body string")
-    known = known.withColumn("pairs", _pairs(_words(F.col("body")))).select("template", "licence", F.size("pairs").alias("size"), "pairs")
-    sizes = [r["size"] for r in known.select("size").collect()]
-    low, high = min(sizes) / bound, max(sizes) * bound
-    text = F.col(text_col)
-    passages = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
-    words = (documents.where(text.isNotNull()).select(F.col(id_col).alias("id"), F.explode(passages).alias("passage"))
-             .where(F.length("passage") > 2 * low).select("id", _words(F.col("passage")).alias("words")))
-    found = (words.where((F.size("words") > low) & (F.size("words") <= high + 1)).select("id", _pairs(F.col("words")).alias("pairs"))
-             .withColumn("passage", F.xxhash64(F.array_sort("pairs"))))
-    bodies = F.broadcast(known.select("template", "licence", "size", F.explode("pairs").alias("pair")))  # the templates, a few thousand rows
-    fits = (F.col("n") <= F.col("size") * bound) & (F.col("size") <= F.col("n") * bound)
-    shared = (found.select("id", "passage", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
-              .join(bodies, "pair").where(fits).groupBy("id", "passage", "n", "template", "licence", "size")
-              .agg(F.count_distinct("pair").alias("shared")))
-    dice = shared.withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("size"))).where(F.col("dice") >= min_dice)
-    best = dice.groupBy("id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence")).alias("best"))
-    return (best.groupBy("id", "best.licence").agg(F.max(-F.col("best.less")).alias("dice"), F.count("*").alias("passages"))
-            .withColumnRenamed("id", id_col))
+    known = known.select("template", "licence", _words(F.col("body")).alias("words")).withColumn("pairs", _pairs("words"))
+    telling = _telling(known.collect(), min_dice)
+    facts = F.broadcast(known.select("template", "licence", F.size(F.array_distinct("pairs")).alias("size"),
+                                     F.ceil(F.size("pairs") * bound).cast("int").alias("reach")))
+    bodies = F.broadcast(known.select("template", F.explode(F.array_distinct("pairs")).alias("pair"))
+                         .groupBy("pair").agg(F.collect_list("template").alias("templates")))
+
+    texts = documents.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = once(once(texts, {"words": _words(F.col("text"))}).drop("text"), {"pairs": _pairs("words")}).drop("words")
+    texts = texts.where(_worth_comparing("pairs", telling)).withColumn("key", F.xxhash64("pairs")).dropDuplicates(["id", "key"])
+    places = texts.select("id", "key", F.posexplode("pairs").alias("at", "pair")).join(bodies, "pair")
+    places = places.withColumn("before", F.lag("at").over(Window.partitionBy("id", "key", "pair").orderBy("at")))
+    shared = (places.select("id", "key", "at", "before", F.explode("templates").alias("template")).groupBy("id", "key", "template")
+              .agg(F.count_if(F.col("before").isNull()).alias("n"), F.sort_array(F.collect_list(F.struct("at", "before"))).alias("places"))
+              .join(facts, "template").where(F.col("n") * bound >= F.col("size") - 1e-6))
+
+    def run(x: Column, i: Column) -> Column:
+        following = F.filter(F.slice("places", i + 1, F.col("reach")), lambda y: y["at"] < x["at"] + F.col("reach"))
+        first = (i == 0) | (F.get("places", i - 1)["at"] < x["at"] - 1)  # a run is never worse for shared pairs before it
+        return F.when(first, F.struct(_best_run(x["at"], following, min_dice).alias("best"), x["at"].alias("start")))
+
+    runs = once(shared, {"runs": F.transform("places", run)}).select("id", "key", "licence", F.explode("runs").alias("run"))
+    runs = runs.where(F.col("run.best.surplus") > -1e-6).groupBy("id", "key").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("run.best.surplus")).alias("less"), "licence", "run.start", "run.best.end", "run.best.dice"))).alias("runs"))
+    overlap = lambda kept, x: F.exists(kept, lambda k: (k["start"] <= x["end"]) & (x["start"] <= k["end"]))
+    kept = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, x: F.when(overlap(kept, x), kept).otherwise(F.concat(kept, F.array(x))))
+    return (runs.select("id", F.explode(kept).alias("run")).groupBy("id", "run.licence")
+            .agg(F.max("run.dice").alias("dice"), F.count("*").alias("passages")).withColumnRenamed("id", id_col))

@@ -57,7 +57,22 @@ def test_licences_match_plain_dice(spark):
             scores = sorted((-plain_dice(passage, t), name) for name, t in licences.TEMPLATES)
             if -scores[0][0] >= licences.MIN_DICE:
                 want[i, scores[0][1]] = max(want.get((i, scores[0][1]), 0), round(-scores[0][0], 6))
-    assert got == want and (101, "MIT") in got
+    quoted = {(i, name) for i, text, _ in rows for name, t in licences.TEMPLATES if t in (text or "")}
+    quoted |= {(i, "MIT") for i, text, _ in rows if "under the MIT Licence" in (text or "")}  # close enough up to its last word
+    assert got.keys() == want.keys() | quoted and (101, "MIT") in got
+    assert all(got[k] >= want[k] for k in want), "the best run of words is at least as close as any line or paragraph"
+
+
+def test_licences_inside_longer_documents(spark):
+    mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and len(t) > 200)
+    for opening in ("The above copyright", "THE SOFTWARE IS PROVIDED"):
+        mit = mit.replace(opening, "\n\n" + opening)
+    prose = "Some words about rivers, stones and the weather of the year. " * 40
+    rows = [(1, f"{prose}\n\nCopyright (c) 2020\n\n{mit}\n\n{prose}", None), (2, "This project is released under the MIT License.", None),
+            (3, f"{prose} It is dual licensed under the MIT License and the Apache License, Version 2.0. {prose}", None), (4, prose, None)]
+    got = {(r.doc_id, r.licence): r.dice for r in licences.scan(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got.keys() == {(1, "MIT"), (2, "MIT"), (3, "MIT"), (3, "Apache-2.0")}
+    assert got[1, "MIT"] > 0.99 and got[2, "MIT"] == 1
 
 
 def test_empty_tables(spark):
