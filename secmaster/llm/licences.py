@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from secmaster.llm.tables import once
 MIN_DICE = 0.8
 BUCKETS = 1 << 16  # of the table in which telling word pairs are looked up
 
-# Usual wording of licence notices, by SPDX identifier, and two licences that are short enough to be quoted in full.
+# Usual wording of licence notices and file headers, and full texts, by SPDX identifier; longer texts are in licence_texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
@@ -51,7 +52,23 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+        governing permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
 ]
+_GNU_HEADER = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+               "the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")
+_GNU_WARRANTY = (" This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+                 "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details.")
+for _licence, *_names in [("GPL-2.0", "program", "General Public License", 2), ("GPL-3.0", "program", "General Public License", 3),
+                          ("LGPL-3.0", "library", "Lesser General Public License", 3),
+                          ("AGPL-3.0", "program", "Affero General Public License", 3)]:
+    TEMPLATES += [(_licence, _GNU_HEADER.format(*_names)), (_licence, (_GNU_HEADER + _GNU_WARRANTY).format(*_names))]
+TEMPLATES += sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in resources.files(__package__).joinpath("licence_texts").iterdir())
 
 
 def _words(text: Column) -> Column:

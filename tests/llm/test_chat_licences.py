@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import lru_cache
 
 from secmaster.llm import chat, licences
 
@@ -35,15 +36,20 @@ def test_only_maximal_conversations_are_rendered(spark, monkeypatch):
     assert texts == want
 
 
+@lru_cache(None)
+def plain_pairs(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return set(zip(words, words[1:]))
+
+
 def plain_dice(a, b):
-    pairs = lambda t: {p for w in [re.findall(r"[^\W_]+", t.lower())] for p in zip(w, w[1:])}
-    a, b = pairs(a), pairs(b)
+    a, b = plain_pairs(a), plain_pairs(b)
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0
 
 
 def test_licences_match_plain_dice(spark):
     mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and len(t) > 200)
-    lines = [t for _, t in licences.TEMPLATES] + ["just prose under the sun", "Released under the MIT Licence", "licensed under the apache licence version 2 0",
+    lines = [t for _, t in licences.TEMPLATES if len(t) < 2000] + ["just prose under the sun", "Released under the MIT Licence", "licensed under the apache licence version 2 0",
                                                   "", "a", "the the the the the the"]
     rng = random.Random(1)
     rows = [(i, "\n".join(rng.choices(lines, k=3) + ["prose of no account " * rng.randint(1, 5)]), "x") for i in range(60)]
@@ -75,6 +81,17 @@ def test_licences_inside_longer_documents(spark):
     assert got[1, "MIT"] > 0.99 and got[2, "MIT"] == 1
 
 
+def test_full_texts_and_headers_are_told_apart(spark):
+    long = [(name, t) for name, t in licences.TEMPLATES if len(t) > 200]
+    assert {name for name, _ in licences.TEMPLATES} == {name for name, t in long}
+    rows = [(i, f"Notes on this and that.\n\n{t}\n\nMore notes.", None) for i, (_, t) in enumerate(long)]
+    own = "Use of these tables is free for members of the reading circle."  # a made-up licence
+    rows += [(1000, f"Mind this: {own}", None)]
+    found = licences.scan(spark.createDataFrame(rows, DOCS), [*licences.TEMPLATES, ("Circle", own)]).collect()
+    got = {(r.doc_id, r.licence) for r in found if r.dice > 0.99}
+    assert got == {(i, name) for i, (name, _) in enumerate(long)} | {(1000, "Circle")} and len(found) == len(got)
+
+
 def test_empty_tables(spark):
     assert chat.format_chats(spark.createDataFrame([], CHATS)).count() == 0
     assert licences.scan(spark.createDataFrame([], DOCS)).count() == 0
