@@ -26,6 +26,7 @@ from secmaster.llm.tables import open_folder, stored, with_part
 
 FILE_BYTES = 1 << 30  # of records before compression; a larger record stands alone
 CHUNK = 1 << 20
+TASK_BYTES = 64 << 20  # of compressed records that one task reads
 SPREAD = 16  # tasks that share the copies of one payload
 DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -195,8 +196,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(
                     (path, target, records, error), (pa.string(), pa.string(), pa.int64(), pa.string()))], names=["path", "target", "records", "error"])
 
-    paths = archives.select("path").where("path IS NOT NULL").distinct()
-    return stored(paths.mapInArrow(run, "path string, target string, records long, error string"), "normalised")
+    paths = stored(archives.select("path").where("path IS NOT NULL").distinct(), "archive-paths")
+    return stored(paths.repartition(paths.count() or 1).mapInArrow(run, "path string, target string, records long, error string"), "normalised")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,4 +253,5 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
         yield batch_of(rows)
 
     places = index.select("path", "offset", "length")
-    return places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset").mapInArrow(run, RECORD)
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1  # the places are few bytes, what they name is not
+    return places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInArrow(run, RECORD)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmaster.llm import chat, embeddings, idfiles, licences, mixing, ngrams, packing, quality, repeats, simhash
+from secmaster.llm import alignment, chat, embeddings, idfiles, licences, mixing, ngrams, packing, quality, repeats, simhash
 from secmaster.session import scratch_dir
 
 
@@ -85,3 +85,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     return quality.judge(spark.read.parquet(f"{folder}/documents.parquet")).drop("part", "boilerplate")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers meet in each document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(spark.read.parquet(f"{folder}/documents.parquet"), *paths, with_groups=False).drop("groups")
