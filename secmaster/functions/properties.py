@@ -38,9 +38,20 @@ def properties_variant_map(variant: Column) -> Column:
     return F.try_variant_get(variant, "$.properties", "map<string,variant>")
 
 
+def _without_exponent(text: Column) -> Column:
+    """Plain decimal form of a number with a fraction whose text is like 1.5E-7 or 1.23456785E7."""
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.?(\d*?)0*E(-?\d+)$", i)
+
+    digits, power = F.concat(part(2), part(3)), part(4).try_cast("int")
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(part(1), F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    return F.when(text.contains("E"), F.when(power < 0, small).otherwise(large)).otherwise(text)
+
+
 def _number_text(value: Column) -> Column:
     # Decimals are exact as text; doubles over 2^53 are whole and print without an exponent.
-    text = value.cast("string")
+    text = _without_exponent(value.cast("string"))
     as_double = F.try_variant_get(value, "$", "double")
     whole = F.when(F.schema_of_variant(value).startswith("DECIMAL"), text.rlike(r"^-?\d+(\.0*)?$")).otherwise(as_double == F.rint(as_double))
     digits = F.coalesce(F.try_variant_get(value, "$", "decimal(38,0)").cast("string"),

@@ -113,7 +113,11 @@ def to_records(events: DataFrame, topic: str, class_name: str, service: str, app
 
 
 def with_envelope(records: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed VARIANT) and ``valid`` (value is a JSON object)."""
+    """Add ``_v`` (the parsed VARIANT) and ``valid`` (value is a JSON object).
+
+    A key that an object repeats has its last value; the session is set to accept such objects.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = parse_envelope(F.col("value"))
     return records.withColumn("_v", v).withColumn("valid", is_object(F.col("_v")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from secmaster import schemas
-from secmaster.functions.bcp import INFERRED_TYPES, fields_of, fits_type, records_of_line, typed_field
+from secmaster.functions.bcp import INFERRED_TYPES, ROW_TERMINATOR, fields_of, fits_type, records_of_line, typed_field
 from secmaster.functions.names import extract_table_of_member, stem_of, table_of_name
 from secmaster.operators.tickers import materialized_broadcast
 
@@ -50,6 +50,14 @@ def member_headers(records: DataFrame) -> DataFrame:
                         F.col("h.seq").alias("header_seq"), F.col("h.record").alias("header"))
 
 
+def headers_of_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`member_headers`, from lines: only the first line with a record is split, not the whole text."""
+    filled = lines.filter(F.replace("value", F.lit(ROW_TERMINATOR), F.lit("")) != "")
+    first = filled.groupBy(*MEMBER_KEY).agg(F.min(F.struct("line_no", "value")).alias("h"))
+    return first.select(*MEMBER_KEY, F.col("h.line_no").alias("header_line"), F.lit(1).alias("header_seq"),
+                        records_of_line(F.col("h.value"))[0].alias("header"))
+
+
 def data_records(records: DataFrame, max_broadcast_rows: int = HEADER_BROADCAST_MAX_ROWS,
                  headers: DataFrame | None = None) -> DataFrame:
     """Records other than headers, each with its member's header fields and both field counts.
@@ -141,7 +149,11 @@ def parse_extract(records: DataFrame, schema: T.StructType,
     ``(archive, member, line_no, seq, expected, found, record)``. Columns
     named in ``carry`` are kept on both outputs.
     """
-    recs = data_records(records, max_broadcast_rows, headers)
+    return typed_records(data_records(records, max_broadcast_rows, headers), schema, carry)
+
+
+def typed_records(recs: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The two outputs of :func:`parse_extract` from records that are already split into fields."""
     good = recs.filter(F.col("expected") == F.col("found"))
     bad = recs.filter(F.col("expected") != F.col("found")).select(
         *carry, *MEMBER_KEY, "line_no", "seq", "expected", "found", "record")

@@ -68,25 +68,26 @@ def parse_deliveries(lines: DataFrame, members: DataFrame,
     """Typed core tables of the given delivery members, keyed by delivery, and their quarantine.
 
     The member list is stored once and broadcast when its row count is
-    within bounds; the headers of all members are found in one pass and
-    stored. Each table then reads only its own lines (the member-name prefix
-    is a filter the Parquet scan can use). Records of the wrong width are
-    set aside with file and line.
+    within bounds. All text is split into fields once and the records are
+    stored by table, so the typed tables and the quarantine read only their
+    own, however often they are used. Records of the wrong width are set
+    aside with file and line.
     """
     stored = reliable_checkpoint(members)
     small = stored.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     tagging = F.broadcast(stored) if small else stored
     wanted = F.lit(False)
-    for extract in schemas.VIEW_OF_EXTRACT:
+    for extract in schemas.VIEW_OF_EXTRACT:  # a filter on member names that the scan can use
         wanted = wanted | F.col("member").startswith(f"{extract}_")
-    all_records = X.read_bcp_records(lines.filter(wanted).join(tagging, X.MEMBER_KEY, "inner"))
-    headers = T.materialized_broadcast(X.member_headers(all_records), max_broadcast_rows)
+    own = lines.filter(wanted).join(tagging, X.MEMBER_KEY, "inner")
+    headers = T.materialized_broadcast(X.headers_of_lines(own), max_broadcast_rows)
+    fields = X.data_records(X.read_bcp_records(own), headers=headers).drop("header", "header_line", "header_seq")
+    path = scratch_dir(lines.sparkSession, "records")
+    fields.write.partitionBy("table_name").parquet(path)
+    records = lines.sparkSession.read.schema(fields.schema).parquet(path)
     tables, quarantined = {}, None
     for extract, view in schemas.VIEW_OF_EXTRACT.items():
-        own_lines = lines.filter(F.col("member").startswith(f"{extract}_"))
-        own_members = tagging.filter(F.col("table_name") == extract).drop("table_name")
-        records = X.read_bcp_records(own_lines.join(own_members, X.MEMBER_KEY, "inner"))
-        typed, bad = X.parse_extract(records, schemas.declared_schema(extract), carry=DELIVERY, headers=headers)
+        typed, bad = X.typed_records(records.filter(F.col("table_name") == extract), schemas.declared_schema(extract), DELIVERY)
         tables[view] = typed
         bad = bad.withColumn("table_name", F.lit(extract))
         quarantined = bad if quarantined is None else quarantined.unionByName(bad)
@@ -131,13 +132,15 @@ def run_backfill(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_
     """Write one snapshot partition per complete delivery under ``out_dir``.
 
     A restart skips deliveries whose partition already exists; the new ones
-    are appended in a single job, committed atomically by Spark.
+    are appended in a single job, committed atomically by Spark. Records of
+    the wrong width go to ``<out_dir>.quarantine`` with their file and line.
     """
     members = complete_deliveries(listing, lines)
     done = deliveries_done(spark, out_dir)
     if done is not None:
         members = members.join(done, DELIVERY, "left_anti")
-    tables, _quarantined = parse_deliveries(lines, members)
+    tables, quarantined = parse_deliveries(lines, members)
+    quarantined.write.mode("append").parquet(f"{out_dir.rstrip('/')}.quarantine")
     build_tickers(tables).write.mode("append").partitionBy(*DELIVERY).parquet(out_dir)
     members.select(*DELIVERY).distinct().write.mode("append").parquet(_built_record(out_dir))
     return out_dir
@@ -304,7 +307,8 @@ def newest_delivery_tickers_of(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, day = newest
     archives = {r["table_name"]: r["archive_path"] for r in archives_of(listing, folder, day).collect()}
     as_of = dt.datetime(day.year, day.month, day.day, AS_OF_HOUR, tzinfo=dt.timezone.utc)
-    tickers, _quarantined = ticker_table_from_extracts(lines, archives, as_of)
+    tickers, quarantined = ticker_table_from_extracts(lines, archives, as_of)
+    quarantined.write.parquet(scratch_dir(spark, "quarantine"))
     return tickers
 
 

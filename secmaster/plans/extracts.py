@@ -120,10 +120,11 @@ def _member_lines(lines: DataFrame, key: tuple[str, str] | None) -> DataFrame:
 
 
 def quote_extract_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first quote member, typed with the declared quote schema (malformed records set aside)."""
+    """The first quote member, typed with the declared quote schema; malformed records go to a quarantine folder."""
     lines = lines_of(spark, base_dir)
-    typed, _quarantine = X.read_extract(_member_lines(lines, first_member(lines, "EANQUOTE")),
-                                        schemas.declared_schema("EANQUOTE"))
+    typed, quarantine = X.read_extract(_member_lines(lines, first_member(lines, "EANQUOTE")),
+                                       schemas.declared_schema("EANQUOTE"))
+    quarantine.write.parquet(scratch_dir(spark, "quarantine"))
     return typed
 
 

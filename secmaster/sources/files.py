@@ -10,6 +10,7 @@ Results are checkpointed so the side effects run once per call.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 import zipfile
@@ -19,6 +20,8 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from secmaster.session import checkpoint_dir, reliable_checkpoint
 
@@ -140,29 +143,31 @@ def _expand_one(archive: str, work_dir: str, dst_fs, dst_root: str) -> list[tupl
     return rejected + [(archive, name, posixpath.join(work_dir, name), size, None) for name, _, _, size in unpacked]
 
 
-def _expand(work_dir: str):
+def _expand(work_dir: str, apart: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dst_fs, dst_root = _fs_and_path(work_dir)
         dst_fs.create_dir(dst_root, recursive=True)
         for pdf in batches:
             rows = []
             for archive in pdf["archive"]:
-                rows += _expand_one(archive, work_dir, dst_fs, dst_root)
+                own = f"/{hashlib.sha256(archive.encode()).hexdigest()}" if apart else ""
+                rows += _expand_one(archive, work_dir + own, dst_fs, dst_root + own)
             yield pd.DataFrame(rows, columns=["archive", "member", "path", "bytes", "error"])
     return run
 
 
-def expand_archives(archives: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+def expand_archives(archives: DataFrame, work_dir: str, apart: bool = False) -> tuple[DataFrame, DataFrame]:
     """Unpack every member of each ZIP ``archive`` into ``work_dir``.
 
     Returns ``(members, problems)``: members ``(archive, member, path,
     bytes)`` with uncompressed sizes, and rejected member names or corrupt
     archives ``(archive, member, error)``. A name that is absolute or
-    contains ``..`` is never written; earlier copies are overwritten.
+    contains ``..`` is never written; earlier copies are overwritten. With ``apart``, each archive's members get a
+    folder of their own, so that archives may hold members of the same name.
     """
     checkpoint_dir(archives.sparkSession)
     spread = archives.select("archive").repartition(_tasks(archives), "archive")
-    result = reliable_checkpoint(spread.mapInPandas(_expand(work_dir), _MEMBERS))
+    result = reliable_checkpoint(spread.mapInPandas(_expand(work_dir, apart), _MEMBERS))
     members = result.filter(F.col("error").isNull()).select("archive", "member", "path", "bytes")
     problems = result.filter(F.col("error").isNotNull()).select("archive", "member", "error")
     return members, problems
@@ -189,8 +194,17 @@ def read_extract_files(spark: SparkSession, members: DataFrame) -> DataFrame:
     paths = [r["path"] for r in members.select("path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "archive string, member string, line_no bigint, value string")
+    return _numbered_lines(spark.read.text(paths), members)
+
+
+def read_extract_folder(spark: SparkSession, members: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`read_extract_files`, for any number of ``members`` that were all expanded into ``folder``."""
+    return _numbered_lines(spark.read.option("recursiveFileLookup", True).text(folder), members)
+
+
+def _numbered_lines(text: DataFrame, members: DataFrame) -> DataFrame:
     from pyspark.sql import Window
-    text = spark.read.text(paths).select(
+    text = text.select(
         "value", _read_path().alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
     blocks = text.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
@@ -224,3 +238,22 @@ def read_bcp_files(spark: SparkSession, paths: Sequence[str], framing: str = "li
         record = normalise_line(F.regexp_replace(F.col("value"), r"^[\r\n]+", ""))
         return text.select("file", record.alias("record")).filter(F.col("record") != "")
     raise ValueError(f"unknown framing: {framing}")
+
+
+def write_empty_tables(folders: DataFrame, schema: StructType) -> None:
+    """Put a Parquet file without rows into each folder ``path`` that holds none, so that it can be read as a table."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+        for pdf in batches:
+            for folder in pdf["path"]:
+                filesystem, path = _fs_and_path(folder)
+                held = filesystem.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+                if not any(info.base_name.endswith(".parquet") for info in held):
+                    filesystem.create_dir(path, recursive=True)
+                    pq.write_table(arrow.empty_table(), f"{path}/part-empty.parquet", filesystem=filesystem)
+            yield pdf.iloc[:0]
+
+    folders.select("path").repartition(_tasks(folders), "path").mapInPandas(run, "path string").count()

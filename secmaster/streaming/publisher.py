@@ -55,7 +55,7 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = current_snapshot(spark, db, table, location_prefix)
-        fresh = E.distinct_records(batch)
+        fresh = batch.dropDuplicates()  # redelivered copies are identical
         if current is not None and current[0] is not None:
             key = F.struct("snapshot_time", "location")
             fresh = fresh.filter(key > F.struct(F.lit(current[0]).alias("snapshot_time"),
@@ -85,3 +85,44 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def table_of_feed(feed: str) -> str:
+    """Name of the table that publishes a feed's tickers."""
+    return f"tickers_{feed}"
+
+
+def publish_feeds_on_ready(records: DataFrame, db: str, checkpoint: str, db_location: str | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the table of every feed on its newest announced snapshot.
+
+    A snapshot's path ends in ``feed=<name>/snapshot=<stamped name>`` and belongs to the table
+    ``tickers_<name>``. Tables only move to later snapshots (by stamp), and only to ones that can be read; of several in a
+    batch the newest such is taken.
+    """
+    announced = E.ready_announcements(records).withColumn("feed", F.regexp_extract("location", "/feed=([A-Za-z0-9_]+)/snapshot=[^/]+$", 1))
+
+    def stamp(location: str) -> str:
+        return location[-len("yyyyMMdd-HHmmss.parquet"):]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark, settled = batch.sparkSession, set()
+        newest_first = (batch.where("feed <> ''").select("feed", "location", "snapshot_time").distinct()
+                        .orderBy("feed", F.desc("snapshot_time"), F.desc("location")))
+        for row in newest_first.toLocalIterator():
+            if row["feed"] in settled:
+                continue
+            table = table_of_feed(row["feed"])
+            current = catalog.table_location(spark, db, table)
+            if current is None or stamp(row["location"]) > stamp(current):
+                try:
+                    if current is None:
+                        catalog.publish_table(spark, db, table, row["location"], db_location)
+                    else:
+                        catalog.repoint_table(spark, db, table, row["location"])
+                except catalog.InvalidSnapshotPath:
+                    continue  # the next older one may do
+            settled.add(row["feed"])
+
+    writer = announced.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -33,6 +33,13 @@ def test_property_values_as_text(spark):
     assert got == {"a": "12345678901234567.5", "b": "1" + "0" * 40, "c": "1,2,3", "d": "4", "e": "0.25", "f": "1,2,x"}
 
 
+def test_numbers_have_no_exponent_and_repeated_keys_are_accepted(spark):
+    value = '{"event_type":"ready","properties":{"a":1e-7,"b":-1.25e-3,"c":1.23456785e7,"d":0.0000001,"e":2.50,"f":-2.5e0,"g":[1e-7,"4.0"],"h":1,"h":2}}'
+    assert E.decode_events(records(spark, [value, '{"a":1,"a":2}'])).where("valid").count() == 2
+    got = E.ready_only(records(spark, [value])).first().properties
+    assert got == {"a": "0.0000001", "b": "-0.00125", "c": "12345678.5", "d": "0.0000001", "e": "2.5", "f": "-2.5", "g": "0.0000001,4.0", "h": "2"}
+
+
 def test_streams_start_at_the_first_record():
     assert topics.kafka_options({"subscribe": "t"})["startingOffsets"] == "earliest"
     assert topics.kafka_options({"startingOffsets": "latest"})["startingOffsets"] == "latest"
