@@ -9,9 +9,11 @@ token pairs, so counts of the whole corpus are exchanged per chunk and pair, not
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 
 from secmaster.llm.tables import slices, stored, text_bytes
 
-CHUNK_BYTES = 8 << 20  # of text; a longer text is a chunk of its own
+CHUNK_BYTES = 3 << 19  # of text; a longer text is a chunk of its own
 LANE = 512  # tokens after which a long text gets a further pointer pair
-CACHED_UNITS = 400_000
-NO_TEXT = np.uint32(2**32 - 1)  # stands for a unit whose tokens don't give its bytes
+CACHED_UNITS = 200_000
+LONG_UNIT = 200
+NO_TEXT = 2**32 - 1  # stands for a unit whose tokens don't give its bytes
 
 _UNIT = re.compile(r"(?<=\S) ")
 _PROBE = " Some words  of the probe,\n it's \t 12.5% été  日本  \n\n end of the  line "
@@ -35,38 +38,43 @@ _DOCUMENT = pa.struct([("id", pa.int64()), *((n, pa.int64()) for n in ("n_a", "n
                        ("groups_sha256", pa.string()), ("groups", pa.string())])
 
 
-def _byte_level(definition: bytes) -> tuple[Callable[[str], list[int]], list[bytes]]:
+def _byte_level(definition: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """Encoder and token bytes of a byte-level tokenizer file, whose entries write each byte as a character."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    blank = next(c for c, b in value.items() if b == 32)
+    written = {b: c for c, b in value.items()}
     entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    model, marks = tokenizer.model, {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",")}
+    model, marks = tokenizer.model, {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",", "\n")}
 
     def encode(text: str) -> list[int]:
-        word = text[:-1] if text[-1:] in marks else text
-        if word.isascii() and word.isalpha():  # one piece to the model, and the mark another
-            return [t.id for t in model.tokenize(blank + word)] + marks[text[len(word):]]
-        return tokenizer.encode(" " + text, add_special_tokens=False).ids
+        ids, before = [], written[32]
+        for line in text.split("\n"):  # words of Latin letters are one piece to the model, marks and line ends are others
+            word = line[:-1] if line[-1:] in marks else line
+            if not word.isalpha() or max(word) >= "\u0250":
+                return tokenizer.encode(" " + text, add_special_tokens=False).ids
+            ids += marks["\n" if ids else ""]
+            ids += [t.id for t in model.tokenize(before + word.encode().decode("latin-1").translate(written))] + marks[line[len(word):]]
+            before = ""
+        return ids
 
-    return encode, [bytes(value.get(c, 0) for c in e) for e in entries]
+    return (lambda texts: [*map(encode, texts)]), [bytes(value.get(c, 0) for c in e) for e in entries]
 
 
-def _pieces(model: bytes) -> tuple[Callable[[str], list[int]], list[bytes]]:
+def _pieces(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """Encoder and token bytes of a sentencepiece model that adds the leading blank itself."""
     from sentencepiece import SentencePieceProcessor
     pieces = SentencePieceProcessor(model_proto=model)
     texts = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
              for i, p in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
     blank = [pieces.piece_to_id("▁")]
-    return (lambda text: pieces.encode(text) if text else blank), texts
+    return (lambda units: [ids or blank for ids in pieces.encode(units, num_threads=1)]), texts
 
 
 class Units(dict):
-    """Token ids of units of text, as little-endian 32-bit integers, encoded when first asked for.
+    """Token ids of units of text, as native 32-bit integers.
 
     A unit is a word with the white space before it, less one blank. Units can be encoded one by one if no token has a
     blank after another character, and a probe agrees; otherwise a text is one unit.
@@ -75,19 +83,23 @@ class Units(dict):
     def __init__(self, source: bytes):
         super().__init__()
         self.encode, self.texts = (_byte_level if source.lstrip()[:1] == b"{" else _pieces)(source)
-        self.sizes = np.array([*map(len, self.texts)], np.int64)
-        apart = [i for unit in _UNIT.split(_PROBE) for i in self.encode(unit)]
-        self.by_unit = apart == self.encode(_PROBE) and not any(re.search(r"\S ", t.decode(errors="ignore")) for t in self.texts)
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = self.encode(unit)
-        whole = b"".join([self.texts[i] for i in ids]) == b" " + unit.encode()
-        packed = np.array(ids if whole else [NO_TEXT], "<u4").tobytes()
-        if len(unit) < 200:
-            if len(self) >= CACHED_UNITS:
-                self.clear()
-            self[unit] = packed
-        return packed
+        self.sizes, self.long = np.array([*map(len, self.texts)], np.int64), []
+        apart = [i for ids in self.encode(_UNIT.split(_PROBE)) for i in ids]
+        self.by_unit = apart == self.encode([_PROBE])[0] and not any(re.search(r"\S ", t.decode(errors="ignore")) for t in self.texts)
+
+    def learn(self, units: set[str]) -> None:
+        """Encode those of ``units`` that are not known; known ones are given up when they become too many."""
+        for unit in self.long:
+            self.pop(unit, None)
+        new = units.difference(self)
+        if len(self) + len(new) > CACHED_UNITS:
+            self.clear()
+            new = units
+        new, texts = list(new), self.texts
+        for unit, ids in zip(new, self.encode(new)):
+            whole = b"".join([texts[i] for i in ids]) == b" " + unit.encode()
+            self[unit] = array("I", ids if whole else [NO_TEXT]).tobytes()
+        self.long = [unit for unit in new if len(unit) > LONG_UNIT]
 
 
 @lru_cache(4)
@@ -117,8 +129,8 @@ def merge(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray, sizes: np.
 
     ``ends`` are the tokens' ends in the bytes of all texts together; ``starts`` and ``sizes`` are those of the texts in A.
     """
-    i, j = _lanes(starts, sizes, ends_a, ends_b)
-    stop = np.append(i[1:], len(ends_a))
+    i, j = (p.astype(np.int32) for p in _lanes(starts, sizes, ends_a, ends_b))
+    stop = np.append(i[1:], np.int32(len(ends_a)))
     cut_a, cut_b = np.zeros(len(ends_a), bool), np.zeros(len(ends_b), bool)
     links_a, links_b = [i[:0]], [j[:0]]
     while len(i):
@@ -156,10 +168,13 @@ def _group_texts(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndar
 
 def _chunk(number: int, ids: pa.Array, texts: list[str | None], first: Units, second: Units, with_groups: bool) -> tuple:
     """Align the texts of one chunk: its distinct pairs, their links, each link's pair in order of text, and the texts."""
-    tokens = []
-    for units in (first, second):
-        split = _UNIT.split if units.by_unit else lambda text: [text]
-        tokens.append([np.frombuffer(b"".join(map(units.__getitem__, split(t))) if t else b"", "<u4") for t in texts])
+    split, tokens = _UNIT.split if first.by_unit and second.by_unit else lambda text: [text], []
+    parts = [split(t) if t else [] for t in texts]
+    units = set(chain.from_iterable(parts))
+    for side in (first, second):
+        side.learn(units)
+        tokens.append([np.frombuffer(b"".join(map(side.__getitem__, p)), np.uint32) for p in parts])
+    del parts, units
     whole = [not ((a == NO_TEXT).any() or (b == NO_TEXT).any()) for a, b in zip(*tokens)]
     tokens = [[t if ok else t[:0] for t, ok in zip(side, whole)] for side in tokens]
     n_a, n_b = (np.array([*map(len, side)], np.int64) for side in tokens)
