@@ -516,7 +516,7 @@ WITH b AS ({BACKFILL_TICKERS_SQL}),
 present AS (SELECT DISTINCT * FROM b),
 days AS (SELECT folder, run_date, row_number() OVER (PARTITION BY folder ORDER BY run_date) AS day_no,
                 lead(run_date) OVER (PARTITION BY folder ORDER BY run_date) AS next_day
-         FROM (SELECT DISTINCT folder, run_date FROM b)),
+         FROM (SELECT DISTINCT folder, run_date FROM ({DELIVERY_LINEAGE_SQL}))),
 n AS (SELECT p.*, d.day_no, d.next_day,
              d.day_no - row_number() OVER (PARTITION BY p.folder, {', '.join('p.' + c for c in schemas.TICKER_COLUMNS)}
                                            ORDER BY p.run_date) AS island

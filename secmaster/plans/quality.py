@@ -10,6 +10,7 @@ from secmaster.operators import resolution as R
 from secmaster.operators import tickers as T
 from secmaster.plans.events import READY_ANNOUNCEMENTS_SQL
 from secmaster.plans.tickers import DEFAULT_AS_OF, market_names_sql, ticker_table_sql
+from secmaster.session import reliable_checkpoint, scratch_dir
 from secmaster.sources.tables import read_extract_tables, read_table
 
 # The earlier instant of the default comparison window.
@@ -237,10 +238,11 @@ INSTRUMENT_PREFERRED_RESOLUTION_SQL = preferred_resolution_sql("instrument", "In
 
 def ticker_history_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of ticker rows over every complete delivery of the listing."""
-    from secmaster.plans.daily import ticker_backfill
-    daily, _quarantined = ticker_backfill(read_table(spark, base_dir, "landing_files"),
-                                          read_table(spark, base_dir, "extract_lines"))
-    return H.ticker_history(daily)
+    from secmaster.plans import daily
+    listing, lines = read_table(spark, base_dir, "landing_files"), read_table(spark, base_dir, "extract_lines")
+    members = reliable_checkpoint(daily.complete_deliveries(listing, lines))
+    tables, _quarantined = daily.parse_deliveries(lines, members)
+    return H.ticker_history(daily.build_tickers(tables), deliveries=members)
 
 
 def snapshot_retention_of(spark: SparkSession, base_dir: str, keep_newest: int = 5) -> DataFrame:
@@ -299,3 +301,26 @@ p AS (
   FROM s WINDOW w AS (PARTITION BY folder, QuoteID ORDER BY run_date))
 SELECT folder, QuoteID, run_date, previous_date, old_symbols, new_symbols FROM p WHERE old_symbols <> new_symbols
 """
+
+
+def restated_tickers_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all stored snapshots anew with corrected market names, keep the old ones, and read the new ones back."""
+    out = scratch_dir(spark, "restated")
+    restated = H.restate_market_names(read_table(spark, base_dir, "snapshot_tickers"), read_table(spark, base_dir, "market_identifier"),
+                                      read_table(spark, base_dir, "source_name"))
+    restated.write.partitionBy("folder", "run_date").parquet(out)
+    return spark.read.schema(restated.schema).parquet(out).select(*restated.columns)
+
+
+RESTATE_MARKET_NAMES_SQL = """
+WITH l AS (SELECT DISTINCT * EXCLUDE (SourceName) FROM snapshot_tickers),
+m AS (SELECT DISTINCT d.run_date, i.IdentifierValue, n.SourceName
+      FROM (SELECT DISTINCT run_date FROM snapshot_tickers) d
+      JOIN market_identifier i ON i.EffectiveFrom <= timezone('UTC', CAST(d.run_date AS TIMESTAMP) + INTERVAL 12 HOUR)
+                              AND timezone('UTC', CAST(d.run_date AS TIMESTAMP) + INTERVAL 12 HOUR) < i.EffectiveTo
+      JOIN source_name n ON n.SourceID = i.IdentifierEntityID
+      WHERE i.IdentifierTypeID = 320556
+        AND translate(n.NameType, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') = 'SHORT NAME')
+SELECT l.folder, l.run_date, OrganizationID, InstrumentID, QuoteID, TickerSymbol, MIC, OrgMainQuoteId, InstrumentMainQuoteId, AssetState, m.SourceName
+FROM l LEFT JOIN m ON m.run_date = l.run_date AND m.IdentifierValue = l.MIC
+"""
