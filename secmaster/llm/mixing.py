@@ -21,6 +21,8 @@ LABELLED_TASKS = 64  # among which these are spread
 WORD_BUCKETS = 1 << 16
 LEAST_EVIDENCE = 2.5  # a word tells domains apart only beyond this log ratio; others would add noise
 MIN_DOCUMENTS = 10  # labelled documents that must have a word
+CALIBRATING = 4  # one labelled document in so many is kept from learning and shows what scores are worth
+MARGINS = (1.0, 3.0, 6.0, 12.0)  # leads of the best domain's score over the next that are told apart
 MAX_STEPS = 40
 TOLERANCE = 1e-3
 
@@ -42,14 +44,27 @@ def _features(documents: DataFrame, text: Column, telling: Column | None = None)
     return once(df, {"words": F.array_distinct(F.transform(found, _bucket)), "tokens": F.size("_all").cast("double")}).drop("_all", "_marks")
 
 
-def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[float, list[float]]]:
+Model = dict[str, tuple[float, list[float]]]
+
+
+def _sample(labelled: DataFrame, domains: list[str]) -> DataFrame:
+    """Up to ``MAX_LABELLED`` labelled texts as domain, tokens, words and held, which marks those kept from learning."""
+    by_hash = F.xxhash64("text")
+    sample = labelled.where(F.col("domain").isin(domains)).orderBy(by_hash).limit(MAX_LABELLED).repartition(LABELLED_TASKS)
+    sample = sample.select("domain", (F.pmod(F.xxhash64(F.lit("held"), "text"), F.lit(CALIBRATING)) == 0).alias("held"), F.coalesce("text", F.lit("")).alias("text"))
+    return stored(_features(sample, F.col("text")).drop("text"), "labelled")
+
+
+def learn_domains(labelled: DataFrame, domains: list[str]) -> Model:
     """Weights per domain from (text, domain): a base score and one weight per word bucket.
 
     A naive Bayes model of which words a document has and lacks, each domain against the
     rest. Only sums per domain and bucket reach the driver.
     """
-    sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("text")).limit(MAX_LABELLED).repartition(LABELLED_TASKS)
-    sample = stored(_features(sample.select("domain", F.coalesce("text", F.lit("")).alias("text")), F.col("text")).drop("text"), "labelled")
+    return _learn(_sample(labelled, domains), domains)
+
+
+def _learn(sample: DataFrame, domains: list[str]) -> Model:
     documents = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     seen = sample.select("domain", F.explode("words").alias("word")).groupBy("domain", "word").count()
     counts = {d: [0] * WORD_BUCKETS for d in domains}
@@ -72,22 +87,54 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[fl
     return model
 
 
-def posteriors(documents: DataFrame, model: dict[str, tuple[float, list[float]]], text_col: str = "text") -> DataFrame:
-    """Add tokens (words) and p, an array with each domain's probability, in the model's order."""
-    def constant(values: list, kind: str) -> Column:
-        return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")  # folded by the optimizer
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")  # folded by the optimizer
 
-    telling = constant([any(by_domain) for by_domain in zip(*(weights for _, weights in model.values()))], "boolean")
-    df = _features(documents, F.coalesce(text_col, F.lit("")), telling).withColumnRenamed("words", "_words")
 
+def _scored(df: DataFrame, model: Model) -> DataFrame:
+    """Add _scores by domain, from the buckets in ``words``, and _bin, the best domain with how far it leads."""
     def score(prior: float, weights: list[float]) -> Column:
-        table = constant(weights, "double")
-        return F.aggregate("_words", F.lit(prior), lambda total, word: total + F.get(table, word))
+        table = _constant(weights, "double")
+        return F.aggregate("words", F.lit(prior), lambda total, word: total + F.get(table, word))
 
     df = once(df, {"_scores": F.array(*(score(*m) for m in model.values()))})
-    df = once(df, {"_odds": F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))})
-    df = once(df, {"_total": F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)})
-    return once(df, {"p": F.transform("_odds", lambda x: x / F.col("_total"))}).drop("_words", "_scores", "_odds", "_total")
+    in_order = F.sort_array("_scores", asc=False)
+    lead = F.coalesce(F.get(in_order, 0) - F.get(in_order, 1), F.lit(0.0))
+    steps = sum((lead > m).cast("int") for m in MARGINS)
+    return df.withColumn("_bin", ((F.array_position("_scores", F.array_max("_scores")) - 1) * (len(MARGINS) + 1) + steps).cast("int"))
+
+
+def calibrate(held: DataFrame, model: Model) -> list[list[float]]:
+    """Shares of the domains' tokens per bin of scores, among labelled documents that the model hasn't learned from.
+
+    A bin's shares lean on those of all bins by the weight of one document.
+    """
+    domains, bins = list(model), [[0.0] * len(model) for _ in range(len(model) * (len(MARGINS) + 1))]
+    found = _scored(held, model).groupBy("_bin", "domain").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")).collect()
+    for row in found:
+        bins[row["_bin"]][domains.index(row["domain"])] = row["tokens"]
+    whole, documents = [sum(by_domain) for by_domain in zip(*bins)], sum(row["n"] for row in found)
+    size = sum(whole)
+    overall = [w / size for w in whole] if size else [1 / len(domains)] * len(domains)
+    one = size / documents if size else 1.0
+    return [[(t + one * o) / (sum(tokens) + one) for t, o in zip(tokens, overall)] for tokens in bins]
+
+
+def posteriors(documents: DataFrame, model: Model, text_col: str = "text", shares: list[list[float]] | None = None) -> DataFrame:
+    """Add tokens (words) and p, an array with each domain's probability, in the model's order.
+
+    With ``shares`` from ``calibrate``, p is what labelled documents with such scores were; the model's own
+    probabilities are too sure of themselves to add up to a corpus's domains.
+    """
+    telling = _constant([any(by_domain) for by_domain in zip(*(weights for _, weights in model.values()))], "boolean")
+    df = _scored(_features(documents, F.coalesce(text_col, F.lit("")), telling), model)
+    if shares:
+        df = once(df, {"p": F.get(_constant(shares, "array<double>"), F.col("_bin"))})
+    else:
+        df = once(df, {"_odds": F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))})
+        df = once(df, {"_total": F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)})
+        df = once(df, {"p": F.transform("_odds", lambda x: x / F.col("_total"))})
+    return df.drop("words", "_scores", "_bin", "_odds", "_total")
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -139,18 +186,20 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], id
 
 
 def _mix(documents, labelled, weights, id_col, text_col):
-    model = learn_domains(labelled, list(weights))
+    sample = _sample(labelled, list(weights))
+    model = _learn(sample.where(~F.col("held")), list(weights))
+    shares = calibrate(sample.where("held"), model)
     rows = documents.select(F.col(id_col), F.col(text_col).alias("_text"))
-    facts = stored(posteriors(rows, model, "_text").select(id_col, "tokens", "p"), "domains")
+    facts = stored(posteriors(rows, model, "_text", shares).select(id_col, "tokens", "p"), "domains")
     whole = sum(weights.values()) or 1.0
     rate, _ = fit_rates(facts, [w / whole for w in weights.values()])
-    return _decided(facts, rate, id_col), model, rate
+    return _decided(facts, rate, id_col), model, shares, rate
 
 
 def mixed_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """The documents, each repeated or left out as ``mix`` decides; the columns stay the same."""
-    _, model, rate = _mix(documents, labelled, weights, id_col, text_col)
+    _, model, shares, rate = _mix(documents, labelled, weights, id_col, text_col)
     rows = documents.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"), F.col(id_col).alias("_id"))
-    decided = _decided(posteriors(rows, model, "_text"), rate, "_id").where("copies > 0")
+    decided = _decided(posteriors(rows, model, "_text", shares), rate, "_id").where("copies > 0")
     return decided.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

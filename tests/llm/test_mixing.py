@@ -59,3 +59,20 @@ def test_nothing_known_or_empty(spark):
     none = spark.createDataFrame([], "text string, domain string")
     assert mixing.mix(spark.createDataFrame([], SCHEMA), none, DOMAINS).count() == 0
     assert mixing.mix(spark.createDataFrame([(1, "a b", None)], SCHEMA), none, {"good": 1.0}).first().copies >= 1
+
+
+def test_true_shares_meet_targets_when_domains_overlap(spark):
+    rng, domains = random.Random(11), {"good": 0.7, "poor": 0.3}  # made-up texts of which some could be either
+
+    def document(i):
+        domain = "poor" if rng.random() < 0.15 else "good"
+        marked = rng.random() < (0.7 if domain == "poor" else 0.02)
+        return i, " ".join([*rng.choices([f"w{n}" for n in range(50)], k=60), *(["CHEAP"] if marked else [])]), domain
+
+    labelled = spark.createDataFrame([document(i)[1:] for i in range(3000)], "text string, domain string")
+    rows = [document(i) for i in range(3000)]
+    truth = {i: d for i, _, d in rows}
+    used = {"good": 0.0, "poor": 0.0}
+    for r in mixing.mix(spark.createDataFrame([(i, t, "x") for i, t, _ in rows], SCHEMA), labelled, domains).collect():
+        used[truth[r["doc_id"]]] += r["tokens"] * r[3]
+    assert abs(used["poor"] / sum(used.values()) - 0.3) < 0.03
