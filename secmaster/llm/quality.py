@@ -94,10 +94,11 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def apply_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The documents that are kept, without their boilerplate lines; the columns stay the same."""
-    verdicts = judge(documents, id_col, text_col, host_col).where("kept").select(
-        F.col(id_col).alias("_i"), F.col("part").alias("_q"), "boilerplate")
-    numbered = with_part(documents, id_col, text_col, "_part")
-    kept = numbered.join(verdicts, numbered[id_col].eqNullSafe(F.col("_i")) & (F.col("_part") == F.col("_q")))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
+    verdicts = judge(rows.drop("row"), "id", "text", "host").where("kept").select(F.col("id").alias("_i"), F.col("part").alias("_p"), "boilerplate")
+    numbered = with_part(rows.drop("host"), "id", "text", "part")
+    kept = numbered.join(verdicts, F.col("id").eqNullSafe(F.col("_i")) & (F.col("part") == F.col("_p")))
     wanted = lambda line: ~F.array_contains("boilerplate", F.xxhash64(F.lower(F.array_join(words_of(line), " "))))
-    cleaned = F.array_join(F.filter(F.split(text_col, "\n"), wanted), "\n")
-    return kept.withColumn(text_col, F.when(F.col("boilerplate").isNull(), F.col(text_col)).otherwise(cleaned)).select(documents.columns)
+    cleaned = F.array_join(F.filter(F.split("text", "\n"), wanted), "\n")
+    text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(cleaned)
+    return kept.select(*((text if c == text_col else F.col("row").getField(c)).alias(c) for c in documents.columns))

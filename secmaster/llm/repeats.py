@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from secmaster.llm.tables import slices, stored, text_bytes, whole_groups, with_part
 
@@ -268,10 +269,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], batch["other"], *columns],
                                                  names=["id", "part", "other", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    other = rows.schema["other"].dataType.simpleString()
-    return (_of_rows(rows, ranges, "left")
-            .mapInArrow(run, f"id long, part long, other {other}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-            .withColumnRenamed("id", id_col))
+    found = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    schema = StructType([*(rows.schema[c] for c in ("id", "part", "other")), *found])
+    return _of_rows(rows, ranges, "left").mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -280,10 +280,10 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Characters that a removed passage cut through go with it, and so do documents of which
     nothing but white space remains.
     """
-    columns = [c for c in documents.columns if c not in (id_col, text_col)]
-    left = remove_repeats(documents, id_col, text_col, length, carry=columns)
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    left = remove_repeats(rows, "id", "text", length, carry=["row"])
     # A cut character shows as the replacement character, which texts that are cut don't keep either.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = left.withColumn(text_col, F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
-    return (left.where(F.col("n_removed").eqNullSafe(0) | F.col(text_col).rlike(r"\S"))
-            .select(*(F.col(f"other.{c}").alias(c) if c in columns else F.col(c) for c in documents.columns)))
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    return (left.where(F.col("n_removed").eqNullSafe(0) | F.col("text").rlike(r"\S"))
+            .select(*((F.col("text") if c == text_col else F.col("other.row").getField(c)).alias(c) for c in documents.columns)))

@@ -120,8 +120,8 @@ def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_c
 
     Of rows that share this id, the first in order of text stays. Rows without an id all stay.
     """
-    groups = near_duplicates(documents, id_col, text_col, shingle, max_bits)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    numbered = with_part(documents, id_col, text_col, "_part")
-    kept = numbered.where("_part = 0").join(first, id_col, "left_semi")
-    return kept.unionByName(numbered.where(F.col(id_col).isNull())).select(documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    groups = near_duplicates(rows.drop("row"), "id", "text", shingle, max_bits)
+    first = groups.where("id = component_id").select("id").distinct()
+    kept = with_part(rows, "id", "text", "part").where("part = 0").join(first, "id", "left_semi")
+    return kept.select("row").unionByName(rows.where("id IS NULL").select("row")).select("row.*")
