@@ -23,24 +23,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                min_partitions: int = 200) -> dict[str, str]:
-    """Shuffle and scan settings for a job reading about ``input_bytes``.
-
-    The initial shuffle partition count is sized so each partition holds
-    about ``target_partition_bytes`` of input, so the largest stage fits in
-    executor memory without spilling. Adaptive execution then coalesces
-    small partitions toward the advisory size and splits skewed ones. Scans
-    split files at the same size.
-    """
-    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-    }
-
-
 def build_session(master: str | None = None, app_name: str = "secmaster",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
