@@ -1,18 +1,21 @@
-"""Language-model scores from a bigram trie in Elias-Fano levels that tasks map into memory.
+"""Language-model scores from an n-gram trie in Elias-Fano levels that tasks map into memory.
 
 A level is a sorted set of keys, each split in a slot and low bits. The slots' element
 counts are a monotone sequence kept in unary: slot s ends at the s-th zero bit. The first level has the
-words by hash; a word's rank is its id. The second has the pairs that occur, by context
-id and, relative to the context, by word id; beside each stands its smoothed probability, quantised.
-Levels are cut into buckets of consecutive keys, one folder of arrays each.
+words by hash; a word's rank is its id. Each further level has the word sequences that occur, one word longer:
+the slot is the position of the words before in the level above, the low bits are the last word's id, and beside
+each stands its smoothed probability, quantised. Levels are cut into buckets, one folder of arrays each. The
+successors of a sequence lie in the bucket that is numbered like its own; those of a very frequent one
+are dealt over buckets of their own by ranges of word ids.
 """
 
 from __future__ import annotations
 
 import io
 import uuid
+from collections import OrderedDict
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,9 @@ from pyspark.sql import functions as F
 from secmaster.llm.repeats import SpanHash
 from secmaster.llm.tables import open_folder, slices, stored, text_bytes, whole_groups
 
-PRIOR = 200.0  # weight, in tokens, of a word's own probability in its probability after a context
+PRIOR = 200.0  # weight, in tokens, of the probability after a shorter context in that after a longer one
 BUCKET = 1_000_000  # words, or training tokens, per bucket of a level, about
+CACHE_BYTES = 512 << 20  # arrays of buckets that a worker keeps open
 STEPS = 4096  # quantisation steps per power of ten
 END = np.uint64(0x6C62272E07BB0142)  # stands for the end of a text among word hashes
 
@@ -48,7 +52,7 @@ class Level:
         bits[slot + np.arange(len(slot))] = True
         bits = np.packbits(bits, bitorder="little").view("<u8")
         zeros = np.cumsum(64 - np.bitwise_count(bits), dtype=np.int64)
-        return {"bits": bits, "zeros": np.append(0, zeros[:-1]), "low": low, **beside}
+        return {"bits": bits, "zeros": np.append(0, zeros), "low": low, **beside}
 
     def _ends(self, slot: np.ndarray) -> np.ndarray:
         """Elements in slots up to ``slot``: the position of its zero bit, less the zeros before it."""
@@ -63,8 +67,9 @@ class Level:
 
     def find(self, slot: np.ndarray, low: np.ndarray) -> np.ndarray:
         """Position of each key, -1 where it is absent: a binary search inside its slot."""
-        end = self._ends(slot)
-        start = np.where(slot > 0, self._ends(np.maximum(slot - 1, 0)), 0)
+        inside = np.minimum(slot, self.zeros[-1] - 1)
+        end = np.where(slot == inside, self._ends(inside), 0)
+        start = np.where(slot > 0, self._ends(np.maximum(inside - 1, 0)), 0)
         out, open_ = np.full(len(slot), -1, np.int64), np.arange(len(slot))
         while len(open_ := open_[start[open_] < end[open_]]):
             middle = (start[open_] + end[open_]) >> 1
@@ -87,13 +92,25 @@ def _store(uri: str, arrays: dict[str, np.ndarray]) -> None:
         files.move(part, f"{path}/{name}.npy")
 
 
-@lru_cache(512)
-def _load(uri: str, names: tuple[str, ...]) -> dict[str, np.ndarray]:
+_held: OrderedDict[str, dict[str, np.ndarray]] = OrderedDict()
+
+
+def _load(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a bucket, mapped into memory where the shared folder is mounted, else read."""
+    if uri in _held:
+        _held.move_to_end(uri)
+        return _held[uri]
     files, path = open_folder(uri)
+    names = [f.path for f in files.get_file_info(pafs.FileSelector(path)) if f.extension == "npy"]
     if isinstance(files, pafs.LocalFileSystem):
-        return {n: np.load(f"{path}/{n}.npy", mmap_mode="r") for n in names}
-    return {n: np.load(io.BytesIO(files.open_input_file(f"{path}/{n}.npy").read())) for n in names}
+        arrays = {n: np.load(n, mmap_mode="r") for n in names}
+    else:
+        arrays = {n: np.load(io.BytesIO(files.open_input_file(n).read())) for n in names}
+    _held[uri] = {n.rsplit("/", 1)[-1][:-4]: array for n, array in arrays.items()}
+    size = sum(array.nbytes for held in _held.values() for array in held.values())
+    while size > CACHE_BYTES and len(_held) > 1:
+        size -= sum(array.nbytes for array in _held.popitem(last=False)[1].values())
+    return _held[uri]
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +133,55 @@ def _batch_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
+@dataclass
+class Split:
+    """Contexts whose successors have buckets of their own: place, count and first bucket of each."""
+
+    place: np.ndarray
+    count: np.ndarray
+    first: np.ndarray
+    start: int  # the first of all these buckets
+
+
+@dataclass
+class Run:
+    """Tokens in a row, and the sequences of one level that end at them.
+
+    ``rank`` points from each token to its sequence in ``place`` and ``count``; the last one stands for none.
+    """
+
+    word: np.ndarray
+    ids: np.ndarray
+    end: int
+    base: np.ndarray
+    score: np.ndarray
+    rank: np.ndarray
+    place: np.ndarray
+    count: np.ndarray
+
+
+@dataclass
+class Successors:
+    """The distinct sequences, one word longer, of a run: bucket and key of each, and where they stand in it."""
+
+    bucket: np.ndarray
+    slot: np.ndarray
+    last: np.ndarray
+    tokens: np.ndarray
+    back: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    before: np.ndarray
+
+
 class Model:
     """Where the levels are and how their keys are cut; small enough to send to every task."""
 
     def __init__(self, folder: str, word_bits: int):
         self.folder, self.word_bits = folder, word_bits
-        self.sizes, self.tokens, self.pair_buckets = np.zeros(1 << word_bits, np.int64), 0, 1
+        self.sizes, self.tokens = np.zeros(1 << word_bits, np.int64), 0
+        self.splits: dict[int, Split] = {}
+        self.filled: dict[int, np.ndarray] = {}
 
     @property
     def words(self) -> int:
@@ -132,8 +192,15 @@ class Model:
             self.sizes[bucket] = size
         self.tokens = tokens
         self.firsts = np.append(0, np.cumsum(self.sizes))
-        self.slot_bits = 16 if self.words < 1 << 24 else 32
-        self.pair_buckets = -(-tokens // BUCKET) or 1
+        self.span = -(-self.words // (-(-tokens // BUCKET) or 1)) or 1
+        self.buckets = -(-self.words // self.span)
+
+    def split(self, level: int, place: np.ndarray, count: np.ndarray) -> None:
+        """Give the successors of frequent sequences, in ``level``, buckets of their own."""
+        order = np.argsort(place)
+        ends = self.buckets + np.cumsum(-(-count[order] // BUCKET))
+        self.splits[level] = Split(place[order], count[order], np.append(self.buckets, ends)[:-1], self.buckets)
+        self.buckets = int(ends[-1]) if len(ends) else self.buckets
 
     def word_key(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bucket, slot and low bits of word hashes; there are about as many slots as words."""
@@ -148,65 +215,78 @@ class Model:
         bucket, slot, low = self.word_key(hashes)
         for a, b in _runs(bucket):
             if self.sizes[bucket[a]]:
-                level = Level(_load(f"{self.folder}/words/{bucket[a]}", ("bits", "zeros", "low", "count")))
+                level = Level(_load(f"{self.folder}/1/{bucket[a]}"))
                 at = level.find(slot[a:b], low[a:b])
                 ids[a:b] = np.where(at < 0, -1, at + self.firsts[bucket[a]])
                 counts[a:b] = np.where(at < 0, 0, level.arrays["count"][at])
         return ids, counts
 
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        """Counts of word ids, which are sorted."""
-        out, bucket = np.zeros(len(ids), np.int64), np.searchsorted(self.firsts, ids, side="right") - 1
-        for a, b in _runs(bucket):
-            out[a:b] = _load(f"{self.folder}/words/{bucket[a]}", ("count",))["count"][ids[a:b] - self.firsts[bucket[a]]]
-        return out
-
-    def pair_bucket(self, pairs: np.ndarray) -> np.ndarray:
-        """Contexts of consecutive ids share a bucket."""
-        return pairs // self.words // self._span()
-
-    def _span(self) -> int:
-        return -(-self.words // self.pair_buckets)
-
-    def pair_key(self, pairs: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
-        context, word = np.divmod(pairs, self.words)
-        return (context - bucket * self._span()) * self._slots() + (word >> self.slot_bits), (word & (1 << self.slot_bits) - 1)
-
-    def _slots(self) -> int:
-        return (self.words >> self.slot_bits) + 1
+    def place(self, ids: np.ndarray) -> np.ndarray:
+        """Bucket, in the upper half, and position there under which a word's successors are kept."""
+        return (ids // self.span << 32) + ids % self.span
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Probability of a word by its own count."""
         return (counts + 1) / (self.tokens + self.words + 1)
 
-    def store_pairs(self, bucket: int, pairs: np.ndarray, counts: np.ndarray) -> None:
-        slot, low = self.pair_key(pairs, bucket)
-        context, word = np.divmod(pairs, self.words)
-        words, back = np.unique(word, return_inverse=True)
-        chance = (counts + PRIOR * self.base(self.counts(words))[back]) / (self.counts(context) + PRIOR)
-        code = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
-        _store(f"{self.folder}/pairs/{bucket}", Level.build(slot, low.astype(f"<u{self.slot_bits // 8}"), self._span() * self._slots(), code=code))
-
-    def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: known, log10 of its own and of its model probability. The sequence follows an END."""
-        unique, back = np.unique(hashes, return_inverse=True)
+    def start(self, hashes: np.ndarray) -> Run:
+        """The words of a run of tokens. It follows an END and holds one."""
+        unique, word = np.unique(hashes, return_inverse=True)
         ids, counts = self.find_words(unique)
-        base = np.log10(self.base(counts))
-        before = np.append(np.searchsorted(unique, END), back[:-1])
-        score = np.log10(PRIOR / (counts + PRIOR))[before] + base[back]
-        both = np.flatnonzero((ids[before] >= 0) & (ids[back] >= 0))
-        pairs, where = np.unique(ids[before[both]] * self.words + ids[back[both]], return_inverse=True)
-        found = np.zeros(len(pairs))
-        bucket = self.pair_bucket(pairs) if self.words else pairs
+        base = np.log10(self.base(counts))[word]
+        return Run(word, ids, int(np.searchsorted(unique, END)), base, base, word, np.append(self.place(ids), 0), np.append(counts, 0))
+
+    def successors(self, run: Run, level: int) -> Successors:
+        """The sequences of ``level`` whose words before the last, and the last, are known. No context reaches back beyond an END."""
+        if level == 2:
+            before = np.append(run.end, run.rank[:-1])
+        else:
+            before = np.append(-1, np.where(run.word[:-1] == run.end, -1, run.rank[:-1]))
+        tokens = np.flatnonzero((run.count[before] > 0) & (run.ids[run.word] >= 0))
+        keys, first, back, count = np.unique(before[tokens] * len(run.ids) + run.word[tokens], return_index=True, return_inverse=True, return_counts=True)
+        context, last = np.divmod(keys, len(run.ids))
+        place, last = run.place[context], run.ids[last]
+        bucket, slot = place >> 32, place & 0xFFFFFFFF
+        often = np.flatnonzero(run.count[context] > BUCKET)
+        if len(often):
+            split = self.splits[level]
+            parts = -(-run.count[context[often]] // BUCKET)
+            bucket[often] = split.first[np.searchsorted(split.place, place[often])] + last[often] * parts // self.words
+            slot[often] = 0
+        return Successors(bucket, slot, last, tokens, back, tokens[first], count, before)
+
+    def follow(self, run: Run, level: int) -> Run:
+        """The same run with the sequences of ``level`` and the scores that they give."""
+        new = self.successors(run, level)
+        place, count, code = (np.zeros(len(new.slot) + 1, np.int64) for _ in range(3))
+        order = np.argsort(new.bucket, kind="stable")
+        bucket = new.bucket[order]
         for a, b in _runs(bucket):
-            if self.filled[bucket[a]]:
-                level = Level(_load(f"{self.folder}/pairs/{bucket[a]}", ("bits", "zeros", "low", "code")))
-                at = level.find(*self.pair_key(pairs[a:b], bucket[a]))
-                found[a:b] = np.where(at < 0, 1, level.arrays["code"][at] / -STEPS)
-            else:
-                found[a:b] = 1
-        score[both] = np.where(found[where] <= 0, found[where], score[both])
-        return (counts > 0)[back], base[back], score
+            if self.filled[level][min(np.searchsorted(self.filled[level], bucket[a]), len(self.filled[level]) - 1)] == bucket[a]:
+                held, rows = Level(_load(f"{self.folder}/{level}/{bucket[a]}")), order[a:b]
+                at = held.find(new.slot[rows], new.last[rows])
+                rows, at = rows[at >= 0], at[at >= 0]
+                place[rows], count[rows], code[rows] = (bucket[a] << 32) + at, held.arrays["count"][at], held.arrays["code"][at]
+        score = run.score + np.log10(PRIOR / (run.count[new.before] + PRIOR))
+        seen = count[new.back] > 0
+        score[new.tokens[seen]] = code[new.back[seen]] / -STEPS
+        rank = np.full(len(run.word), -1)
+        rank[new.tokens] = new.back
+        return Run(run.word, run.ids, run.end, run.base, score, rank, place, count)
+
+    def store(self, level: int, bucket: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Write a bucket. ``shorter`` is log10 of the last words' probability after one word less. Returns the frequent sequences' positions."""
+        slot, last = np.divmod(keys, self.words)
+        split = self.splits[level]
+        if bucket >= split.start:
+            context = split.count[np.searchsorted(split.first, bucket, side="right") - 1]
+        else:
+            context = np.bincount(slot, counts)[slot]  # each time it occurs, one word follows
+        chance = (counts + PRIOR * 10 ** shorter.astype(float)) / (context + PRIOR)
+        code = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
+        _store(f"{self.folder}/{level}/{bucket}", Level.build(
+            slot, last.astype(np.min_scalar_type(self.words)), int(slot[-1]) + 1, code=code, count=counts.astype(np.min_scalar_type(counts.max()))))
+        return np.flatnonzero(counts > BUCKET)
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -224,30 +304,57 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(texts: DataFrame, model: Model) -> DataFrame:
-    """Counts of neighbouring tokens, as compressed sorted arrays by bucket."""
+def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
+    """Counts of the word sequences of ``level``, as compressed sorted arrays by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(3)
         for batch in batches:
             if not len(batch):
                 continue
-            unique, back = np.unique(_batch_tokens(batch.column(0))[0], return_inverse=True)
-            ids = model.find_words(unique)[0]
-            first = ids[np.searchsorted(unique, END)]
-            ids = ids[back]
-            pairs, counts = np.unique(np.append(first, ids[:-1]) * model.words + ids, return_counts=True)
-            bucket = model.pair_bucket(pairs)
+            tokens = model.start(_batch_tokens(batch.column(0))[0])
+            for upper in range(2, level):
+                tokens = model.follow(tokens, upper)
+            new = model.successors(tokens, level)
+            keys = new.slot * model.words + new.last
+            order = np.lexsort((keys, new.bucket))
+            keys, bucket, count = keys[order], new.bucket[order], new.count[order].astype("<u4")
+            shorter = tokens.score[new.first[order]].astype("<f4")
             runs = list(_runs(bucket))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[a]) for a, _ in runs], pa.int64()),
-                 pa.array([pack.compress(np.diff(pairs[a:b], prepend=0).tobytes()) for a, b in runs], pa.binary()),
-                 pa.array([pack.compress(counts[a:b].astype("<u4").tobytes()) for a, b in runs], pa.binary())], names=["bucket", "pairs", "counts"])
+                 pa.array([pack.compress(np.diff(keys[a:b], prepend=0).tobytes()) for a, b in runs], pa.binary()),
+                 pa.array([pack.compress(count[a:b].tobytes()) for a, b in runs], pa.binary()),
+                 pa.array([pack.compress(shorter[a:b].tobytes()) for a, b in runs], pa.binary())], names=["bucket", "keys", "counts", "shorter"])
+
+    return texts.mapInArrow(run, "bucket long, keys binary, counts binary, shorter binary")
+
+
+def _add_level(texts: DataFrame, model: Model, level: int) -> list:
+    """Write a level and return a row for each bucket (``at`` is -1) and for each frequent sequence."""
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+        read = lambda column, kind: [np.frombuffer(unpack.decompress(x.as_py()), kind) for x in column]
+        for table in whole_groups(batches, ["bucket"]):
+            buckets = table["bucket"].to_numpy()
+            for a, b in _runs(buckets):
+                part, bucket = table.slice(a, b - a), int(buckets[a])
+                keys = np.concatenate([np.cumsum(x) for x in read(part["keys"], "<i8")])
+                counts, shorter = np.concatenate(read(part["counts"], "<u4")), np.concatenate(read(part["shorter"], "<f4"))
+                order = np.argsort(keys, kind="stable")
+                first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+                counts = np.add.reduceat(counts[order], first, dtype=np.int64)
+                often = model.store(level, bucket, keys[order[first]], counts, shorter[order[first]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(often) + 1, bucket)), pa.array(np.append(-1, often)), pa.array(np.append(0, counts[often]))], names=["bucket", "at", "n"])
 
-    return texts.mapInArrow(run, "bucket long, pairs binary, counts binary")
+    return _counts(texts, model, level).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(store, "bucket long, at long, n long").collect()
 
 
-def train(texts: DataFrame, folder: str) -> Model:
-    """Count the words and word pairs of all ``texts`` (one binary column) and write the levels to ``folder``."""
+def train(texts: DataFrame, folder: str, order: int) -> Model:
+    """Count the words and the sequences of up to ``order`` words of all ``texts`` (one binary column) and write the levels to ``folder``.
+
+    The driver gets one row per bucket and per sequence with more than ``BUCKET`` occurrences.
+    """
     words = stored(_word_counts(texts), "word-counts")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     model = Model(folder, max(0, (distinct // BUCKET).bit_length()))
@@ -255,54 +362,53 @@ def train(texts: DataFrame, folder: str) -> Model:
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
             hashes, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
-            order = np.argsort(hashes)
-            bucket, slot, low = model.word_key(hashes[order])
+            by_hash = np.argsort(hashes)
+            bucket, slot, low = model.word_key(hashes[by_hash])
             for a, b in _runs(bucket):
-                _store(f"{folder}/words/{bucket[a]}", Level.build(slot[a:b], low[a:b], 1 << 20, count=counts[order[a:b]]))
+                _store(f"{folder}/1/{bucket[a]}", Level.build(slot[a:b], low[a:b], 1 << 20, count=counts[by_hash[a:b]]))
                 yield pa.RecordBatch.from_arrays([pa.array([bucket[a]]), pa.array([b - a])], names=["bucket", "size"])
 
     bits = model.word_bits
     cut = words.withColumn("bucket", F.shiftrightunsigned("word", 64 - bits) if bits else F.lit(0).cast("long"))
-    sizes = cut.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(store_words, "bucket long, size long").collect()  # one row per bucket
+    sizes = cut.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(store_words, "bucket long, size long").collect()
     model.finish_words({r.bucket: r["size"] for r in sizes}, tokens)
 
-    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
-        for table in whole_groups(batches, ["bucket"]):
-            buckets = table["bucket"].to_numpy()
-            for a, b in _runs(buckets):
-                part = table.slice(a, b - a)
-                pairs = np.concatenate([np.cumsum(np.frombuffer(unpack.decompress(x.as_py()), "<i8")) for x in part["pairs"]])
-                counts = np.concatenate([np.frombuffer(unpack.decompress(x.as_py()), "<u4") for x in part["counts"]])
-                order = np.argsort(pairs, kind="stable")
-                first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-                model.store_pairs(int(buckets[a]), pairs[order[first]], np.add.reduceat(counts[order], first, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array([buckets[a]])], names=["bucket"])
-
-    filled = (_pair_counts(texts, model).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(store_pairs, "bucket long").collect())
-    model.filled = np.isin(np.arange(model.pair_buckets + 1), [r.bucket for r in filled])
+    often = np.sort(np.array([r.word for r in words.where(F.col("n") > BUCKET).select("word").collect()], np.int64).view(np.uint64))
+    ids, counts = model.find_words(often)
+    places = model.place(ids)
+    for level in range(2, order + 1):
+        model.split(level, places, counts)
+        rows = _add_level(texts, model, level)
+        model.filled[level] = np.array(sorted(r.bucket for r in rows if r["at"] < 0) or [-1])
+        often = [r for r in rows if r["at"] >= 0]
+        places, counts = np.array([(r.bucket << 32) + r["at"] for r in often], np.int64), np.array([r.n for r in often], np.int64)
     return model
 
 
-def score_documents(documents: DataFrame, folder: str, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score all documents by a model of those that are not ``held_out``.
+def score_documents(documents: DataFrame, folder: str, held_out: F.Column, order: int = 3,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score all documents by a model of those that are not ``held_out``, which sees ``order`` - 1 words of context.
 
     Returns per row ``id_col``, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score and score, the log10 probabilities of the text by word counts with
-    one added and by the bigram model. The probability of a word after a context is its share there, with
-    ``PRIOR`` tokens' weight given to its own. A null text is empty. The levels are
+    one added and by the model. The probability of a word after a context is its share there, with
+    ``PRIOR`` tokens' weight given to that after one word less. A null text is empty. The levels are
     written to ``folder``, a URI that all executors share.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    model = train(rows.where("NOT held_out").select("text"), folder)
+    model = train(rows.where("NOT held_out").select("text"), folder, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 hashes, sizes = _batch_tokens(batch["text"])
                 starts = np.cumsum(sizes) - sizes
-                known, base, score = (np.add.reduceat(x, starts, dtype=t) for x, t in zip(model.score(hashes), (np.int64, float, float)))
+                tokens = model.start(hashes)
+                known = tokens.ids[tokens.word] >= 0
+                for level in range(2, order + 1):
+                    tokens = model.follow(tokens, level)
+                known, base, score = (np.add.reduceat(x, starts, dtype=t) for x, t in ((known, np.int64), (tokens.base, float), (tokens.score, float)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"], batch["held_out"], pa.array(sizes), pa.array(known), pa.array(np.full(len(batch), model.tokens)), pa.array(base), pa.array(score)],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

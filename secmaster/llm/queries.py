@@ -77,7 +77,7 @@ def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability of each document by a bigram model that leaves out one document in seven."""
+    """Probability of each document by a trigram model that leaves out one document in seven."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return ngrams.score_documents(spark.read.parquet(f"{folder}/documents.parquet"), scratch_dir(spark, "ngrams"), held_out)
 

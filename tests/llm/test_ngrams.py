@@ -35,27 +35,42 @@ def made_up_rows():
     return [*rows, (300, None), (301, ""), (302, " \n"), (303, "unseen words only"), (None, "w1 w2"), (5, "w1"), (5, "w1")]
 
 
-@pytest.mark.parametrize("bucket", [1_000_000, 50])
-def test_matches_dictionaries_and_beats_base(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("order, bucket", [(2, 1_000_000), (2, 50), (3, 1_000_000), (3, 50), (4, 7)])
+def test_matches_dictionaries_and_beats_base(spark, monkeypatch, order, bucket):
     monkeypatch.setattr(ngrams, "BUCKET", bucket)
     rows = made_up_rows()
     df = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(3)
     held = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    got = ngrams.score_documents(df, "file://" + tempfile.mkdtemp(prefix="run-"), held).collect()
+    got = ngrams.score_documents(df, "file://" + tempfile.mkdtemp(prefix="run-"), held, order).collect()
     out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
-    single, double = Counter(), Counter()
+    single, longer = Counter(), Counter()
+
+    def grams(words):
+        """Each word with up to order - 1 words before it; None marks both ends of a text."""
+        row = [None, *words]
+        return [tuple(row[max(0, i - order + 1):i + 1]) for i in range(1, len(row))]
+
     for i, text in rows:
         if not out(i):
             single.update(tokens(text))
-            double.update(zip([None, *tokens(text)], tokens(text)))
+            for gram in grams(tokens(text)):
+                longer.update(gram[a:] for a in range(len(gram) - 1))
+    contexts = Counter()
+    for gram, n in longer.items():
+        contexts[gram[:-1]] += n
     total = sum(single.values())
     own = lambda w: (single[w] + 1) / (total + len(single) + 1)
-    after = lambda c, w: (double[c, w] + ngrams.PRIOR * own(w)) / (single[c] + ngrams.PRIOR)
+
+    def after(gram):
+        if len(gram) == 1:
+            return own(gram[0])
+        return (longer[gram] + ngrams.PRIOR * after(gram[1:])) / (contexts[gram[:-1]] + ngrams.PRIOR)
+
     want = [(i, out(i), len(t), sum(single[w] > 0 for w in t), total, sum(math.log10(own(w)) for w in t),
-             sum(math.log10(after(c, w)) for c, w in zip([None, *t], t))) for i, t in ((i, tokens(text)) for i, text in rows)]
+             sum(math.log10(after(g)) for g in grams(t))) for i, t in ((i, tokens(text)) for i, text in rows)]
     key = lambda r: (str(r[0]), r[2])
     for a, b in zip(sorted(map(tuple, got), key=key), sorted(want, key=key), strict=True):
-        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-6 and abs(a[6] - b[6]) <= b[2] * 0.5 / ngrams.STEPS + 1e-9
+        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-6 and abs(a[6] - b[6]) <= b[2] * (order - 1) * 0.5 / ngrams.STEPS + 1e-9
     assert sum(r.score - r.base_score for r in got if r.held_out) > 0
 
 
