@@ -178,7 +178,7 @@ class Model:
     """Where the levels are and how their keys are cut; small enough to send to every task."""
 
     def __init__(self, folder: str, word_bits: int):
-        self.folder, self.word_bits = folder, word_bits
+        self.folder, self.word_bits, self.limit, self.prior = folder, word_bits, BUCKET, PRIOR
         self.sizes, self.tokens = np.zeros(1 << word_bits, np.int64), 0
         self.splits: dict[int, Split] = {}
         self.filled: dict[int, np.ndarray] = {}
@@ -192,13 +192,13 @@ class Model:
             self.sizes[bucket] = size
         self.tokens = tokens
         self.firsts = np.append(0, np.cumsum(self.sizes))
-        self.span = -(-self.words // (-(-tokens // BUCKET) or 1)) or 1
+        self.span = -(-self.words // (-(-tokens // self.limit) or 1)) or 1
         self.buckets = -(-self.words // self.span)
 
     def split(self, level: int, place: np.ndarray, count: np.ndarray) -> None:
         """Give the successors of frequent sequences, in ``level``, buckets of their own."""
         order = np.argsort(place)
-        ends = self.buckets + np.cumsum(-(-count[order] // BUCKET))
+        ends = self.buckets + np.cumsum(-(-count[order] // self.limit))
         self.splits[level] = Split(place[order], count[order], np.append(self.buckets, ends)[:-1], self.buckets)
         self.buckets = int(ends[-1]) if len(ends) else self.buckets
 
@@ -247,10 +247,10 @@ class Model:
         context, last = np.divmod(keys, len(run.ids))
         place, last = run.place[context], run.ids[last]
         bucket, slot = place >> 32, place & 0xFFFFFFFF
-        often = np.flatnonzero(run.count[context] > BUCKET)
+        often = np.flatnonzero(run.count[context] > self.limit)
         if len(often):
             split = self.splits[level]
-            parts = -(-run.count[context[often]] // BUCKET)
+            parts = -(-run.count[context[often]] // self.limit)
             bucket[often] = split.first[np.searchsorted(split.place, place[often])] + last[often] * parts // self.words
             slot[often] = 0
         return Successors(bucket, slot, last, tokens, back, tokens[first], count, before)
@@ -267,7 +267,7 @@ class Model:
                 at = held.find(new.slot[rows], new.last[rows])
                 rows, at = rows[at >= 0], at[at >= 0]
                 place[rows], count[rows], code[rows] = (bucket[a] << 32) + at, held.arrays["count"][at], held.arrays["code"][at]
-        score = run.score + np.log10(PRIOR / (run.count[new.before] + PRIOR))
+        score = run.score + np.log10(self.prior / (run.count[new.before] + self.prior))
         seen = count[new.back] > 0
         score[new.tokens[seen]] = code[new.back[seen]] / -STEPS
         rank = np.full(len(run.word), -1)
@@ -282,11 +282,11 @@ class Model:
             context = split.count[np.searchsorted(split.first, bucket, side="right") - 1]
         else:
             context = np.bincount(slot, counts)[slot]  # each time it occurs, one word follows
-        chance = (counts + PRIOR * 10 ** shorter.astype(float)) / (context + PRIOR)
+        chance = (counts + self.prior * 10 ** shorter.astype(float)) / (context + self.prior)
         code = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
         _store(f"{self.folder}/{level}/{bucket}", Level.build(
             slot, last.astype(np.min_scalar_type(self.words)), int(slot[-1]) + 1, code=code, count=counts.astype(np.min_scalar_type(counts.max()))))
-        return np.flatnonzero(counts > BUCKET)
+        return np.flatnonzero(counts > self.limit)
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
