@@ -29,7 +29,8 @@ from secmaster.llm.tables import open_folder, slices, stored, text_bytes, whole_
 
 PRIOR = 200.0  # weight, in tokens, of the probability after a shorter context in that after a longer one
 BUCKET = 1_000_000  # words, or training tokens, per bucket of a level, about
-CACHE_BYTES = 512 << 20  # arrays of buckets that a worker keeps open
+CACHE_BYTES = 256 << 20  # arrays of buckets that a worker keeps open
+RUN_BYTES = 6 << 20  # text that a worker follows down the levels at a time; a longer text stands alone
 STEPS = 4096  # quantisation steps per power of ten
 END = np.uint64(0x6C62272E07BB0142)  # stands for the end of a text among word hashes
 
@@ -133,6 +134,14 @@ def _batch_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, whose last column is the text, in pieces of about ``RUN_BYTES``."""
+    for batch in batches:
+        if len(batch):
+            for a, b in slices(text_bytes(batch.column(batch.num_columns - 1))[1], RUN_BYTES):
+                yield batch.slice(a, b - a)
+
+
 @dataclass
 class Split:
     """Contexts whose successors have buckets of their own: place, count and first bucket of each."""
@@ -308,9 +317,7 @@ def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
     """Counts of the word sequences of ``level``, as compressed sorted arrays by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(3)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _short(batches):
             tokens = model.start(_batch_tokens(batch.column(0))[0])
             for upper in range(2, level):
                 tokens = model.follow(tokens, upper)
@@ -400,18 +407,17 @@ def score_documents(documents: DataFrame, folder: str, held_out: F.Column, order
     model = train(rows.where("NOT held_out").select("text"), folder, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                hashes, sizes = _batch_tokens(batch["text"])
-                starts = np.cumsum(sizes) - sizes
-                tokens = model.start(hashes)
-                known = tokens.ids[tokens.word] >= 0
-                for level in range(2, order + 1):
-                    tokens = model.follow(tokens, level)
-                known, base, score = (np.add.reduceat(x, starts, dtype=t) for x, t in ((known, np.int64), (tokens.base, float), (tokens.score, float)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["held_out"], pa.array(sizes), pa.array(known), pa.array(np.full(len(batch), model.tokens)), pa.array(base), pa.array(score)],
-                    names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for batch in _short(batches):
+            hashes, sizes = _batch_tokens(batch["text"])
+            starts = np.cumsum(sizes) - sizes
+            tokens = model.start(hashes)
+            known = tokens.ids[tokens.word] >= 0
+            for level in range(2, order + 1):
+                tokens = model.follow(tokens, level)
+            known, base, score = (np.add.reduceat(x, starts, dtype=t) for x, t in ((known, np.int64), (tokens.base, float), (tokens.score, float)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["held_out"], pa.array(sizes), pa.array(known), pa.array(np.full(len(batch), model.tokens)), pa.array(base), pa.array(score)],
+                names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return rows.mapInArrow(run, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double") \
         .withColumnRenamed("id", id_col)
