@@ -186,8 +186,8 @@ class Successors:
 class Model:
     """Where the levels are and how their keys are cut; small enough to send to every task."""
 
-    def __init__(self, folder: str, word_bits: int):
-        self.folder, self.word_bits, self.limit, self.prior = folder, word_bits, BUCKET, PRIOR
+    def __init__(self, folder: str, order: int, word_bits: int):
+        self.folder, self.order, self.word_bits, self.limit, self.prior = folder, order, word_bits, BUCKET, PRIOR
         self.sizes, self.tokens = np.zeros(1 << word_bits, np.int64), 0
         self.splits: dict[int, Split] = {}
         self.filled: dict[int, np.ndarray] = {}
@@ -275,7 +275,8 @@ class Model:
                 held, rows = Level(_load(f"{self.folder}/{level}/{bucket[a]}")), order[a:b]
                 at = held.find(new.slot[rows], new.last[rows])
                 rows, at = rows[at >= 0], at[at >= 0]
-                place[rows], count[rows], code[rows] = (bucket[a] << 32) + at, held.arrays["count"][at], held.arrays["code"][at]
+                place[rows], code[rows] = (bucket[a] << 32) + at, held.arrays["code"][at]
+                count[rows] = held.arrays["count"][at] if level < self.order else 1
         score = run.score + np.log10(self.prior / (run.count[new.before] + self.prior))
         seen = count[new.back] > 0
         score[new.tokens[seen]] = code[new.back[seen]] / -STEPS
@@ -284,17 +285,21 @@ class Model:
         return Run(run.word, run.ids, run.end, run.base, score, rank, place, count)
 
     def store(self, level: int, bucket: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Write a bucket. ``shorter`` is log10 of the last words' probability after one word less. Returns the frequent sequences' positions."""
+        """Write a bucket and return the positions of frequent sequences.
+
+        ``shorter`` tells the last word's probability after one word less: by its count in the second level, then by the code.
+        """
         slot, last = np.divmod(keys, self.words)
         split = self.splits[level]
         if bucket >= split.start:
             context = split.count[np.searchsorted(split.first, bucket, side="right") - 1]
         else:
             context = np.bincount(slot, counts)[slot]  # each time it occurs, one word follows
-        chance = (counts + self.prior * 10 ** shorter.astype(float)) / (context + self.prior)
+        less = self.base(shorter) if level == 2 else 10 ** (shorter / -STEPS)
+        chance = (counts + self.prior * less) / (context + self.prior)
         code = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
-        _store(f"{self.folder}/{level}/{bucket}", Level.build(
-            slot, last.astype(np.min_scalar_type(self.words)), int(slot[-1]) + 1, code=code, count=counts.astype(np.min_scalar_type(counts.max()))))
+        beside = {"count": counts.astype(np.min_scalar_type(counts.max()))} if level < self.order else {}
+        _store(f"{self.folder}/{level}/{bucket}", Level.build(slot, last.astype(np.min_scalar_type(self.words)), int(slot[-1]) + 1, code=code, **beside))
         return np.flatnonzero(counts > self.limit)
 
 
@@ -316,7 +321,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
     """Counts of the word sequences of ``level``, as compressed sorted arrays by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(3)
+        zstd = zstandard.ZstdCompressor(3)
+        pack = lambda numbers: zstd.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T))  # like bytes together
         for batch in _short(batches):
             tokens = model.start(_batch_tokens(batch.column(0))[0])
             for upper in range(2, level):
@@ -324,14 +330,15 @@ def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
             new = model.successors(tokens, level)
             keys = new.slot * model.words + new.last
             order = np.lexsort((keys, new.bucket))
-            keys, bucket, count = keys[order], new.bucket[order], new.count[order].astype("<u4")
-            shorter = tokens.score[new.first[order]].astype("<f4")
+            keys, bucket, count = keys[order], new.bucket[order], new.count[order]
+            first = new.first[order]
+            shorter = tokens.count[tokens.word[first]] if level == 2 else np.round(tokens.score[first] * -STEPS).astype(np.int64)
             runs = list(_runs(bucket))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[a]) for a, _ in runs], pa.int64()),
-                 pa.array([pack.compress(np.diff(keys[a:b], prepend=0).tobytes()) for a, b in runs], pa.binary()),
-                 pa.array([pack.compress(count[a:b].tobytes()) for a, b in runs], pa.binary()),
-                 pa.array([pack.compress(shorter[a:b].tobytes()) for a, b in runs], pa.binary())], names=["bucket", "keys", "counts", "shorter"])
+                 pa.array([pack(np.diff(keys[a:b], prepend=0)) for a, b in runs], pa.binary()),
+                 pa.array([pack(count[a:b]) for a, b in runs], pa.binary()),
+                 pa.array([pack(shorter[a:b]) for a, b in runs], pa.binary())], names=["bucket", "keys", "counts", "shorter"])
 
     return texts.mapInArrow(run, "bucket long, keys binary, counts binary, shorter binary")
 
@@ -340,16 +347,16 @@ def _add_level(texts: DataFrame, model: Model, level: int) -> list:
     """Write a level and return a row for each bucket (``at`` is -1) and for each frequent sequence."""
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        read = lambda column, kind: [np.frombuffer(unpack.decompress(x.as_py()), kind) for x in column]
+        read = lambda column: [np.frombuffer(unpack.decompress(x.as_py()), np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for x in column]
         for table in whole_groups(batches, ["bucket"]):
             buckets = table["bucket"].to_numpy()
             for a, b in _runs(buckets):
                 part, bucket = table.slice(a, b - a), int(buckets[a])
-                keys = np.concatenate([np.cumsum(x) for x in read(part["keys"], "<i8")])
-                counts, shorter = np.concatenate(read(part["counts"], "<u4")), np.concatenate(read(part["shorter"], "<f4"))
+                keys = np.concatenate([np.cumsum(x) for x in read(part["keys"])])
+                counts, shorter = np.concatenate(read(part["counts"])), np.concatenate(read(part["shorter"]))
                 order = np.argsort(keys, kind="stable")
                 first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-                counts = np.add.reduceat(counts[order], first, dtype=np.int64)
+                counts = np.add.reduceat(counts[order], first)
                 often = model.store(level, bucket, keys[order[first]], counts, shorter[order[first]])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(often) + 1, bucket)), pa.array(np.append(-1, often)), pa.array(np.append(0, counts[often]))], names=["bucket", "at", "n"])
@@ -364,7 +371,7 @@ def train(texts: DataFrame, folder: str, order: int) -> Model:
     """
     words = stored(_word_counts(texts), "word-counts")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = Model(folder, max(0, (distinct // BUCKET).bit_length()))
+    model = Model(folder, order, max(0, (distinct // BUCKET).bit_length()))
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
