@@ -136,7 +136,7 @@ def scan(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min
     spark = documents.sparkSession
     bound = (2 - min_dice) / min_dice
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, body string")
-    known = known.select("template", "licence", _words(F.col("body")).alias("words")).withColumn("pairs", _pairs("words"))
+    known = once(once(known, {"words": _words(F.col("body"))}).drop("body"), {"pairs": _pairs("words")})
     telling = _telling(known.collect(), min_dice)
     facts = F.broadcast(known.select("template", "licence", F.size(F.array_distinct("pairs")).alias("size"),
                                      F.ceil(F.size("pairs") * bound).cast("int").alias("reach")))
