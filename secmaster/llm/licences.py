@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +69,12 @@ for _licence, *_names in [("GPL-2.0", "program", "General Public License", 2), (
                           ("LGPL-3.0", "library", "Lesser General Public License", 3),
                           ("AGPL-3.0", "program", "Affero General Public License", 3)]:
     TEMPLATES += [(_licence, _GNU_HEADER.format(*_names)), (_licence, (_GNU_HEADER + _GNU_WARRANTY).format(*_names))]
-TEMPLATES += sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in resources.files(__package__).joinpath("licence_texts").iterdir())
+_TEXTS = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in resources.files(__package__).joinpath("licence_texts").iterdir()}
+# Licences that differ from another one in name and a few clauses are found by the other's text under their name;
+# the first of them has a preamble of its own, which is left out.
+_TEXTS["AGPL-3.0"] = re.sub(r"(?i)gnu\s+general", "GNU Affero General", _TEXTS["GPL-3.0"][_TEXTS["GPL-3.0"].index("TERMS AND CONDITIONS"):])
+_TEXTS["CC-BY-NC-4.0"] = _TEXTS["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0")
+TEMPLATES += sorted(_TEXTS.items())
 
 
 def _words(text: Column) -> Column:
