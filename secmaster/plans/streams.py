@@ -13,6 +13,7 @@ from secmaster import schemas
 from secmaster.plans.events import READY_ANNOUNCEMENTS_SQL, DISTINCT_RECORDS_SQL, VALID_OBJECT_SQL
 from secmaster.session import scratch_dir
 from secmaster.sources import topics
+from secmaster.sources.keyed import read_rows
 from secmaster.streaming import events as S
 from secmaster.streaming import landing as LS
 
@@ -68,7 +69,7 @@ def snapshot_registry_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The registry of announced snapshots after merging the whole control stream."""
     work = scratch_dir(spark, "registry")
     _drain(S.snapshot_registry_upsert(record_stream(spark, base_dir), f"{work}/registry", f"{work}/checkpoint"))
-    latest = S.latest_version(spark, f"{work}/registry")
+    latest = read_rows(spark, f"{work}/registry")
     if latest is None:
         return spark.createDataFrame([], "location string, snapshot_time timestamp, first_seen timestamp, "
                                          "last_seen timestamp, announcements bigint")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from secmaster.session import path_exists
 from secmaster.functions.time import utc_hour
 from secmaster.operators import events as E
+from secmaster.sources.keyed import merge_rows
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
@@ -92,9 +93,9 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
     """Keep a registry of announced snapshots, one row per path, merged by location.
 
     The streaming aggregate (update mode) yields the new totals of every
-    location touched by a micro-batch; each batch writes a new registry
-    version in which those locations replace their old rows. Versions are
-    folders ``version=<batch id>``, so a replayed batch rewrites the same one.
+    location touched by a micro-batch; they replace the location's old row.
+    Only the buckets of touched locations are rewritten, and a replayed batch
+    repeats its own merge. Read the registry with ``sources.keyed.read_rows``.
     """
     ann = E.ready_announcements(dedup_records(records), snapshot_name)
     totals = ann.groupBy("location").agg(
@@ -102,11 +103,11 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
         F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("announcements"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = previous_version(spark, registry_dir, batch_id)
-        merged = batch if current is None else current.join(batch.select("location"), "location",
-                                                            "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{registry_dir.rstrip('/')}/version={batch_id}")
+        batch.persist()
+        try:
+            merge_rows(batch, registry_dir, ["location"], batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert))
@@ -115,21 +116,11 @@ def snapshot_registry_upsert(records: DataFrame, registry_dir: str, checkpoint:
     return writer.start()
 
 
-def previous_version(spark, registry_dir: str, batch_id: int) -> DataFrame | None:
-    """The registry written by the previous micro-batch, read by its path; a listing only if it is absent."""
-    last = f"{registry_dir.rstrip('/')}/version={batch_id - 1}"
-    if path_exists(spark, last):
-        return spark.read.parquet(last)
-    return latest_version(spark, registry_dir, before=batch_id)
-
-
-def latest_version(spark, registry_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``version=<n>`` folder under ``registry_dir`` (older than ``before`` when given), or None."""
-    if not path_exists(spark, registry_dir):
+def latest_version(spark, folder: str) -> DataFrame | None:
+    """The newest ``version=<n>`` folder under ``folder``, or None."""
+    if not path_exists(spark, folder):
         return None
-    versions = spark.read.parquet(registry_dir)
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
+    versions = spark.read.parquet(folder)
     newest = versions.agg(F.max("version")).first()[0]
     if newest is None:
         return None

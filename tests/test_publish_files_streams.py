@@ -278,6 +278,7 @@ def test_write_topic_from_a_stream(spark, small_dir, tmp_path):
 
 def test_stream_restarts_keep_totals(spark, small_dir, tmp_path):
     from secmaster import schemas as sch
+    from secmaster.sources.keyed import read_rows
     from secmaster.streaming import landing as LS
     recs = read_table(spark, small_dir, "topic_records")
     src = tmp_path / "records"
@@ -300,7 +301,7 @@ def test_stream_restarts_keep_totals(spark, small_dir, tmp_path):
     con = duck(small_dir)
     assert multiset(S.latest_version(spark, volume_out).collect()) == multiset(
         con.sql(PS.EVENT_VOLUME_BY_HOUR_SQL).fetchall())
-    assert multiset(S.latest_version(spark, registry).select(
+    assert multiset(read_rows(spark, registry).select(
         "location", "snapshot_time", "first_seen", "last_seen", "announcements").collect()) == multiset(
         con.sql(PS.SNAPSHOT_REGISTRY_UPSERT_SQL).fetchall())
 
