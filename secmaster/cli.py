@@ -2,6 +2,7 @@
 
     build     one folder-day from landing folders to a published snapshot and announcement
     backfill  one snapshot partition per complete delivery of a folder's listing and text tables
+    watch     record new files of landing folders and list the deliveries that are ready
     publish   keep a catalog table on the newest announced snapshot (a long-running stream)
     report    run a report job over a folder of tables and write its result as Parquet
 """
@@ -67,6 +68,11 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--tables", required=True, help="folder holding landing_files and extract_lines")
     f.add_argument("--out", required=True)
 
+    w = sub.add_parser("watch", help="record new landing files and print the deliveries that are ready")
+    w.add_argument("--landing", nargs="+", required=True, help="landing folders to list")
+    w.add_argument("--work-dir", required=True, help="shared folder that keeps what was seen between runs")
+    w.add_argument("--run-date", help="print only this day's deliveries")
+
     u = sub.add_parser("publish", help="keep a catalog table on the newest announced snapshot")
     u.add_argument("--topic-format", default="kafka")
     u.add_argument("--topic-path", default=None)
@@ -105,6 +111,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         daily.run_backfill(spark, read_table(spark, args.tables, "landing_files"),
                            read_table(spark, args.tables, "extract_lines"), args.out)
         return 0
+    if args.command == "watch":
+        from secmaster.streaming.landing import watch_landing
+        ready = watch_landing(spark, args.landing, args.work_dir)
+        if args.run_date:
+            ready = ready.where(ready.run_date == args.run_date)
+        for row in ready.orderBy("run_date", "folder", "table_name").toLocalIterator():
+            print(json.dumps(row.asDict(), default=str))
+        return 0
     if args.command == "publish":
         from secmaster.sources import topics
         from secmaster.streaming.publisher import publish_on_ready

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from secmaster.session import checkpoint_dir, reliable_checkpoint
 
-_LISTING = "folder string, name string, path string, size bigint, modified timestamp"
+LISTING = "folder string, name string, path string, size bigint, modified timestamp"
 _COPIES = "source string, target string, bytes bigint, ok boolean"
 _MEMBERS = "archive string, member string, path string, bytes bigint, error string"
 _CHUNK = 1 << 20
@@ -55,7 +55,7 @@ def list_landing(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """One row per file directly inside each folder (not recursive), zero-byte files included."""
     frame = spark.createDataFrame([(f,) for f in folders], "folder string")
     frame = frame.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)), "folder")
-    return frame.mapInPandas(_list_folders, _LISTING)
+    return frame.mapInPandas(_list_folders, LISTING)
 
 
 def _copy_stream(src_fs, src: str, dst_fs, dst: str) -> int:

@@ -1,16 +1,23 @@
-"""Watching the landing listing as a stream and emitting ready deliveries."""
+"""Watching landing folders as a stream and emitting ready deliveries.
+
+Spark's file streams skip empty files, and a delivery's ready marker is one. So the
+folders are listed by :func:`record_arrivals`, which appends each new file to a log, and
+the log is what streams read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from secmaster.functions.names import day_of_name, is_archive, is_marker, table_of_name
+from secmaster.session import path_exists, reliable_checkpoint
+from secmaster.sources.files import LISTING, list_landing
 
 _OUTPUT = "folder string, table_name string, run_date date, archive string, emitted_at bigint"
 _STATE = "has_marker boolean, has_archive boolean, archive string, emitted string"
@@ -67,3 +74,33 @@ def landing_ready_stream(listing: DataFrame, out_dir: str, checkpoint: str,
 def latest_emissions(emitted: DataFrame) -> DataFrame:
     """The current answer per delivery: emissions only ever lower the archive name, so take the least."""
     return emitted.groupBy("folder", "table_name", "run_date").agg(F.min("archive").alias("archive"))
+
+
+def record_arrivals(spark: SparkSession, folders: Sequence[str], log_dir: str) -> DataFrame:
+    """Append the files of ``folders`` that ``log_dir`` does not hold yet, and return them.
+
+    A file is known by its path, whatever its age, so late copies with old times are found too. A pass that is
+    stopped while writing leaves out files or writes them whole; the next one adds the rest. One pass at a time.
+    """
+    listed = list_landing(spark, folders)
+    if path_exists(spark, log_dir):
+        listed = listed.join(spark.read.schema(LISTING).parquet(log_dir).select("path"), "path", "left_anti")
+    new = reliable_checkpoint(listed.select("folder", "name", "path", "size", "modified"))
+    if not new.isEmpty():
+        new.write.mode("append").parquet(log_dir)
+    return new
+
+
+def watch_landing(spark: SparkSession, folders: Sequence[str], work_dir: str) -> DataFrame:
+    """One pass over landing folders: record new files, emit deliveries that became ready, return all ready ones.
+
+    Run it on a schedule with the same ``work_dir``, which keeps the log of files, the stream's progress and the
+    deliveries. A restart lists no file twice, misses none and emits no delivery again.
+    """
+    log, ready = f"{work_dir}/files", f"{work_dir}/ready"
+    record_arrivals(spark, folders, log)
+    if path_exists(spark, log):
+        arrivals = spark.readStream.schema(LISTING).parquet(log)
+        landing_ready_stream(arrivals, ready, f"{work_dir}/checkpoint").awaitTermination()
+    columns = spark.read.schema(_OUTPUT)
+    return latest_emissions(columns.parquet(ready) if path_exists(spark, ready) else spark.createDataFrame([], _OUTPUT))
