@@ -7,65 +7,53 @@ the log is what streams read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from secmaster.functions.names import day_of_name, is_archive, is_marker, table_of_name
 from secmaster.session import path_exists, reliable_checkpoint
 from secmaster.sources.files import LISTING, list_landing
 
 _OUTPUT = "folder string, table_name string, run_date date, archive string, emitted_at bigint"
-_STATE = "has_marker boolean, has_archive boolean, archive string, emitted string"
+_DELIVERY = ["folder", "table_name", "run_date"]
 
 
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (folder, table, day): remember marker, archive and the smallest archive name.
+def ready_deliveries_stream(listing: DataFrame) -> DataFrame:
+    """Deliveries (per folder, table and day) that have a marker and an archive, with their smallest archive name.
 
-    Emits the delivery when it first becomes ready and again only if a
-    smaller archive name arrives later, so the last emission per key is the
-    final answer.
+    A streaming aggregate for update mode: a delivery comes again whenever files are added to it.
     """
-    if state.exists:
-        has_marker, has_archive, archive, emitted = state.get
-    else:
-        has_marker, has_archive, archive, emitted = False, False, None, None
-    for pdf in batches:
-        names = pdf["name"].astype(str)
-        has_marker = has_marker or bool(names.str.endswith("txt").any())
-        zips = names[names.str.endswith("zip")]
-        if len(zips):
-            has_archive = True
-            smallest = min(zips.tolist())
-            archive = smallest if archive is None or smallest < archive else archive
-    state.update((has_marker, has_archive, archive, emitted))
-    if has_marker and has_archive and archive != emitted:
-        state.update((has_marker, has_archive, archive, archive))
-        folder, table, day = key
-        yield pd.DataFrame({"folder": [folder], "table_name": [table], "run_date": [day],
-                            "archive": [archive], "emitted_at": [pd.Timestamp.now(tz="UTC").value // 1000]})
-
-
-def ready_deliveries_stream(listing: DataFrame) -> DataFrame:
-    """Streaming rows of deliveries as they become ready (per folder, table and day)."""
     name = F.col("name")
     named = (listing.select("folder", "name", table_of_name(name).alias("table_name"),
                             day_of_name(name).alias("run_date"))
              .filter(F.col("table_name").isNotNull() & F.col("run_date").isNotNull())
              .filter(is_marker(name) | is_archive(name)))
-    return named.groupBy("folder", "table_name", "run_date").applyInPandasWithState(
-        _track, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    tracked = named.groupBy(*_DELIVERY).agg(F.min(F.when(is_archive(name), name)).alias("archive"),
+                                            F.bool_or(is_marker(name)).alias("marked"))
+    return tracked.filter(F.col("marked") & F.col("archive").isNotNull()).drop("marked")
 
 
 def landing_ready_stream(listing: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Append each delivery to ``out_dir`` once it has become ready; state lives in ``checkpoint``."""
-    writer = (ready_deliveries_stream(listing).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_dir))
+    """Append each delivery to ``out_dir`` once it has become ready; state lives in ``checkpoint``.
+
+    It is appended again only if a smaller archive name arrives later, so the last emission of a delivery is
+    its final answer. What ``out_dir`` holds is left out, so neither a restart nor a repeated batch emits twice.
+    """
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ready = batch.withColumn("emitted_at", F.unix_micros(F.current_timestamp()))
+        if path_exists(spark, out_dir):
+            emitted = spark.read.schema(_OUTPUT).parquet(out_dir).select([F.col(c).alias(f"_{c}") for c in [*_DELIVERY, "archive"]])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*_DELIVERY, "archive"]]
+            ready = ready.join(emitted, same, "left_anti")
+        ready.write.mode("append").parquet(out_dir)
+
+    writer = (ready_deliveries_stream(listing).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(emit))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
