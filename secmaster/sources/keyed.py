@@ -1,13 +1,15 @@
 """Tables with one row per key, kept up to date by merges that rewrite only what they touch.
 
 Rows lie in buckets by a hash of their key. A merge writes the buckets that its rows fall
-into and then an index, which names for every bucket the merge that wrote it last. Readers
-go by the newest index, so they see whole merges, and a merge costs as much as the buckets
-it touches, not as much as the table.
+into to a new folder, and then an index, which names for every bucket the folder that holds
+it now. Readers go by the newest index, so they see whole merges, and a merge costs as much
+as the buckets it touches, not as much as the table. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +18,28 @@ from pyspark.sql import functions as F
 from secmaster.session import path_exists
 
 BUCKETS = 64
-_INDEX = "bucket int, written bigint, buckets int"
+_INDEX = "bucket int, folder string, buckets int, attempt bigint"
 
 
 def _index(spark: SparkSession, table: str, before: int | None = None) -> list:
     """The newest index (older than merge ``before`` when given): one row per filled bucket."""
     root = f"{table}/index"
     if before is not None and path_exists(spark, f"{root}/merge={before - 1}/_SUCCESS"):
-        return spark.read.schema(_INDEX).parquet(f"{root}/merge={before - 1}").collect()
-    if not path_exists(spark, root):
-        return []
-    rows = spark.read.schema(f"{_INDEX}, merge bigint").parquet(root)
-    if before is not None:
-        rows = rows.where(F.col("merge") < before)
-    newest = rows.agg(F.max("merge")).first()[0]
-    return rows.where(F.col("merge") == newest).drop("merge").collect()
+        rows = spark.read.schema(_INDEX).parquet(f"{root}/merge={before - 1}").collect()
+    elif path_exists(spark, root):
+        merges = spark.read.schema(f"{_INDEX}, merge bigint").parquet(root)
+        if before is not None:
+            merges = merges.where(F.col("merge") < before)
+        newest = merges.agg(F.max("merge")).first()[0]
+        rows = merges.where(F.col("merge") == newest).collect()
+    else:
+        rows = []
+    last = max((row.attempt for row in rows), default=None)  # a repeated merge has an index for each attempt
+    return [row for row in rows if row.attempt == last]
 
 
 def _read(spark: SparkSession, table: str, index: list) -> DataFrame:
-    paths = [f"{table}/rows/merge={row.written}/_bucket={row.bucket}" for row in index]
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*[f"{table}/rows/{row.folder}/_bucket={row.bucket}" for row in index])
 
 
 def merge_rows(rows: DataFrame, table: str, keys: Sequence[str], merge: int, buckets: int = BUCKETS) -> None:
@@ -53,12 +57,13 @@ def merge_rows(rows: DataFrame, table: str, keys: Sequence[str], merge: int, buc
     merged = rows
     if held:
         merged = _read(spark, table, held).join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+    folder, attempt = f"{merge}-{uuid.uuid4().hex}", time.time_ns()
     if touched:
         (merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-         .write.mode("overwrite").partitionBy("_bucket").parquet(f"{table}/rows/merge={merge}"))
-    entries = [(row.bucket, row.written, buckets) for row in index if row.bucket not in touched]
-    entries += [(b, merge, buckets) for b in sorted(touched)]
-    spark.createDataFrame(entries, _INDEX).coalesce(1).write.mode("overwrite").parquet(f"{table}/index/merge={merge}")
+         .write.partitionBy("_bucket").parquet(f"{table}/rows/{folder}"))
+    entries = [(row.bucket, row.folder, buckets, attempt) for row in index if row.bucket not in touched]
+    entries += [(b, folder, buckets, attempt) for b in sorted(touched)]
+    spark.createDataFrame(entries, _INDEX).coalesce(1).write.mode("append").parquet(f"{table}/index/merge={merge}")
 
 
 def read_rows(spark: SparkSession, table: str) -> DataFrame | None:

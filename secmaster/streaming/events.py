@@ -4,8 +4,8 @@ Each job takes a streaming DataFrame of topic records, writes to a sink with
 its own checkpoint and returns the started query. Redelivered records (same
 topic, partition and offset) are dropped with Spark's streaming
 deduplication, whose state lives in the checkpoint, so a restart neither
-re-emits nor double counts. The dedup state holds one key per record; use
-the RocksDB state store provider for large topics.
+re-emits nor double counts. The dedup state holds one key per record;
+``session.build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations

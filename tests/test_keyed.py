@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import glob
 import random
 
 from secmaster.sources.keyed import merge_rows, read_rows
@@ -31,7 +31,7 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
     merge_rows(rows, table, ["name"], 0, buckets=16)
     merge_rows(spark.createDataFrame([("7", 2, "new")], SCHEMA), table, ["name"], 1)
     merge_rows(spark.createDataFrame([], SCHEMA), table, ["name"], 2)
-    buckets = lambda merge: [name for name in os.listdir(f"{table}/rows/merge={merge}") if name.startswith("_bucket=")]
+    buckets = lambda merge: glob.glob(f"{table}/rows/{merge}-*/_bucket=*")
     assert len(buckets(0)) == 16 and len(buckets(1)) == 1
     held = read_rows(spark, table)
     assert held.count() == 1000
