@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from secmaster.functions.names import snapshot_time_of_path
 from secmaster.functions.properties import (field_text, is_object, normalised_properties,
-                                            parse_envelope, properties_variant_map)
+                                            parse_envelope, properties_variant_map, value_text)
 from secmaster.functions.time import iso_utc, utc_date
 from secmaster.operators.sequence import max_before
 
@@ -174,8 +174,8 @@ def ready_announcements(records: DataFrame, snapshot_name: str | None = None) ->
     env = with_envelope(records)
     v = F.col("_v")
     ready = env.filter(F.col("valid") & (field_text(v, "$.event_type") == F.lit(READY)))
-    props = normalised_properties(v)
-    path = F.coalesce(F.try_element_at(props, F.lit("sp-message")), field_text(v, "$.message"))
+    named = value_text(F.try_element_at(properties_variant_map(v), F.lit("sp-message")))
+    path = F.coalesce(named, field_text(v, "$.message"))
     out = ready.select(*RECORD_KEY, "timestamp", path.alias("location"))
     out = out.withColumn("snapshot_time", snapshot_time_of_path(F.col("location")))
     out = out.filter(F.col("snapshot_time").isNotNull())

@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -108,6 +109,33 @@ def stage_files(files: DataFrame, work_dir: str) -> DataFrame:
     return reliable_checkpoint(spread.mapInPandas(_stage(work_dir), _COPIES))
 
 
+def without_missing(paths: DataFrame) -> DataFrame:
+    """Rows of ``paths`` (with a column ``path``) less those whose file or folder does not exist.
+
+    Executors look the paths up. Paths in a store that only Spark's readers can open are kept.
+    """
+    default = paths.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+
+    def found(path: str) -> bool:
+        from pyarrow import fs as pafs
+        try:
+            if ":/" in path:
+                filesystem, path = pafs.FileSystem.from_uri(path)
+            elif default.startswith("file:"):
+                filesystem = pafs.LocalFileSystem()
+            else:
+                filesystem, path = pafs.FileSystem.from_uri(default.rstrip("/") + path)
+            return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+        except (OSError, ValueError):
+            return True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([found(path) for path in batch["path"].to_pylist()], pa.bool_()))
+
+    return paths.repartition(_tasks(paths), "path").mapInArrow(run, paths.schema)
+
+
 def _safe_member(name: str) -> bool:
     parts = name.replace("\\", "/").split("/")
     return not (name.startswith("/") or name.startswith("\\") or ".." in parts or (len(name) > 1 and name[1] == ":"))

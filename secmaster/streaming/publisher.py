@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from secmaster.functions.names import snapshot_time_of_path
 from secmaster.operators import events as E
 from secmaster.sources import catalog
+from secmaster.sources.files import without_missing
 
 
 def announced_path(location: str, prefix: str = "") -> str:
@@ -45,7 +46,8 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
     The newest is the greatest snapshot time, ties broken by the greater
     path. ``location_prefix`` is put before announced paths to find the
     folders. Paths containing a quote or not existing are rejected and the
-    next older candidate of the batch is tried, down to the oldest.
+    next older candidate of the batch is tried, down to the oldest. Executors look for the
+    folders, so a batch may announce any number of missing ones.
     The stream refreshes the table's cached metadata in its own session;
     another session that has read the table should call
     ``spark.catalog.refreshTable`` to see a switch.
@@ -55,13 +57,14 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = current_snapshot(spark, db, table, location_prefix)
-        fresh = batch.dropDuplicates()  # redelivered copies are identical
+        announced = fresh = batch.dropDuplicates().persist()  # redelivered copies are identical
         if current is not None and current[0] is not None:
             key = F.struct("snapshot_time", "location")
             fresh = fresh.filter(key > F.struct(F.lit(current[0]).alias("snapshot_time"),
                                                 F.lit(current[1]).alias("location")))
         # Newest first, a partition at a time: mostly the first path is good and no other is fetched.
-        candidates = (fresh.select("location", "snapshot_time").distinct()
+        paths = fresh.select("location", "snapshot_time", F.concat(F.lit(location_prefix), "location").alias("path"))
+        candidates = (without_missing(paths.distinct())
                       .orderBy(F.desc("snapshot_time"), F.desc("location")).toLocalIterator())
         switches = E.refresh_switches_from(fresh)
         for row in candidates:
@@ -80,6 +83,7 @@ def publish_on_ready(records: DataFrame, db: str, table: str, checkpoint: str, a
             (applied.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .parquet(f"{audit_dir.rstrip('/')}/batch={batch_id}"))
             break
+        announced.unpersist()
 
     writer = ann.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:

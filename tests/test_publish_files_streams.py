@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import zipfile
 
@@ -246,6 +247,25 @@ def test_publisher_restarts_and_never_moves_back(spark, small_dir, tmp_path):
     catalog.drop_table(spark, "pubstream", "tickers")
 
 
+def test_publisher_reads_no_missing_snapshot(spark, tmp_path, monkeypatch):
+    from secmaster.streaming import publisher
+    there = str(tmp_path / "TICKERDATA-20240101-000000.parquet")
+    spark.createDataFrame([], schemas.TICKER_SCHEMA).write.parquet(there)
+    paths = [there] + [str(tmp_path / f"TICKERDATA-20250101-{i:06d}.parquet") for i in range(50)]
+    rows = [("refdata.control", 0, i, "key", json.dumps({"event_type": "ready", "message": p}), dt.datetime(2025, 1, 2))
+            for i, p in enumerate(paths)]
+    spark.createDataFrame(rows, schemas.TOPIC_RECORD_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    tried, validate = set(), catalog.validate_snapshot
+    monkeypatch.setattr(catalog, "validate_snapshot", lambda s, path, *a: tried.add(path) or validate(s, path, *a))
+    catalog.drop_table(spark, "pubmissing", "tickers")
+    stream = topics.read_topic(spark, ["refdata.control"], "parquet", str(tmp_path / "topic"), streaming=True)
+    publisher.publish_on_ready(stream, "pubmissing", "tickers", str(tmp_path / "ck"), str(tmp_path / "audit"),
+                               db_location=str(tmp_path / "db")).awaitTermination()
+    assert publisher.current_snapshot(spark, "pubmissing", "tickers")[1] == there
+    assert tried == {there}
+    catalog.drop_table(spark, "pubmissing", "tickers")
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_build_queries_against_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
