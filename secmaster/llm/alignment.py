@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from secmaster.llm.tables import slices, stored, text_bytes
 
 CHUNK_BYTES = 3 << 19  # of text; a longer text is a chunk of its own
+HELD_CHUNKS = 16  # in a file or a task's share; Spark passes them on all at once
 LANE = 512  # tokens after which a long text gets a further pointer pair
 CACHED_UNITS = 200_000
 LONG_UNIT = 200
@@ -215,7 +216,7 @@ def _aligned(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: s
                     names=["chunk", "pairs", "pair_links", "links", "documents"])
 
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    return stored(rows.mapInArrow(run, _CHUNK), "aligned")
+    return stored(rows.mapInArrow(run, _CHUNK), "aligned", HELD_CHUNKS)
 
 
 def _pair_rows(chunks: DataFrame) -> DataFrame:
@@ -273,5 +274,7 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
                 own |= {"n_best": found["best"], "count_sum": found["totals"]}
                 yield pa.RecordBatch.from_arrays([own[n] for n in ("id", *(c for c, _ in columns))], names=["id", *(c for c, _ in columns)])
 
-    joined = chunks.select("chunk", "links", "documents").join(known, "chunk", "left").select("links", "documents", "totals", "best")
+    shares = -(-chunks.count() // HELD_CHUNKS) or 1
+    joined = (chunks.select("chunk", "links", "documents").repartition(shares, "chunk")
+              .join(known.repartition(shares, "chunk"), "chunk", "left").select("links", "documents", "totals", "best"))
     return joined.mapInArrow(run, "id long, " + ", ".join(f"{n} {t}" for n, t in columns)).withColumnRenamed("id", id_col)

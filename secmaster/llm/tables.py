@@ -82,10 +82,13 @@ def local_links(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder as Parquet and read it from there."""
+def stored(df: DataFrame, label: str, file_rows: int = 0) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder as Parquet and read it from there.
+
+    Files are written and read many rows at a time; ``file_rows`` limits the rows of a file where each holds megabytes.
+    """
     path = scratch_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
