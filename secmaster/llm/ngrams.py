@@ -4,9 +4,10 @@ A level is a sorted set of keys, each split in a slot and low bits. The slots' e
 counts are a monotone sequence kept in unary: slot s ends at the s-th zero bit. The first level has the
 words by hash; a word's rank is its id. Each further level has the word sequences that occur, one word longer:
 the slot is the position of the words before in the level above, the low bits are the last word's id, and beside
-each stands its smoothed probability, quantised. Levels are cut into buckets, one folder of arrays each. The
+each stands its smoothed probability, quantised. Levels are cut into buckets. The
 successors of a sequence lie in the bucket that is numbered like its own; those of a very frequent one
-are dealt over buckets of their own by ranges of word ids.
+are dealt over buckets of their own by ranges of word ids. Text touches nearly every file of a level, so in large
+levels buckets that follow each other share a file.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import uuid
 from collections import OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from secmaster.llm.tables import open_folder, slices, stored, text_bytes, whole_
 
 PRIOR = 200.0  # weight, in tokens, of the probability after a shorter context in that after a longer one
 BUCKET = 1_000_000  # words, or training tokens, per bucket of a level, about
+FILES = 256  # files per level, about, until each holds SHARED buckets
+SHARED = 16
 CACHE_BYTES = 256 << 20  # arrays of buckets that a worker keeps open
 RUN_BYTES = 6 << 20  # text that a worker follows down the levels at a time; a longer text stands alone
 STEPS = 4096  # quantisation steps per power of ten
@@ -37,6 +41,7 @@ END = np.uint64(0x6C62272E07BB0142)  # stands for the end of a text among word h
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_EACH, _TOP = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)  # one, and the highest bit, of each byte
 _SELECT = np.array([[([i for i in range(8) if b >> i & 1] + [8] * 8)[r] for r in range(8)] for b in range(256)])
 
 
@@ -58,60 +63,70 @@ class Level:
     def _ends(self, slot: np.ndarray) -> np.ndarray:
         """Elements in slots up to ``slot``: the position of its zero bit, less the zeros before it."""
         word = np.searchsorted(self.zeros, slot, side="right") - 1
-        holes = (~self.bits[word]).view(np.uint8).reshape(-1, 8)
-        upto = np.cumsum(np.bitwise_count(holes), axis=1, dtype=np.int64)
-        rank = slot - self.zeros[word]
-        byte = (upto <= rank[:, None]).sum(axis=1)
-        row = np.arange(len(slot))
-        before = upto[row, byte] - np.bitwise_count(holes[row, byte])
-        return word * 64 + byte * 8 + _SELECT[holes[row, byte], rank - before] - slot
+        holes, rank = ~self.bits[word], (slot - self.zeros[word]).view(np.uint64)
+        upto = np.bitwise_count(holes.view(np.uint8)).view("<u8") * _EACH  # byte by byte, the zeros up to its end
+        byte = np.bitwise_count(((rank * _EACH | _TOP) - upto) & _TOP).astype(np.uint64) << np.uint64(3)
+        before = upto << np.uint64(8) >> byte & np.uint64(255)
+        return word * 64 + byte.view(np.int64) + _SELECT[holes >> byte & np.uint64(255), rank - before] - slot
 
     def find(self, slot: np.ndarray, low: np.ndarray) -> np.ndarray:
         """Position of each key, -1 where it is absent: a binary search inside its slot."""
+        if not len(self.low):
+            return np.full(len(slot), -1)
         inside = np.minimum(slot, self.zeros[-1] - 1)
-        end = np.where(slot == inside, self._ends(inside), 0)
-        start = np.where(slot > 0, self._ends(np.maximum(inside - 1, 0)), 0)
-        out, open_ = np.full(len(slot), -1, np.int64), np.arange(len(slot))
-        while len(open_ := open_[start[open_] < end[open_]]):
-            middle = (start[open_] + end[open_]) >> 1
-            seen, asked = self.low[middle], low[open_]
-            hit = seen == asked
-            out[open_[hit]] = middle[hit]
-            start[open_] = np.where(seen < asked, middle + 1, start[open_])
-            end[open_] = np.where(hit, start[open_], np.where(seen > asked, middle, end[open_]))
-        return out
+        ends = self._ends(np.concatenate([np.maximum(inside - 1, 0), inside]))
+        at, left = np.where(inside > 0, ends[:len(slot)], 0), ends[len(slot):]
+        left = np.where(slot == inside, left - at, 0)
+        some = left > 0
+        at = np.where(some, at, 0)
+        for _ in range(int(left.max(initial=1) - 1).bit_length()):
+            half = left >> 1
+            at += half * (self.low[at + half] <= low)
+            left -= half
+        return np.where(some & (self.low[at] == low), at, -1)
 
 
 def _store(uri: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays to one Arrow file, each as a list in its only row."""
     files, path = open_folder(uri)
-    files.create_dir(path, recursive=True)
-    for name, array in arrays.items():
-        out, part = io.BytesIO(), f"{path}/{name}.{uuid.uuid4().hex}"
-        np.save(out, array)
-        with files.open_output_stream(part) as file:
-            file.write(out.getbuffer())
-        files.move(part, f"{path}/{name}.npy")
+    files.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), pa.array(a)) for a in arrays.values()]
+    batch, part = pa.RecordBatch.from_arrays(lists, names=list(arrays)), f"{path}.{uuid.uuid4().hex}"
+    with files.open_output_stream(part) as file, pa.ipc.new_file(file, batch.schema) as out:
+        out.write_batch(batch)
+    files.move(part, path)
 
 
-_held: OrderedDict[str, dict[str, np.ndarray]] = OrderedDict()
+_held: OrderedDict[str, tuple[Level, int]] = OrderedDict()
 
 
-def _load(uri: str) -> dict[str, np.ndarray]:
-    """The arrays of a bucket, mapped into memory where the shared folder is mounted, else read."""
+def _load(uri: str) -> Level:
+    """A bucket, mapped into memory where the shared folder is mounted, else read."""
     if uri in _held:
         _held.move_to_end(uri)
-        return _held[uri]
+        return _held[uri][0]
     files, path = open_folder(uri)
-    names = [f.path for f in files.get_file_info(pafs.FileSelector(path)) if f.extension == "npy"]
-    if isinstance(files, pafs.LocalFileSystem):
-        arrays = {n: np.load(n, mmap_mode="r") for n in names}
-    else:
-        arrays = {n: np.load(io.BytesIO(files.open_input_file(n).read())) for n in names}
-    _held[uri] = {n.rsplit("/", 1)[-1][:-4]: array for n, array in arrays.items()}
-    size = sum(array.nbytes for held in _held.values() for array in held.values())
+    file = pa.memory_map(path) if isinstance(files, pafs.LocalFileSystem) else files.open_input_file(path).read()
+    batch = pa.ipc.open_file(file).get_batch(0)
+    level = Level({name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns)})
+    _held[uri] = level, batch.nbytes
+    size = sum(size for _, size in _held.values())
     while size > CACHE_BYTES and len(_held) > 1:
-        size -= sum(array.nbytes for array in _held.popitem(last=False)[1].values())
-    return _held[uri]
+        size -= _held.popitem(last=False)[1][1]
+    return level
+
+
+def _distinct(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values of ``keys``, which are below ``bound``, the place of each key among them, and their counts."""
+    shift = len(keys).bit_length()
+    if int(bound).bit_length() + shift > 63:
+        return np.unique(keys, return_inverse=True, return_counts=True)
+    both = np.sort(keys << shift | np.arange(len(keys)))  # plain numbers sort much faster than positions by keys
+    ordered, back = both >> shift, np.empty(len(keys), np.int64)
+    new = np.diff(ordered, prepend=-1) > 0
+    back[both & (1 << shift) - 1] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    return ordered[first], back, np.diff(first, append=len(keys))
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,14 +186,14 @@ class Run:
 
 @dataclass
 class Successors:
-    """The distinct sequences, one word longer, of a run: bucket and key of each, and where they stand in it."""
+    """The distinct sequences, one word longer, of a run: bucket and key of each, ``one`` token that ends it, and where all stand."""
 
     bucket: np.ndarray
     slot: np.ndarray
     last: np.ndarray
     tokens: np.ndarray
     back: np.ndarray
-    first: np.ndarray
+    one: np.ndarray
     count: np.ndarray
     before: np.ndarray
 
@@ -190,7 +205,8 @@ class Model:
         self.folder, self.order, self.word_bits, self.limit, self.prior = folder, order, word_bits, BUCKET, PRIOR
         self.sizes, self.tokens = np.zeros(1 << word_bits, np.int64), 0
         self.splits: dict[int, Split] = {}
-        self.filled: dict[int, np.ndarray] = {}
+        self.filled: dict[int, np.ndarray] = {}  # files of each level
+        self.shared = 1  # buckets in a file
 
     @property
     def words(self) -> int:
@@ -203,6 +219,7 @@ class Model:
         self.firsts = np.append(0, np.cumsum(self.sizes))
         self.span = -(-self.words // (-(-tokens // self.limit) or 1)) or 1
         self.buckets = -(-self.words // self.span)
+        self.shared = min(SHARED, -(-self.buckets // FILES) or 1)
 
     def split(self, level: int, place: np.ndarray, count: np.ndarray) -> None:
         """Give the successors of frequent sequences, in ``level``, buckets of their own."""
@@ -224,7 +241,7 @@ class Model:
         bucket, slot, low = self.word_key(hashes)
         for a, b in _runs(bucket):
             if self.sizes[bucket[a]]:
-                level = Level(_load(f"{self.folder}/1/{bucket[a]}"))
+                level = _load(f"{self.folder}/1/{bucket[a]}")
                 at = level.find(slot[a:b], low[a:b])
                 ids[a:b] = np.where(at < 0, -1, at + self.firsts[bucket[a]])
                 counts[a:b] = np.where(at < 0, 0, level.arrays["count"][at])
@@ -240,7 +257,10 @@ class Model:
 
     def start(self, hashes: np.ndarray) -> Run:
         """The words of a run of tokens. It follows an END and holds one."""
-        unique, word = np.unique(hashes, return_inverse=True)
+        coded = pa.array(hashes).dictionary_encode()
+        unique = coded.dictionary.to_numpy()
+        order = np.argsort(unique)
+        unique, word = unique[order], np.argsort(order)[coded.indices.to_numpy()]
         ids, counts = self.find_words(unique)
         base = np.log10(self.base(counts))[word]
         return Run(word, ids, int(np.searchsorted(unique, END)), base, base, word, np.append(self.place(ids), 0), np.append(counts, 0))
@@ -252,7 +272,9 @@ class Model:
         else:
             before = np.append(-1, np.where(run.word[:-1] == run.end, -1, run.rank[:-1]))
         tokens = np.flatnonzero((run.count[before] > 0) & (run.ids[run.word] >= 0))
-        keys, first, back, count = np.unique(before[tokens] * len(run.ids) + run.word[tokens], return_index=True, return_inverse=True, return_counts=True)
+        keys, back, count = _distinct(before[tokens] * len(run.ids) + run.word[tokens], len(run.count) * len(run.ids))
+        one = np.empty(len(keys), np.int64)
+        one[back] = tokens
         context, last = np.divmod(keys, len(run.ids))
         place, last = run.place[context], run.ids[last]
         bucket, slot = place >> 32, place & 0xFFFFFFFF
@@ -262,20 +284,25 @@ class Model:
             parts = -(-run.count[context[often]] // self.limit)
             bucket[often] = split.first[np.searchsorted(split.place, place[often])] + last[often] * parts // self.words
             slot[often] = 0
-        return Successors(bucket, slot, last, tokens, back, tokens[first], count, before)
+        return Successors(bucket, slot, last, tokens, back, one, count, before)
 
     def follow(self, run: Run, level: int) -> Run:
         """The same run with the sequences of ``level`` and the scores that they give."""
         new = self.successors(run, level)
         place, count, code = (np.zeros(len(new.slot) + 1, np.int64) for _ in range(3))
         order = np.argsort(new.bucket, kind="stable")
-        bucket = new.bucket[order]
-        for a, b in _runs(bucket):
-            if self.filled[level][min(np.searchsorted(self.filled[level], bucket[a]), len(self.filled[level]) - 1)] == bucket[a]:
-                held, rows = Level(_load(f"{self.folder}/{level}/{bucket[a]}")), order[a:b]
-                at = held.find(new.slot[rows], new.last[rows])
-                rows, at = rows[at >= 0], at[at >= 0]
-                place[rows], code[rows] = (bucket[a] << 32) + at, held.arrays["code"][at]
+        bucket, slot, last = new.bucket[order], new.slot[order], new.last[order]
+        file = bucket // self.shared
+        filled = np.isin(file, self.filled[level])
+        for a, b in _runs(file):
+            if filled[a]:
+                held, inner = _load(f"{self.folder}/{level}/{file[a]}"), bucket[a:b] % self.shared
+                slots, first = held.arrays["slots"], held.arrays["first"]
+                here = slot[a:b] + slots[inner]
+                at = held.find(np.where(here < slots[inner + 1], here, held.zeros[-1]), last[a:b])
+                seen = np.flatnonzero(at >= 0)
+                rows, at = order[a + seen], at[seen]
+                place[rows], code[rows] = (bucket[a + seen] << 32) + at - first[inner[seen]], held.arrays["code"][at]
                 count[rows] = held.arrays["count"][at] if level < self.order else 1
         score = run.score + np.log10(self.prior / (run.count[new.before] + self.prior))
         seen = count[new.back] > 0
@@ -284,23 +311,29 @@ class Model:
         rank[new.tokens] = new.back
         return Run(run.word, run.ids, run.end, run.base, score, rank, place, count)
 
-    def store(self, level: int, bucket: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Write a bucket and return the positions of frequent sequences.
+    def codes(self, level: int, bucket: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Quantised probabilities of the sequences of a bucket.
 
         ``shorter`` tells the last word's probability after one word less: by its count in the second level, then by the code.
         """
-        slot, last = np.divmod(keys, self.words)
-        split = self.splits[level]
+        slot, split = keys // self.words, self.splits[level]
         if bucket >= split.start:
             context = split.count[np.searchsorted(split.first, bucket, side="right") - 1]
         else:
             context = np.bincount(slot, counts)[slot]  # each time it occurs, one word follows
         less = self.base(shorter) if level == 2 else 10 ** (shorter / -STEPS)
         chance = (counts + self.prior * less) / (context + self.prior)
-        code = np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
-        beside = {"count": counts.astype(np.min_scalar_type(counts.max()))} if level < self.order else {}
-        _store(f"{self.folder}/{level}/{bucket}", Level.build(slot, last.astype(np.min_scalar_type(self.words)), int(slot[-1]) + 1, code=code, **beside))
-        return np.flatnonzero(counts > self.limit)
+        return np.minimum(np.round(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
+
+    def store(self, level: int, file: int, buckets: dict[int, dict[str, np.ndarray]]) -> None:
+        """Write the buckets of a file: their sequences in a row, with the first slot and sequence of each."""
+        slots, first = np.zeros((2, self.shared + 1), np.int64)
+        for bucket, held in buckets.items():
+            slots[bucket % self.shared + 1], first[bucket % self.shared + 1] = int(held["slot"][-1]) + 1, len(held["slot"])
+        slots, first = np.cumsum(slots), np.cumsum(first)
+        slot = np.concatenate([held.pop("slot") + slots[bucket % self.shared] for bucket, held in buckets.items()])
+        beside = {name: np.concatenate([held.pop(name) for held in buckets.values()]) for name in list(next(iter(buckets.values())))}
+        _store(f"{self.folder}/{level}/{file}", Level.build(slot, beside.pop("low"), int(slots[-1]), **beside) | {"slots": slots, "first": first})
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -331,8 +364,8 @@ def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
             keys = new.slot * model.words + new.last
             order = np.lexsort((keys, new.bucket))
             keys, bucket, count = keys[order], new.bucket[order], new.count[order]
-            first = new.first[order]
-            shorter = tokens.count[tokens.word[first]] if level == 2 else np.round(tokens.score[first] * -STEPS).astype(np.int64)
+            one = new.one[order]
+            shorter = tokens.count[tokens.word[one]] if level == 2 else np.round(tokens.score[one] * -STEPS).astype(np.int64)
             runs = list(_runs(bucket))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[a]) for a, _ in runs], pa.int64()),
@@ -344,30 +377,42 @@ def _counts(texts: DataFrame, model: Model, level: int) -> DataFrame:
 
 
 def _add_level(texts: DataFrame, model: Model, level: int) -> list:
-    """Write a level and return a row for each bucket (``at`` is -1) and for each frequent sequence."""
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a level and return a row for each file (its number as ``bucket``, ``at`` is -1) and for each frequent sequence."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each bucket with its keys, their counts and what ``shorter`` says of them."""
         unpack = zstandard.ZstdDecompressor()
         read = lambda column: [np.frombuffer(unpack.decompress(x.as_py()), np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for x in column]
         for table in whole_groups(batches, ["bucket"]):
             buckets = table["bucket"].to_numpy()
             for a, b in _runs(buckets):
-                part, bucket = table.slice(a, b - a), int(buckets[a])
+                part = table.slice(a, b - a)
                 keys = np.concatenate([np.cumsum(x) for x in read(part["keys"])])
                 counts, shorter = np.concatenate(read(part["counts"])), np.concatenate(read(part["shorter"]))
                 order = np.argsort(keys, kind="stable")
                 first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-                counts = np.add.reduceat(counts[order], first)
-                often = model.store(level, bucket, keys[order[first]], counts, shorter[order[first]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(often) + 1, bucket)), pa.array(np.append(-1, often)), pa.array(np.append(0, counts[often]))], names=["bucket", "at", "n"])
+                yield int(buckets[a]), keys[order[first]], np.add.reduceat(counts[order], first), shorter[order[first]]
 
-    return _counts(texts, model, level).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(store, "bucket long, at long, n long").collect()
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = np.min_scalar_type(model.words)
+        for file, group in groupby(merged(batches), lambda bucket: bucket[0] // model.shared):
+            buckets, often = {}, [(file, -1, 0)]
+            for bucket, keys, counts, shorter in group:
+                slot, last = np.divmod(keys, model.words)
+                buckets[bucket] = {"slot": slot.astype(np.uint32), "low": last.astype(small), "code": model.codes(level, bucket, keys, counts, shorter)}
+                if level < model.order:
+                    buckets[bucket]["count"] = counts.astype(np.min_scalar_type(counts.max()))
+                often += [(bucket, int(at), int(counts[at])) for at in np.flatnonzero(counts > model.limit)]
+            model.store(level, file, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*often)], names=["bucket", "at", "n"])
+
+    return _counts(texts, model, level).repartition(F.expr(f"bucket div {model.shared}")).sortWithinPartitions("bucket") \
+        .mapInArrow(store, "bucket long, at long, n long").collect()
 
 
 def train(texts: DataFrame, folder: str, order: int) -> Model:
     """Count the words and the sequences of up to ``order`` words of all ``texts`` (one binary column) and write the levels to ``folder``.
 
-    The driver gets one row per bucket and per sequence with more than ``BUCKET`` occurrences.
+    The driver gets one row per file and per sequence with more than ``BUCKET`` occurrences.
     """
     words = stored(_word_counts(texts), "word-counts")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()

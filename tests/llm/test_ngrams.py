@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import tempfile
@@ -83,6 +84,19 @@ def test_levels_find_keys():
     assert (found[keys] == np.arange(len(keys))).all() and (found >= 0).sum() == len(keys)
 
 
+def test_large_levels_have_few_files(spark, monkeypatch):
+    """Each piece of text opens nearly all files, so their number must not grow with the training text."""
+    monkeypatch.setattr(ngrams, "BUCKET", 20)
+    monkeypatch.setattr(ngrams, "FILES", 30)
+    folder = tempfile.mkdtemp(prefix="run-")
+    texts = spark.createDataFrame([((r[1] or "").encode(),) for r in made_up_rows()], "text binary")
+    model = ngrams.train(texts, "file://" + folder, 3)
+    assert model.buckets > 200
+    for level in (2, 3):
+        files = [name for name in os.listdir(f"{folder}/{level}") if not name.startswith(".")]
+        assert 10 < len(files) < model.buckets / 8
+
+
 def test_empty_table(spark):
     folder = "file://" + tempfile.mkdtemp(prefix="run-")
     assert ngrams.score_documents(spark.createDataFrame([], SCHEMA), folder, F.lit(False)).count() == 0
