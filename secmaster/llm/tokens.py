@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import string
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000  # they take some 300 bytes each
+_MARKS = string.punctuation.encode()
 
 # Byte-level models write each byte as a character: printable ones of Latin-1 as themselves, the others from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = iter(range(256, 512))
+_BYTE_CHARS = "".join(chr(b if b in _PRINTABLE else next(_OTHERS)) for b in range(256))
 
 
 def _plain(text: str) -> bool:
     """Only Latin letters that have one form in lower case: such words are one piece to the model."""
-    return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
+    return text.isalpha() and (text.isascii() or max(text) < "\u0250" and "\u0130" not in text)
 
 
 class _Words(dict):
@@ -30,15 +34,16 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        text = word.decode()
-        if text[-1] in ".," and _plain(text[:-1]):  # the mark is a token of its own
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif not _plain(text):
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        elif (small := text.lower().encode()) != word:
-            ids = self[small]
+        stem = word.rstrip(_MARKS)
+        text = stem.decode()
+        if not _plain(text):
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        elif len(stem) < len(word):  # marks after a word are tokens of their own
+            ids = self[stem] + self[word[len(stem):]]
+        elif (small := text.lower()) != text:
+            ids = self[small.encode()]
         else:
-            ids = array("I", [t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))]).tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(charmap_decode(word, "strict", _BYTE_CHARS)[0])]).tobytes()
         self[word] = ids
         return ids
 
@@ -54,7 +59,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = _Words(self.tokenizer)
-        probe = "Some words, of the\n\tpROBE. D\u00c9J\u00c0 vu, it's the end"
+        probe = "Some words, of the\n\tpROBE. D\u00c9J\u00c0 vu, it's the end?! " + " ".join("mark" + m for m in string.punctuation)
         plain = self.tokenizer.encode(probe, add_special_tokens=False).ids
         try:
             self.by_word = plain == np.frombuffer(self._joined(probe.encode()), "<u4").tolist()

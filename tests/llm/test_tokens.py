@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import string
 import tempfile
 import zlib
 
@@ -35,6 +36,30 @@ def test_encoder_equals_whole_texts(name):
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == whole(tokenizer, text)
 
 
+def test_marks_after_words_are_encoded_once():
+    tokenizer, asked = Tokenizer.from_file(PATH), []
+
+    class Watched:
+        def encode(self, text, **options):
+            asked.append(text)
+            return tokenizer.encode(text, **options)
+
+    with open(PATH, encoding="utf-8") as file:
+        encode = Encoder(file.read())
+    assert encode.by_word
+    encode.words.tokenizer = Watched()
+    text = " ".join(word + marks for marks in ["%%%", "$$).", "'\"_"] for word in ["stone", "River", "d\u00e9j\u00e0"])
+    assert np.frombuffer(encode(text.encode()), "<u4").tolist() == whole(tokenizer, text)
+    assert asked == ["%%%", "$$).", "'\"_"]
+
+
+def test_encoder_knows_every_latin_letter_and_mark():
+    with open(PATH, encoding="utf-8") as file:
+        encode = Encoder(file.read())
+    text = " ".join(f"x{chr(c)}y{mark}" for c in range(65, 0x260) for mark in ["", *string.punctuation, "...", "'?"])
+    assert np.frombuffer(encode(text.encode()), "<u4").tolist() == whole(Tokenizer.from_file(PATH), text)
+
+
 def made_up_rows():
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["stone", "river", "Éa", "qx7"], k=rng.choice([0, 3, 50, 900, 2500])))) for i in range(120)]
